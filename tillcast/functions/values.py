@@ -1,19 +1,31 @@
-"""How missing values are summed and how categories are spelled."""
+"""Sums, estimated quantiles and category labels, and what each makes of missing values."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
 MISSING_LABEL = "nan"
 
+# A KLL sketch of this size misplaces a quantile by about 0.02% of the rows.
+_SKETCH_SIZE = 16384
+
 
 def total(column: Column | str) -> Column:
     """Sum that is 0, not null, where there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def sketched_quantiles(column: str, shares: Sequence[float]) -> Column:
+    """Aggregate that estimates the quantiles at ``shares`` in fixed memory; null for a column without values."""
+    sketch = F.kll_sketch_agg_double(F.col(column).cast("double"), _SKETCH_SIZE)
+    ranks = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
+    return F.when(F.count(column) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
+
+
 def as_label(field: StructField) -> Column:
     """The text that stands for a categorical value: ``True``/``False`` for flags and ``nan`` for null."""
     text = F.col(field.name).cast("string")

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.values import sketched_quantiles
 from tillcast.operators.frames import numeric_values, per_column
 from tillcast.operators.ordering import add_running_totals
 
@@ -55,15 +56,15 @@ def kolmogorov_smirnov(df: DataFrame, columns: Sequence[str], is_new: Column, th
 
 
 def monthly_drift(df: DataFrame, columns: Sequence[str], threshold: float, points: int = 500) -> DataFrame:
-    """The Kolmogorov-Smirnov distance of each month from all months before it, estimated to within ``3 / points``.
+    """The Kolmogorov-Smirnov distance of each month from all months before it, estimated to within ``2 / points``.
 
     One pass reduces each month to evenly spaced quantiles, and only those are compared.
     """
     dated = df.where(F.col("date").isNotNull()).withColumn("month_start", F.trunc("date", "month"))
-    shares = F.expr(f"array({', '.join(f'{(index + 0.5) / points}D' for index in range(points))})")
+    shares = [(index + 0.5) / points for index in range(points)]
 
     def sketch(name: str) -> dict[str, Column]:
-        return {"n_month": F.count(name), "quantiles": F.percentile_approx(F.col(name).cast("double"), shares, points)}
+        return {"n_month": F.count(name), "quantiles": sketched_quantiles(name, shares)}
 
     sketches = per_column(dated, columns, sketch, by=["month_start"]).where(F.col("n_month") > 0)
     distances = sketches.groupBy("column_name").applyInPandas(

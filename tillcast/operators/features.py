@@ -21,6 +21,7 @@ from tillcast.operators.series import (
     add_rolling,
     add_trend,
     fill_from_neighbors,
+    fill_leading_nulls,
     over_whole_table,
 )
 from tillcast.operators.smoothing import add_smoothing, smooth_ordered
@@ -83,13 +84,15 @@ def add_standard_features(
     series laid end to end. Gaps in the table's own numeric columns take the column's mean. The target is never filled.
     """
     date = series.order[0]
-    given = {series.target, *series.keys, *series.order}
-    incomplete = columns_with_nulls(df, [name for name in numeric_columns(df) if name not in given])
-    dated = add_date_parts(fill_with_means(df, incomplete), settings.date_parts, date)
+    incomplete = columns_with_nulls(df, numeric_columns(df.drop(*series.keys, *series.order)))
+    measures = [name for name in incomplete if name != series.target]
+    dated = add_date_parts(fill_with_means(df, measures), settings.date_parts, date)
     with_history = add_history(dated, series, settings)
     history = [name for name in with_history.columns if name not in dated.columns]
-    filled = fill_from_neighbors(with_history, series.end_to_end() if across_series else series, history)
-    return add_interactions(add_cycles(filled, date), categorical)
+    scope = series.end_to_end() if across_series else series
+    # The history of a complete target has gaps only at the start of each series, and those are much cheaper to fill.
+    fill = fill_leading_nulls if scope.keys and series.target not in incomplete else fill_from_neighbors
+    return add_interactions(add_cycles(fill(with_history, scope, history), date), categorical)
 
 
 def add_advanced_features(

@@ -65,16 +65,21 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(shuffle_partitions(df), *keys)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows``, in which a key may be very frequent.
 
     Spark broadcasts the lookup if it measures small enough. Otherwise it splits the hot keys over several tasks, but
-    only when both sides come straight from a shuffle. Joining on a packed key ensures that, even for a lookup that an
-    aggregation has already partitioned. Null keys match only if the lookup itself has null keys.
+    only when both sides come straight from a shuffle. Joining on the keys' hash as well ensures that, even for a lookup
+    that an aggregation has already partitioned, and gives the join's sort a cheap first column.
     """
-    packed = F.struct(*(F.col(key).cast(rows.schema[key].dataType).alias(key) for key in keys))
-    values = lookup.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(values, "_key", how).drop("_key")
+    own = [F.col(key) for key in keys]
+    copies = {f"_lookup_{key}": F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    other = [F.col(name) for name in copies]
+    same = (left.eqNullSafe(right) if match_nulls else left == right for left, right in zip(own, other, strict=True))
+    matches = [F.xxhash64(*own) == F.xxhash64(*other), *same]
+    return rows.join(lookup.withColumns(copies).drop(*keys), matches, how).drop(*copies)
 
 
 def summary_value(df: DataFrame, aggregates: Mapping[str, Column]) -> Column:

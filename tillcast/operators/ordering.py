@@ -118,7 +118,7 @@ def add_running_totals(
         *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in columns),
     )
     in_piece = Window.partitionBy(*pieces).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_lookup(ranges, offsets, pieces, "inner").withColumns(
+    return join_lookup(ranges, offsets, pieces, "inner", match_nulls=True).withColumns(
         {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_piece) for name in columns}
     )
 

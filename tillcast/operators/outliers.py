@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.values import total
+from tillcast.functions.values import sketched_quantiles, total
 from tillcast.operators.frames import join_lookup, numeric_values, per_column, summary_value
 from tillcast.operators.ordering import add_running_totals
 
@@ -35,7 +35,7 @@ def quartile_outliers_by(df: DataFrame, by: Sequence[str], column: str) -> DataF
     )
     low, high = fences(F.col("q1"), F.col("q3"))
     return (
-        join_lookup(ranked.select(*by, column, "rows"), quartiles, by, "inner")
+        join_lookup(ranked.select(*by, column, "rows"), quartiles, by, "inner", match_nulls=True)
         .groupBy(*by, "q1", "q3")
         .agg(
             F.sum("rows").alias("n"),
@@ -52,17 +52,15 @@ def quartile_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return found.withColumn("outliers", F.col("low_outliers") + F.col("high_outliers"))
 
 
-def estimated_quartile_outliers(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Quartiles from a sketch of fixed size, and the exact number of values beyond their fences. No shuffle."""
-    shares, accuracy = list(QUARTILES.values()), int(1 / rank_error)
-    sketched = {name: F.percentile_approx(F.col(name).cast("double"), shares, accuracy) for name in columns}
+def estimated_quartile_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Quartiles from a sketch of fixed size, and the exact number of values beyond their fences, in two scans."""
+    estimates = df.agg(*(sketched_quantiles(name, list(QUARTILES.values())).alias(name) for name in columns)).first()
 
     def describe(name: str) -> dict[str, Column]:
-        q1, q3 = (F.col("_quartiles")[name][index] for index in (0, 1))
-        outside = ~F.col(name).between(*fences(q1, q3))
-        return {"n": F.count(name), "q1": F.first(q1), "q3": F.first(q3), "outliers": F.count_if(outside)}
+        q1, q3 = (F.lit(quartile).cast("double") for quartile in estimates[name] or (None, None))
+        return {"n": F.count(name), "q1": q1, "q3": q3, "outliers": F.count_if(~F.col(name).between(*fences(q1, q3)))}
 
-    return per_column(df.withColumn("_quartiles", summary_value(df, sketched)), columns, describe)
+    return per_column(df, columns, describe)
 
 
 def deviation_outliers(df: DataFrame, columns: Sequence[str], limit: float = Z_LIMIT) -> DataFrame:

@@ -75,17 +75,24 @@ def add_rolling(
         return over_whole_table(df, series, max(windows), compute)
     last, prefix = (0, f"{series.target}_rolling") if include_current else (-1, "prior")
     frame = series.window.rowsBetween(last - max(windows) + 1, last)
-    # NaN holds the place of a null, which collect_list would drop.
+    # NaN holds the place of a null, which collect_list would drop. Removing it is slow, so it is only done if need be.
     latest_first = F.reverse(F.collect_list(F.expr(f"coalesce(double(`{series.target}`), double('NaN'))")).over(frame))
-    values = {f"_values_{n}": F.expr(f"sort_array(array_remove(slice(_recent, 1, {n}), double('NaN')))") for n in windows}
+    present = "sort_array(if(_has_nulls, array_remove(slice(_recent, 1, {0}), double('NaN')), slice(_recent, 1, {0})))"
+    values = {f"_values_{n}": F.expr(present.format(n)) for n in windows}
     means = {f"_mean_{n}": F.expr(mean_sql(f"_values_{n}", n)) for n in windows}
     features = {
         f"{prefix}_{n}_{statistic}": F.expr(statistic_sql(statistic, f"_values_{n}", n, f"_mean_{n}"))
         for n in windows
         for statistic in statistics
     }
-    with_values = df.withColumn("_recent", latest_first).withColumns(values).withColumns(means)
-    return with_values.withColumns(features).drop("_recent", *values, *means)
+    return (
+        df.withColumn("_recent", latest_first)
+        .withColumn("_has_nulls", F.isnan(F.array_max("_recent")))
+        .withColumns(values)
+        .withColumns(means)
+        .withColumns(features)
+        .drop("_recent", "_has_nulls", *values, *means)
+    )
 
 
 def add_trend(df: DataFrame, series: Series) -> DataFrame:
@@ -124,8 +131,11 @@ def fill_from_neighbors(df: DataFrame, series: Series, columns: Sequence[str]) -
     if not series.keys:
         return OrderedTable.sort(df, series.order).filled(columns).to_frame()
     so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
+    forward = df.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    return fill_leading_nulls(forward, series, columns)
+
+
+def fill_leading_nulls(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
+    """Give nulls the first value of their keyed series: a backward fill of leading nulls that needs no second sort."""
     whole = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Only leading nulls survive the forward fill. They all take the series' first value, which needs no second sort.
-    return df.withColumns(
-        {name: F.coalesce(F.last(name, True).over(so_far), F.first(name, True).over(whole)) for name in columns}
-    )
+    return df.withColumns({name: F.coalesce(name, F.nth_value(name, 1, ignoreNulls=True).over(whole)) for name in columns})

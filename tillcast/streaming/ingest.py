@@ -31,28 +31,37 @@ class SalesIngest:
             {
                 "source_file": F.col("_metadata.file_path"),
                 "source_row": F.col("_metadata.row_index"),
+                "fingerprint": F.xxhash64(*sales.drop(*_DELIVERY).columns),
                 "status": F.when(~has_all(SALES_KEY), "missing_key").when(negative, "negative").otherwise("accepted"),
             }
         )
         return start_batches(checked, self.apply_batch, self.output_dir, settings)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        """The accepted rows are committed last: until then, a replay of the batch sorts its rows the same way."""
-        content = [name for name in rows.columns if name not in _DELIVERY]
-        valid = rows.where(F.col("status") == "accepted")
+        """Only fingerprints are counted over all rows; the few rows that share one are then compared in full.
+
+        The accepted rows are committed last: until then, a replay of the batch sorts its rows the same way.
+        """
+        is_accepted = F.col("status") == "accepted"
+        valid = rows.where(is_accepted)
         earlier = self.accepted.read_near(valid)
-        # Stored copies sort first, so they win. Only sales with several copies are joined back, and those are few.
-        copy = F.struct("in_batch", *_DELIVERY)
-        contested = (
-            earlier.withColumn("in_batch", F.lit(False))
-            .unionByName(valid.withColumn("in_batch", F.lit(True)))
-            .groupBy(*content)
-            .agg(F.count("*").alias("copies"), F.min(copy).alias("winner"))
-            .where(F.col("copies") > 1)
-        )
-        with materialized(contested, "contested") as winners:
-            judged = join_lookup(rows.withColumn("in_batch", F.lit(True)), winners, content)
-            status = F.when(F.col("winner") != copy, "duplicate").otherwise(F.col("status"))
-            judged = judged.withColumn("status", status).select(rows.columns)
-            self.quarantine.append(batch, judged.where(F.col("status") != "accepted"))
-            self.accepted.append(batch, judged.where(F.col("status") == "accepted"))
+        known = earlier.withColumn("in_batch", F.lit(False)).unionByName(valid.withColumn("in_batch", F.lit(True)))
+        shared = known.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
+        with (
+            materialized(shared, "fingerprints") as shared,
+            materialized(known.join(shared, "fingerprint", "left_semi"), "suspects") as suspects,
+        ):
+            judged = _mark_duplicates(suspects)
+            self.quarantine.append(batch, rows.unionByName(judged).where(~is_accepted))
+            unique = valid.join(shared, "fingerprint", "left_anti").select(rows.columns)
+            self.accepted.append(batch, unique.unionByName(judged.where(is_accepted)))
+
+
+def _mark_duplicates(suspects: DataFrame) -> DataFrame:
+    """The suspects of this batch, all marked as duplicates but the first copy of a sale that is not yet stored."""
+    content = suspects.drop("in_batch", *_DELIVERY).columns
+    copy = F.struct("in_batch", *_DELIVERY)
+    firsts = suspects.groupBy(*content).agg(F.min(copy).alias("first_copy"))
+    compared = join_lookup(suspects.where("in_batch"), firsts, content, match_nulls=True)
+    status = F.when(copy == F.col("first_copy"), "accepted").otherwise("duplicate")
+    return compared.withColumn("status", status).drop("in_batch", "first_copy")
