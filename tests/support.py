@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import io
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillcast.sources.feeds import SCHEMAS, feed_schema
@@ -40,6 +43,34 @@ def write_feed(data_dir: Path, name: str, rows: list[dict] | pa.Table, part: str
     pq.write_table(feed_table(name, rows) if isinstance(rows, list) else rows, folder / f"{part}.parquet")
 
 
+def feed(name: str, rows: list[dict]) -> DataFrame:
+    return SparkSession.active().createDataFrame(feed_table(name, rows), feed_schema(name))
+
+
+def sale(date: str | None, revenue: float | None = 1.0, **fields: object) -> dict:
+    """A sales row with all its keys."""
+    row = {"date": date and day(date), "store_id": "s", "product_id": "p", "category": "c"}
+    return row | {"quantity_sold": 1, "revenue": revenue, "received_at": moment("2023-06-01")} | fields
+
+
+def executed_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_conf(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with each feed of ``data_dir`` as a view."""
     with duckdb.connect() as connection:

@@ -79,8 +79,10 @@ def weekly(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 def train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Train and save the store sales model in a new run folder, and print the run's record."""
-    result = train_sales_model(spark.read.parquet(args.table), args.output, settings, args.tune)
-    print(json.dumps(asdict(result.run), indent=2))
+    days = spark.read.parquet(args.table)
+    if args.sales_only:
+        days = days.select(*STORE_DAY, "sales")
+    print(json.dumps(asdict(train_sales_model(days, args.output, settings, args.tune).run), indent=2))
 
 
 def predict(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -136,7 +138,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(land, "data", "output")
     add(gate, "files", "output")
     add(weekly, "data", "output")
-    add(train, "table", "output").add_argument("--tune", action="store_true", help="search the boosting settings")
+    training = add(train, "table", "output")
+    training.add_argument("--tune", action="store_true", help="search the boosting settings")
+    training.add_argument("--sales-only", action="store_true", help="use no other measure, as the forecasts job needs")
     scoring = add(predict, "table", "model", "output")
     scoring.add_argument("--since", type=datetime.date.fromisoformat, help="first date to score")
     add(forecast, "table", "output")

@@ -18,6 +18,7 @@ from tillcast.operators.rollups import SALES_KEY, daily_revenue, has_all
 from tillcast.operators.series import PRODUCT_SALES, STORE_SALES
 from tillcast.operators.smoothing import smoothing_weight
 from tillcast.settings import StreamSettings
+from tillcast.sources.feeds import empty_feed
 from tillcast.sources.versioned import VersionedTable, by_hash, by_month
 from tillcast.streaming.batches import marking_new, start_batches
 
@@ -87,11 +88,18 @@ class SeriesFeatureStream(SeriesTailStream):
 
 
 class ForecastStream(SeriesTailStream):
-    """Keeps ``forecasts``: each store's sales on the day after its latest, predicted by a saved model."""
+    """Keeps ``forecasts``: each store's sales on the day after its latest, predicted by a saved model.
+
+    The model must have been trained on sales alone, since the stream keeps no other measure.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, model_path: str):
         super().__init__(spark, output_dir, STORE_SALES.keys, HISTORY_ROWS)
         self.forecaster = Forecaster.load(spark, model_path)
+        no_days = add_model_inputs(daily_revenue(empty_feed(spark, "product_sales")), STORE_SALES)
+        unavailable = [name for name in self.forecaster.input_types if name not in no_days.columns]
+        if unavailable:
+            raise ValueError(f"A stream needs a model of sales alone, but this one also uses {', '.join(unavailable)}")
         self.forecasts = VersionedTable(spark, f"{output_dir}/forecasts", by_hash(self.keys))
 
     def on_change(self, changed: DataFrame, batch: int) -> None:
