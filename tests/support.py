@@ -84,7 +84,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any row order. Doubles may differ by what the order of a sum can explain."""
     actual, expected = (_sorted(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):

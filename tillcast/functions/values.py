@@ -19,6 +19,11 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def array_total(values: Column | str) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda subtotal, value: subtotal + value)
+
+
 def sketched_quantiles(column: str, shares: Sequence[float]) -> Column:
     """Aggregate that estimates the quantiles at ``shares`` in fixed memory; null for a column without values."""
     sketch = F.kll_sketch_agg_double(F.col(column).cast("double"), _SKETCH_SIZE)

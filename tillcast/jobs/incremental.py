@@ -45,7 +45,8 @@ def refresh_features(arrivals: DataFrame, path: str, load: int, settings: Featur
     additions = daily_revenue(arrivals)
     if table.applied_loads():
         stored = table.read().join(additions.select("store_id").distinct(), "store_id", "left_semi")
-        days = stored.select(additions.columns).unionByName(additions).groupBy(*STORE_DAY).agg(total("sales").alias("sales"))
+        both = stored.select(additions.columns).unionByName(additions)
+        days = both.groupBy(*STORE_DAY).agg(total("sales").alias("sales"))
         changes = _differences(add_history(days, STORE_SALES, settings), stored)
     else:
         changes = add_history(additions, STORE_SALES, settings).withColumn("status", F.lit("inserted"))

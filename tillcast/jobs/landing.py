@@ -54,7 +54,8 @@ def land_feeds(spark: SparkSession, data_dir: str, dataset_dir: str, datasets: S
 def record_files(spark: SparkSession, dataset_dir: str, datasets: Sequence[str] = tuple(DATASETS)) -> DataFrame:
     """List the stored files of each dataset with their row counts, and keep the list in ``metadata/files``."""
     listings = run_together(spark, (partial(stored_files, spark, f"{dataset_dir}/{name}") for name in datasets))
-    return write_table(union_labeled("dataset", dict(zip(datasets, listings, strict=True))), f"{dataset_dir}/metadata/files")
+    listing = union_labeled("dataset", dict(zip(datasets, listings, strict=True)))
+    return write_table(listing, f"{dataset_dir}/metadata/files")
 
 
 def backfill_days(rows: DataFrame, dataset_dir: str, dataset: str, arrived_since: datetime.datetime | None) -> None:
@@ -70,7 +71,7 @@ def backfill_days(rows: DataFrame, dataset_dir: str, dataset: str, arrived_since
 
 
 def write_manifest(spark: SparkSession, data_dir: str, dataset_dir: str) -> DataFrame:
-    """Replace ``metadata/manifest`` by one row: the period, the entity counts, and the daily or weekly files per table."""
+    """Replace ``metadata/manifest`` by one row: the period, entity counts, and daily or weekly files per table."""
     dated = {name: read_raw_feed(spark, data_dir, DATASETS[name]).select("date") for name in _DATED_WRITERS}
     days, dataset = union_labeled("dataset", dated).dropna().distinct(), F.col("dataset")
     entities = {

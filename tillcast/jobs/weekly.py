@@ -97,8 +97,10 @@ class WeeklyRun:
 
     def _read_progress(self) -> dict:
         """A record that a stop left half written counts as none: redoing a stage is always safe."""
+        if not files.exists(self.spark, self._progress_path):
+            return {}
         try:
-            return files.read_json(self.spark, self._progress_path) if files.exists(self.spark, self._progress_path) else {}
+            return files.read_json(self.spark, self._progress_path)
         except ValueError:
             return {}
 

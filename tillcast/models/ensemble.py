@@ -53,7 +53,8 @@ def blend_forecasts(
     error_products = np.array([product or 0.0 for product in products.first()]).reshape(len(MEMBERS), -1)
     weights = dict(zip(MEMBERS, map(float, best_weights(error_products)), strict=True))
     blend = sum(weight * F.col(f"prediction_{member}") for member, weight in weights.items())
-    return members.withColumns({**{f"weight_{name}": F.lit(weight) for name, weight in weights.items()}, "prediction": blend})
+    weighted = members.withColumns({f"weight_{member}": F.lit(weight) for member, weight in weights.items()})
+    return weighted.withColumn("prediction", blend)
 
 
 def best_weights(error_products: np.ndarray) -> np.ndarray:

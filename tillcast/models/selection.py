@@ -27,7 +27,9 @@ def rank_features(df: DataFrame, target: str, settings: SelectionSettings = Sele
     standardized = preprocessor.transform(rows).fillna(0.0, preprocessor.outputs)
     vectors = VectorAssembler(inputCols=preprocessor.outputs, outputCol="features").transform(standardized)
     examples = vectors.select("features", target).repartition(training_partitions(spark, rows.count()))
-    forest = RandomForestRegressor(labelCol=target, numTrees=settings.trees, maxDepth=settings.max_depth, seed=settings.seed)
+    forest = RandomForestRegressor(
+        labelCol=target, numTrees=settings.trees, maxDepth=settings.max_depth, seed=settings.seed
+    )
     importances = forest.fit(examples).featureImportances.toArray()
 
     ranking = sorted(zip(candidates, map(float, importances), strict=True), key=lambda item: (-item[1], item[0]))

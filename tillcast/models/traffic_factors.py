@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.values import total
+from tillcast.functions.values import array_total, total
 from tillcast.operators.frames import small_table
 from tillcast.sources.scratch import materialize
 
@@ -37,7 +37,9 @@ class TrafficFactors:
     mismatch: float
 
 
-def estimate_traffic_factors(store_days: DataFrame, tolerance: float = 1e-9, max_iterations: int = 100) -> TrafficFactors:
+def estimate_traffic_factors(
+    store_days: DataFrame, tolerance: float = 1e-9, max_iterations: int = 100
+) -> TrafficFactors:
     """Fit the store-days with visitors. Weekday factors average 1, and ordinary days have a holiday factor of 1."""
     cell = F.weekday("date") + 7 * F.coalesce("is_holiday", F.lit(False)).cast("int")
     busy = store_days.where(F.col("customer_count") > 0).withColumn("cell", cell)
@@ -82,8 +84,8 @@ def _newton_step(stores: DataFrame, factors: np.ndarray, observed: np.ndarray) -
 def _with_exposure(stores: DataFrame, factors: np.ndarray) -> DataFrame:
     """Add the visitors that each store would have with a store factor of 1, per cell and in all."""
     cell_factors = F.lit(np.exp(_CELL_LEVELS @ np.log(factors)).tolist())
-    by_cell = stores.withColumn("cell_exposure", F.zip_with("cell_days", cell_factors, lambda days, factor: days * factor))
-    return by_cell.withColumn("exposure", F.aggregate("cell_exposure", F.lit(0.0), lambda subtotal, part: subtotal + part))
+    by_cell = F.zip_with("cell_days", cell_factors, lambda days, factor: days * factor)
+    return stores.withColumn("cell_exposure", by_cell).withColumn("exposure", array_total("cell_exposure"))
 
 
 def _sum_arrays(df: DataFrame, arrays: Column, length: int) -> np.ndarray:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.demand import planned_demand, planned_visitors, season_factor, weekday_factor
-from tillcast.functions.values import total
+from tillcast.functions.values import array_total, total
 from tillcast.operators.events import add_first_event
 from tillcast.operators.frames import join_lookup, spread
 from tillcast.operators.promotions import add_first_promotion
@@ -37,7 +37,8 @@ def dense_calendar(sales: DataFrame, start: datetime.date, end: datetime.date) -
         "first": F.when(F.lag(date).over(PRODUCT_SALES.window).isNull(), first_day).otherwise(date),
         "last": F.coalesce(F.date_sub(F.lead(date).over(PRODUCT_SALES.window), 1), F.lit(end)),
     }
-    dense = spread(days, PRODUCT_SALES.keys).withColumns(stretch).withColumn("day", F.explode(F.sequence("first", "last")))
+    stretches = spread(days, PRODUCT_SALES.keys).withColumns(stretch)
+    dense = stretches.withColumn("day", F.explode(F.sequence("first", "last")))
     own_day = F.col("day") == date
     return dense.select(
         F.col("day").alias("date"),
@@ -54,7 +55,8 @@ def add_weekday_index(days: DataFrame) -> DataFrame:
 def add_seasonality_index(product_days: DataFrame, products: DataFrame) -> DataFrame:
     """Add the seasonal multiplier of each row's product; 1 for an unknown product."""
     profiled = join_lookup(product_days, products.select("product_id", "seasonality"), ["product_id"])
-    return profiled.withColumn("seasonality_index", season_factor(F.col("date"), F.col("seasonality"))).drop("seasonality")
+    index = season_factor(F.col("date"), F.col("seasonality"))
+    return profiled.withColumn("seasonality_index", index).drop("seasonality")
 
 
 def traffic_against_plan(traffic: DataFrame, stores: DataFrame, spans: DataFrame) -> DataFrame:
@@ -86,19 +88,20 @@ def same_day_last_week(days: DataFrame, series: Series) -> DataFrame:
 
 
 def extend_by_rolling_mean(days: DataFrame, series: Series, steps: int, window: int = 7) -> DataFrame:
-    """Forecast each series ``steps`` days past its end. Each step is the mean of the latest values, forecasts included."""
+    """Extend each series by ``steps`` days. Each step is the mean of the latest values, forecasts included."""
     newest_first = F.row_number().over(Window.partitionBy(*series.keys).orderBy(F.desc("date")))
     latest = days.withColumn("_age", newest_first).where(F.col("_age") <= window)
     recent = F.sort_array(F.collect_list(F.struct("date", F.col(series.target).cast("double").alias("value"))))["value"]
     ends = latest.groupBy(*series.keys).agg(F.max("date").alias("last_date"), recent.alias("recent"))
 
-    def with_next_step(values, _):
+    def with_next_step(values: Column, _step: Column) -> Column:
         size = F.least(F.size(values), F.lit(window))
-        mean = F.aggregate(F.slice(values, -size, size), F.lit(0.0), lambda subtotal, value: subtotal + value) / size
+        mean = array_total(F.slice(values, -size, size)) / size
         # Rounding must not push a mean outside the values it came from.
         return F.array_append(values, F.least(F.greatest(mean, F.array_min("recent")), F.array_max("recent")))
 
     path = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.col("recent"), with_next_step)
-    forecasts = ends.select(*series.keys, "last_date", F.posexplode(F.slice(path, -steps, steps)).alias("index", "forecast"))
+    forecasts = ends.select("*", F.posexplode(F.slice(path, -steps, steps)).alias("index", "forecast"))
     step = F.col("index") + 1
-    return forecasts.select(*series.keys, step.alias("step"), F.date_add("last_date", step).alias("forecast_date"), "forecast")
+    forecast_date = F.date_add("last_date", step).alias("forecast_date")
+    return forecasts.select(*series.keys, step.alias("step"), forecast_date, "forecast")

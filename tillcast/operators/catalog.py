@@ -14,7 +14,8 @@ def catalog_entries(messages: DataFrame) -> DataFrame:
     """One row per entry that names a product, with its ``sequence``: by publication, message and place in the list."""
     entries = messages.select("*", F.posexplode("entries").alias("place", "entry"))
     sequence = F.struct("published_at", "update_id", "place").alias("sequence")
-    return nan_to_null(entries.select("entry.*", "category", "update_id", sequence)).where(F.col("product_id").isNotNull())
+    flat = entries.select("entry.*", "category", "update_id", sequence)
+    return nan_to_null(flat.where(F.col("product_id").isNotNull()))
 
 
 def latest_entries(messages: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def training_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     )
 
 
-def check_mean_shift(new: DataFrame, statistics: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def check_mean_shift(
+    new: DataFrame, statistics: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Flag the columns whose mean is more than three training deviations from the training mean.
 
     Columns and groups without training statistics are skipped.

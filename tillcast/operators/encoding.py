@@ -53,7 +53,7 @@ def fit_label_codes(df: DataFrame, columns: Sequence[str], is_training: Column)
 
 def apply_label_codes(df: DataFrame, column: str, codes: DataFrame, unseen_code: int | None = None) -> DataFrame:
     """Add ``<column>_code``. A label without a code gets ``unseen_code``, or fails the job if there is none."""
-    lookup = codes.where(F.col("column_name") == column).select(F.col("label").alias("_label"), F.col("code").alias("_code"))
+    lookup = codes.where(F.col("column_name") == column).select("label", "code").toDF("_label", "_code")
     complaint = F.raise_error(F.concat(F.lit(f"Unseen label in {column}: "), "_label"))
     code = F.coalesce("_code", complaint if unseen_code is None else F.lit(unseen_code))
     labeled = df.withColumn("_label", as_label(df.schema[column]))
@@ -69,7 +69,9 @@ class TargetEncoder:
     encodings: DataFrame
 
     @classmethod
-    def fit(cls, df: DataFrame, target: str, columns: Sequence[str], path: str, smoothing: float = 1.0) -> TargetEncoder:
+    def fit(
+        cls, df: DataFrame, target: str, columns: Sequence[str], path: str, smoothing: float = 1.0
+    ) -> TargetEncoder:
         """Learn the encodings and keep them at ``path``. The overall mean weighs as much as ``smoothing`` rows."""
         overall_mean = df.agg(F.avg(F.col(target).cast("double"))).first()[0]
         labels = df.select(F.col(target).alias("_target"), *(F.col(name).cast("string") for name in columns))

@@ -29,7 +29,7 @@ def event_days(spans: DataFrame, start: Column, end: Column, lead_days: int = 0)
 
 
 def add_first_event(store_days: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``event_count``, and the id, type and traffic ``event_factor`` of the first listed event of each store-day."""
+    """Add each store-day's ``event_count``, and the id, type and traffic ``event_factor`` of the first one listed."""
     events = (
         _days_while_trading(spans, store_days)
         .groupBy(*STORE_DAY)

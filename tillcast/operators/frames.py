@@ -23,11 +23,15 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
 
 
+def occurring(df: DataFrame, conditions: Mapping[str, Column]) -> list[str]:
+    """The names of the ``conditions`` that hold for at least one row, found in one pass."""
+    found = df.agg(*map(F.bool_or, conditions.values())).first() if conditions else ()
+    return [name for name, holds in zip(conditions, found, strict=True) if holds]
+
+
 def columns_with_nulls(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of ``columns`` that hold a null. This takes one pass, unless the schema already rules nulls out."""
-    nullable = [name for name in columns if df.schema[name].nullable]
-    found = df.agg(*(F.bool_or(F.isnull(name)) for name in nullable)).first() if nullable else ()
-    return [name for name, has_null in zip(nullable, found, strict=True) if has_null]
+    """Those of ``columns`` that hold a null. No row is read if the schema already rules nulls out."""
+    return occurring(df, {name: F.isnull(name) for name in columns if df.schema[name].nullable})
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

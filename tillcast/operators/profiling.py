@@ -57,8 +57,8 @@ def add_range_flags(profile: DataFrame, ranges: Ranges) -> DataFrame:
     """Add ``below_min`` and ``above_max`` to a profile that has each column's ``min`` and ``max``."""
 
     def bound(side: str) -> Column:
-        limits = (F.when(F.col("column_name") == name, float(ends[side])) for name, ends in ranges.items() if side in ends)
-        return F.coalesce(*limits, F.lit(None))
+        limits = {name: float(ends[side]) for name, ends in ranges.items() if side in ends}
+        return F.coalesce(*(F.when(F.col("column_name") == name, limit) for name, limit in limits.items()), F.lit(None))
 
     flags = {"below_min": F.col("min") < bound("min"), "above_max": F.col("max") > bound("max")}
     return profile.withColumns(flags).fillna(False, list(flags))

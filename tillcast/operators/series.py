@@ -138,4 +138,5 @@ def fill_from_neighbors(df: DataFrame, series: Series, columns: Sequence[str]) -
 def fill_leading_nulls(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Give nulls the first value of their keyed series: a backward fill of leading nulls that needs no second sort."""
     whole = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return df.withColumns({name: F.coalesce(name, F.nth_value(name, 1, ignoreNulls=True).over(whole)) for name in columns})
+    firsts = {name: F.nth_value(name, 1, ignoreNulls=True).over(whole) for name in columns}
+    return df.withColumns({name: F.coalesce(name, first) for name, first in firsts.items()})

@@ -50,10 +50,8 @@ def estimate_active_series(df: DataFrame, keys: Sequence[str], periods: Sequence
     days = df.where(has_all(["date", *keys])).groupBy("date")
     days = days.agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64(*keys), _PRECISION).alias("series"))
     reached = spread(days, ["date"]).withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
-    active = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < period, F.col("series")))).alias(f"active_{period}d")
-        for period in periods
-    )
+    merged = {period: F.hll_union_agg(F.when(F.col("age") < period, F.col("series"))) for period in periods}
+    active = (F.hll_sketch_estimate(sketch).alias(f"active_{period}d") for period, sketch in merged.items())
     return (
         reached.groupBy(F.date_add("date", "age").alias("date"))
         .agg(F.sum(F.when(F.col("age") == 0, F.col("rows"))).alias("row_count"), *active)

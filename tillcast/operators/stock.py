@@ -11,7 +11,7 @@ from tillcast.operators.series import PRODUCT_SALES
 
 
 def add_days_of_supply(inventory: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add the day's ``quantity_sold`` to each count, and how many days the stock lasts at that rate, or at one a day."""
+    """Add the day's ``quantity_sold`` to each count, and the days the stock lasts at that rate, at least one a day."""
     counts = join_lookup(inventory, daily_units(sales), PRODUCT_DAY).fillna({"quantity_sold": 0})
     return counts.withColumn("days_of_supply", F.col("inventory_level") / F.greatest("quantity_sold", F.lit(1)))
 

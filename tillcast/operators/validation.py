@@ -82,7 +82,8 @@ def _schema_sections(check: SchemaCheck, rules: TableRules) -> DataFrame:
         *(("schema", name, "unconvertible", name in check.unconvertible) for name in rules.types if name in columns),
     ]
     rows = [(*names, float(value)) for *names, value in findings]
-    return small_table(check.table.sparkSession, rows, "section string, column_name string, metric string, value double")
+    schema = "section string, column_name string, metric string, value double"
+    return small_table(check.table.sparkSession, rows, schema)
 
 
 def _quality_sections(df: DataFrame, rules: TableRules) -> list[DataFrame]:
@@ -100,5 +101,5 @@ def _quality_sections(df: DataFrame, rules: TableRules) -> list[DataFrame]:
 
 
 def _section(section: str, wide: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    values = wide.select(F.lit(section).alias("section"), "column_name", *(F.col(name).cast("double") for name in metrics))
+    values = wide.withColumns({"section": F.lit(section), **{name: F.col(name).cast("double") for name in metrics}})
     return values.unpivot(["section", "column_name"], list(metrics), "metric", "value")

@@ -28,7 +28,9 @@ def preview_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame
     return first_rows(sales, ["date"], ["received_at", *sales.drop("date", "received_at").columns], rows)
 
 
-def scan_first_partitions(spark: SparkSession, data_dir: str, sales_days: int = 50, traffic_days: int = 10) -> DataFrame:
+def scan_first_partitions(
+    spark: SparkSession, data_dir: str, sales_days: int = 50, traffic_days: int = 10
+) -> DataFrame:
     """Rows and totals of only the earliest days of sales and of traffic, as a quick trial run would load them."""
 
     def load(feed: str, measure: str, days: int) -> DataFrame:

@@ -10,7 +10,8 @@ PARQUET_SINK = f"SELECT * FROM {PROMOTIONS}"
 PREVIEW_ROWS = f"""
 SELECT *, (row_number() OVER (
     PARTITION BY date
-    ORDER BY received_at, store_id, product_id, category, quantity_sold, unit_price, discount_percent, revenue, cost, profit
+    ORDER BY received_at, store_id, product_id, category,
+             quantity_sold, unit_price, discount_percent, revenue, cost, profit
 ))::INT AS position
 FROM {SALES} WHERE date IS NOT NULL QUALIFY position <= 5
 """
@@ -19,7 +20,10 @@ SCAN_FIRST_PARTITIONS = union_all(
     f"""SELECT '{dataset}' AS dataset, date, (row_number() OVER (ORDER BY date))::INT AS file_number,
                count(*) AS row_count, coalesce(sum({measure}), 0)::DOUBLE AS total
         FROM {feed} WHERE date IS NOT NULL GROUP BY date ORDER BY date LIMIT {days}"""
-    for dataset, feed, measure, days in [("sales", SALES, "revenue", 50), ("customer_traffic", TRAFFIC, "customer_traffic", 10)]
+    for dataset, feed, measure, days in [
+        ("sales", SALES, "revenue", 50),
+        ("customer_traffic", TRAFFIC, "customer_traffic", 10),
+    ]
 )
 
 WEEKLY_SNAPSHOT_SINK = """
@@ -30,7 +34,8 @@ FROM inventory WHERE isodow(date) = 7 GROUP BY ALL
 LAND_RETAIL_DATASET = f"""
 SELECT 'inventory' AS dataset, * FROM ({WEEKLY_SNAPSHOT_SINK})
 UNION ALL
-SELECT 'sales', strftime(date, 'year=%Y/month=%m/day=%d'), count(*) FROM product_sales WHERE date IS NOT NULL GROUP BY date
+SELECT 'sales', strftime(date, 'year=%Y/month=%m/day=%d'), count(*)
+FROM product_sales WHERE date IS NOT NULL GROUP BY date
 UNION ALL
 SELECT 'customer_traffic', strftime(date, 'year=%Y/month=%m/day=%d'), count(*)
 FROM customer_traffic WHERE date IS NOT NULL GROUP BY date

@@ -50,7 +50,9 @@ def advanced_features(spark: SparkSession, data_dir: str, features: FeatureSetti
     return add_advanced_features(_promoted_sales(spark, data_dir), STORE_SALES, features)
 
 
-def product_series_features(spark: SparkSession, data_dir: str, features: FeatureSettings = FeatureSettings()) -> DataFrame:
+def product_series_features(
+    spark: SparkSession, data_dir: str, features: FeatureSettings = FeatureSettings()
+) -> DataFrame:
     """All configured lags and rolling statistics of every store and product, unfilled."""
     return add_history(_sales(spark, data_dir, PRODUCT_SALES), PRODUCT_SALES, features)
 
@@ -66,14 +68,16 @@ def single_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = FeatureSettings(lags=(1, 7, 30), windows=(30,), statistics=("mean", "std", "median"), ewm_spans=(7,))
     lines = read_feed(spark, data_dir, "order_lines").where(F.col("quantity").isNotNull())
     featured = add_single_series_features(lines.select(*series.order, "quantity").distinct(), series, features)
-    return featured.select("line_id", "quantity", "trend", featured.colRegex("`quantity_(lag|rolling).*`"), "quantity_ewm_7")
+    history = [name for name in featured.columns if name.startswith(("quantity_lag", "quantity_rolling"))]
+    return featured.select("line_id", "quantity", "trend", *history, "quantity_ewm_7")
 
 
 def table_scope_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product series laid end to end, with fills, changes and ratios that run across their boundaries."""
     sales = _sales(spark, data_dir, PRODUCT_SALES)
     featured = add_end_to_end_features(sales, PRODUCT_SALES, FeatureSettings(lags=(1, 7, 30)))
-    return featured.select(*PRODUCT_SALES.keys, "date", "position", featured.colRegex("`sales.*(?<!_avg)`"))
+    values = [name for name in featured.columns if name.startswith("sales") and not name.endswith("_avg")]
+    return featured.select(*PRODUCT_SALES.keys, "date", "position", *values)
 
 
 def ewm_features(spark: SparkSession, data_dir: str, features: FeatureSettings = FeatureSettings()) -> DataFrame:
@@ -131,7 +135,9 @@ def velocity_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_differences(_sales(spark, data_dir), STORE_SALES)
 
 
-def ratio_to_rolling_mean(spark: SparkSession, data_dir: str, features: FeatureSettings = FeatureSettings()) -> DataFrame:
+def ratio_to_rolling_mean(
+    spark: SparkSession, data_dir: str, features: FeatureSettings = FeatureSettings()
+) -> DataFrame:
     """Each store's sales relative to their own trailing means."""
     return add_ratios(_sales(spark, data_dir), STORE_SALES, features.ratio_windows)
 
@@ -143,7 +149,8 @@ def date_features(spark: SparkSession, data_dir: str, features: FeatureSettings
 
 def holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counted store-day with the optional calendar parts, and the federal holidays in place of its own flag."""
-    return add_date_parts(_visitors(spark, data_dir).select(*STORE_DAY), ("day", "dayofyear", "weekofyear", "is_holiday"))
+    store_days = _visitors(spark, data_dir).select(*STORE_DAY)
+    return add_date_parts(store_days, ("day", "dayofyear", "weekofyear", "is_holiday"))
 
 
 def cyclical_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +170,8 @@ def promotion_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales row with a combined label for each two of its store, product and category."""
-    return add_interactions(read_feed(spark, data_dir, "product_sales").select("date", *SALES_CATEGORIES), SALES_CATEGORIES)
+    sales = read_feed(spark, data_dir, "product_sales").select("date", *SALES_CATEGORIES)
+    return add_interactions(sales, SALES_CATEGORIES)
 
 
 def _sales(spark: SparkSession, data_dir: str, series: Series = STORE_SALES) -> DataFrame:

@@ -49,12 +49,9 @@ _HISTORY = _LAGS | _rolling(*_AGGREGATES)
 _DATE_PARTS = """
     year(date)::INT AS year, month(date)::INT AS month, (isodow(date) - 1)::INT AS dayofweek,
     quarter(date)::INT AS quarter, (isodow(date) >= 6)::INT AS is_weekend"""
+_TURNS = {"month": "month(date) / 12", "day": "day(date) / 31", "dayofweek": "(isodow(date) - 1) / 7"}
 _CYCLES = _listed(
-    {
-        f"{part}_{wave}": f"{wave}(2 * pi() * {share})"
-        for part, share in [("month", "month(date) / 12"), ("day", "day(date) / 31"), ("dayofweek", "(isodow(date) - 1) / 7")]
-        for wave in ("sin", "cos")
-    }
+    {f"{part}_{wave}": f"{wave}(2 * pi() * {turn})" for part, turn in _TURNS.items() for wave in ("sin", "cos")}
 )
 _TREND = "row_number() OVER w - 1 AS trend, trend * trend AS trend_squared"
 _DIFFERENCES = """
@@ -82,7 +79,9 @@ PROMOTION_WEEKEND = f"SELECT *, {_WEEKEND} FROM {_PROMOTED_SALES}"
 SORT_SERIES = f"SELECT *, row_number() OVER (ORDER BY store_id, date) - 1 AS position FROM {STORE_SALES}"
 PRODUCT_SERIES_FEATURES = f"SELECT *, {_listed(_HISTORY)} FROM {PRODUCT_SALES} {_BY_PRODUCT}"
 
-FILL_FORWARD_BACKWARD = f"SELECT date, store_id, {_filled('customer_count')} AS customer_count FROM {STORE_TRAFFIC} {_BY_STORE}"
+FILL_FORWARD_BACKWARD = f"""
+SELECT date, store_id, {_filled("customer_count")} AS customer_count FROM {STORE_TRAFFIC} {_BY_STORE}
+"""
 
 ALL_FEATURES = f"""
 SELECT date, store_id, sales, {_DATE_PARTS}, {_listed({name: _filled(name) for name in _HISTORY})}, {_CYCLES}

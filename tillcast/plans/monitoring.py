@@ -70,9 +70,12 @@ def ks_drift(
     return _for_watched_feeds(spark, compare)
 
 
-def approx_ks_drift(spark: SparkSession, data_dir: str, monitoring: MonitoringSettings = MonitoringSettings()) -> DataFrame:
+def approx_ks_drift(
+    spark: SparkSession, data_dir: str, monitoring: MonitoringSettings = MonitoringSettings()
+) -> DataFrame:
     """The estimated distance of every month's sales measures from those of all earlier months."""
-    return monthly_drift(read_feed(spark, data_dir, "product_sales"), MEASURES["product_sales"], monitoring.drift_threshold)
+    sales = read_feed(spark, data_dir, "product_sales")
+    return monthly_drift(sales, MEASURES["product_sales"], monitoring.drift_threshold)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ PREDICTION_DATA_CHECK = f"SELECT table_name, column_name, {_SHIFT} FROM ({_WATCH
 
 MEAN_SHIFT_CHECK = f"""
 SELECT column_name, {_COUNTS}, {_SHIFT}
-FROM (SELECT date >= {CUTOFF} AS is_new, COLUMNS(* EXCLUDE (date, store_id, is_holiday))::DOUBLE FROM ({SALES_TRAINING_TABLE}))
+FROM (SELECT date >= {CUTOFF} AS is_new, COLUMNS(* EXCLUDE (date, store_id, is_holiday))::DOUBLE
+      FROM ({SALES_TRAINING_TABLE}))
 UNPIVOT (value FOR column_name IN (sales, quantity_sold, profit, customer_count, has_promotion))
 GROUP BY 1
 """
@@ -37,8 +38,10 @@ SELECT table_name, column_name, {_COUNTS}, max(abs(train_share - new_share)) AS
        coalesce(ks_statistic > 0.1, false) AS drifted
 FROM (
     SELECT *,
-           count(value) FILTER (NOT is_new) OVER up_to / nullif(count(value) FILTER (NOT is_new) OVER whole, 0) AS train_share,
-           count(value) FILTER (is_new) OVER up_to / nullif(count(value) FILTER (is_new) OVER whole, 0) AS new_share
+           count(value) FILTER (NOT is_new) OVER up_to
+           / nullif(count(value) FILTER (NOT is_new) OVER whole, 0) AS train_share,
+           count(value) FILTER (is_new) OVER up_to
+           / nullif(count(value) FILTER (is_new) OVER whole, 0) AS new_share
     FROM ({_WATCHED_CELLS})
     WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY value)
 )
@@ -47,7 +50,8 @@ GROUP BY 1, 2
 
 _ERRORS = f"""(
     SELECT today.date, today.store_id, today.sales, today.sales - earlier.sales AS error
-    FROM {STORE_SALES} today JOIN {STORE_SALES} earlier ON earlier.store_id = today.store_id AND earlier.date = today.date - 7)"""
+    FROM {STORE_SALES} today
+    JOIN {STORE_SALES} earlier ON earlier.store_id = today.store_id AND earlier.date = today.date - 7)"""
 _METRICS = """
     count(*) AS n, count(*) FILTER (abs(sales) < 0.005) AS zero_actuals, avg(abs(error)) AS mae,
     avg(error * error) AS mse, sqrt(mse) AS rmse, 100 * avg(abs(error / sales)) FILTER (abs(sales) >= 0.005) AS mape,

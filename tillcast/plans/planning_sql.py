@@ -26,7 +26,8 @@ JOIN {PRODUCTS} USING (product_id) LEFT JOIN {OFFERS} USING (date, product_id)
 
 FIRST_PROMOTION_LOOKUP = f"""
 SELECT date, store_id, product_id, coalesce(promotion_count, 0) AS promotion_count, promotion_id,
-       coalesce(first_discount_percent, 0) AS discount_percent, coalesce(max_discount_percent, 0) AS max_discount_percent,
+       coalesce(first_discount_percent, 0) AS discount_percent,
+       coalesce(max_discount_percent, 0) AS max_discount_percent,
        1 + 3 * discount_percent AS promotion_factor
 FROM {PRODUCT_UNITS} LEFT JOIN {OFFERS} USING (date, product_id)
 """
@@ -50,7 +51,8 @@ SELECT product_id, count(*) FILTER (promoted) AS promoted_days, count(*) FILTER
        avg(1 + 3 * coalesce(max_discount_percent, 0)) FILTER (promoted) AS assumed_lift
 FROM (
     SELECT *, promotion_count IS NOT NULL AS promoted
-    FROM (SELECT date, store_id, product_id, coalesce(sum(quantity_sold), 0) AS units, coalesce(sum(profit), 0) AS profit
+    FROM (SELECT date, store_id, product_id,
+                 coalesce(sum(quantity_sold), 0) AS units, coalesce(sum(profit), 0) AS profit
           FROM {KEYED_SALES} GROUP BY ALL)
     LEFT JOIN {OFFERS} USING (date, product_id)
 )
@@ -64,7 +66,8 @@ FROM {SPANS} JOIN {_CALENDAR} ON date >= start_date AND date - start_date < dura
 
 FIRST_STORE_EVENT_LOOKUP = f"""
 SELECT date, t.store_id, count(s.event_id) AS event_count, min(s.event_id) AS event_id,
-       first(event_type ORDER BY s.event_id) AS event_type, 1 + coalesce(first(impact ORDER BY s.event_id), 0) AS event_factor
+       first(event_type ORDER BY s.event_id) AS event_type,
+       1 + coalesce(first(impact ORDER BY s.event_id), 0) AS event_factor
 FROM {STORE_TRAFFIC} t
 LEFT JOIN {SPANS} s ON s.store_id = t.store_id AND date >= start_date AND date - start_date < duration
 GROUP BY date, t.store_id
@@ -130,11 +133,14 @@ FROM {STORE_TRAFFIC} JOIN ({FIRST_STORE_EVENT_LOOKUP}) USING (date, store_id) LE
 
 EXPECTED_DEMAND = f"""
 SELECT date, store_id, product_id, quantity_sold,
-       customer_count * 0.001::DOUBLE * (CASE size WHEN 'large' THEN 1 WHEN 'medium' THEN 0.7 WHEN 'small' THEN 0.5 END)::DOUBLE
+       customer_count * 0.001::DOUBLE
+       * (CASE size WHEN 'large' THEN 1 WHEN 'medium' THEN 0.7 WHEN 'small' THEN 0.5 END)::DOUBLE
        * if(price >= 0, 1 / (1 + price / 100), NULL) * seasonality_index * promotion_factor AS demand_rate,
        if(demand_rate < 0, 0, trunc(demand_rate))::BIGINT AS expected_quantity
 FROM {PRODUCT_UNITS}
 JOIN ({FIRST_PROMOTION_LOOKUP}) USING (date, store_id, product_id)
 JOIN ({SEASONALITY_INDEX}) USING (date, product_id)
-LEFT JOIN {STORE_TRAFFIC} USING (date, store_id) LEFT JOIN stores USING (store_id) LEFT JOIN {PRODUCTS} USING (product_id)
+LEFT JOIN {STORE_TRAFFIC} USING (date, store_id)
+LEFT JOIN stores USING (store_id)
+LEFT JOIN {PRODUCTS} USING (product_id)
 """

@@ -54,7 +54,8 @@ def preprocess_features(
 ) -> DataFrame:
     """Every prepared feature encoded and standardized by a preprocessor that is fitted on the train rows and saved."""
     rows = materialize(prepare_training_data(spark, data_dir, features, split), "prepared")
-    preprocessor = Preprocessor.fit(rows.where(in_split(TRAIN)), feature_columns(rows, "sales", exclude=["date", "split"]))
+    columns = feature_columns(rows, "sales", exclude=["date", "split"])
+    preprocessor = Preprocessor.fit(rows.where(in_split(TRAIN)), columns)
     preprocessor.save(spark, scratch_folder(spark, "preprocessor"))
     return preprocessor.transform(rows).select(*STORE_DAY, "split", "sales", *preprocessor.outputs)
 

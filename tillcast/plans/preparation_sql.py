@@ -15,7 +15,8 @@ _PRODUCT_DAYS = f"(SELECT date, store_id, product_id, sum(revenue) AS sales FROM
 
 def _standardized(columns: str, is_train: str) -> str:
     value = f"COLUMNS({columns})::DOUBLE"
-    mean, deviation, low, high = (f"{name}({value}) FILTER ({is_train}) OVER ()" for name in ("avg", "stddev_pop", "min", "max"))
+    moments = ("avg", "stddev_pop", "min", "max")
+    mean, deviation, low, high = (f"{name}({value}) FILTER ({is_train}) OVER ()" for name in moments)
     return rf'({value} - {mean}) / if({low} = {high}, 1, {deviation}) AS "z_\0"'
 
 
@@ -50,7 +51,8 @@ WITH prepared AS MATERIALIZED (
     FROM prepared, known
 )
 SELECT * RENAME (store AS store_id) FROM (
-    SELECT date, store, split, sales, {_standardized("* EXCLUDE (date, store, split, sales)", "split = 'train'")} FROM encoded
+    SELECT date, store, split, sales, {_standardized("* EXCLUDE (date, store, split, sales)", "split = 'train'")}
+    FROM encoded
 )
 """
 

@@ -63,7 +63,8 @@ def coerce_types(spark: SparkSession, data_dir: str, rules: TableRules = SALES_S
 
 def row_constraints(spark: SparkSession, data_dir: str, rules: TableRules = SALES_SHEET_RULES) -> DataFrame:
     """Separate the uploaded rows into clean and quarantined, and list every cell that broke a rule."""
-    quarantine = enforce_rules(read_as_stored(spark, data_dir, "sales_uploads"), rules, scratch_folder(spark, "uploads"))
+    uploads = read_as_stored(spark, data_dir, "sales_uploads")
+    quarantine = enforce_rules(uploads, rules, scratch_folder(spark, "uploads"))
     return quarantine.select("row_id", "upload_id", F.inline("violations"))
 
 

@@ -31,7 +31,9 @@ COLUMN_PROFILE = union_all(
     for name in ("date", *SALES_CATEGORIES, *_SALES_MEASURES, "received_at")
 )
 
-_SALES_CELLS = union_all(f"SELECT '{name}' AS column_name, {name}::DOUBLE AS value FROM {SALES}" for name in _SALES_MEASURES)
+_SALES_CELLS = union_all(
+    f"SELECT '{name}' AS column_name, {name}::DOUBLE AS value FROM {SALES}" for name in _SALES_MEASURES
+)
 
 NUMERIC_PROFILE = f"""
 SELECT column_name, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, max(value) AS max
@@ -43,7 +45,9 @@ SELECT column_name, n, q1, q3, low_outliers + high_outliers AS outliers
 FROM ({_quartile_outliers("column_name", _SALES_CELLS)})
 """
 
-PRODUCT_IQR_OUTLIERS = _quartile_outliers("product_id", "SELECT product_id, quantity_sold::DOUBLE AS value FROM product_sales")
+PRODUCT_IQR_OUTLIERS = _quartile_outliers(
+    "product_id", "SELECT product_id, quantity_sold::DOUBLE AS value FROM product_sales"
+)
 
 QUALITY_REPORT = f"""
 SELECT column_name, total_rows, total_rows - (SELECT count(*) FROM (SELECT DISTINCT * FROM {SALES})) AS duplicate_rows,
@@ -71,7 +75,8 @@ FROM {SALES}
 ZSCORE_OUTLIERS = union_all(
     f"""SELECT '{feed}' AS table_name, '{name}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std,
                count(*) FILTER (abs(x - m) > 3 * s) AS outliers
-        FROM (SELECT t.{name} AS x, avg(t.{name}) OVER () AS m, stddev_samp(t.{name}) OVER () AS s FROM {FEEDS[feed]} t)"""
+        FROM (SELECT t.{name} AS x, avg(t.{name}) OVER () AS m, stddev_samp(t.{name}) OVER () AS s
+              FROM {FEEDS[feed]} t)"""
     for feed, names in MEASURES.items()
     for name in names
 )
@@ -82,7 +87,9 @@ SELECT * EXCLUDE (received_at), count(*) - 1 AS extra_copies, min(received_at) A
 FROM {SALES} GROUP BY ALL HAVING count(*) > 1
 """
 
-DATE_RANGE = "SELECT min(date) AS start_date, max(date) AS end_date, (max(date) - min(date))::INT AS days FROM product_sales"
+DATE_RANGE = """
+SELECT min(date) AS start_date, max(date) AS end_date, (max(date) - min(date))::INT AS days FROM product_sales
+"""
 
 SERIES_GAPS = f"""
 SELECT store_id, product_id, count(*) FILTER (step > 1) AS gap_count, max(step)::INT AS max_gap_days,
@@ -116,7 +123,8 @@ SELECT 'quality' AS section, column_name, unnest(['null_count', 'null_percentage
        unnest([null_count, null_percentage, unique_values]) AS value
 FROM profile
 UNION ALL
-SELECT 'quality', column_name, unnest(['mean', 'std', 'min', 'max', 'outliers']), unnest([mean, std, min, max, outliers])
+SELECT 'quality', column_name, unnest(['mean', 'std', 'min', 'max', 'outliers']),
+       unnest([mean, std, min, max, outliers])
 FROM profile WHERE outliers IS NOT NULL
 UNION ALL
 SELECT unnest(['quality', 'quality', 'quality', 'dataset']), unnest(['sales', 'sales', '', '']),
@@ -148,7 +156,8 @@ _UPLOADED_CELLS = r"""(
         ELSE regexp_full_match(text, '[+-]?[0-9]+') AND try_cast(text AS BIGINT) IS NOT NULL
     END AS bad
     FROM (SELECT *, trim(raw_value, ' ') AS text
-          FROM sales_uploads UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN (date, store_id, product_id, item_id, sales))))"""
+          FROM sales_uploads
+          UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN (date, store_id, product_id, item_id, sales))))"""
 
 COERCE_TYPES = f"""
 SELECT upload_id, column_name, count(*) AS row_count, count(*) FILTER (missing) AS missing_count,

@@ -43,7 +43,7 @@ def traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product-days with promotions and visitors. Either of those feeds may be absent; required sales columns may not."""
+    """Product-days with promotions and visitors. Either feed may be absent; required sales columns may not."""
     require_sales_columns(spark, data_dir)
     traffic = read_optional_feed(spark, data_dir, "customer_traffic")
     return rollups.add_traffic(promotion_flag_join(spark, data_dir), traffic)

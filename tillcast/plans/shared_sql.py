@@ -49,7 +49,7 @@ OFFERS = f"""(
 
 US_HOLIDAYS = """(
     WITH days AS (
-        SELECT range::DATE AS d, month(range) AS m, day(range) AS n, dayname(range) AS name, (day(range) + 6) // 7 AS nth
+        SELECT range::DATE AS d, month(d) AS m, day(d) AS n, dayname(d) AS name, (n + 6) // 7 AS nth
         FROM range(DATE '1990-01-01', DATE '2060-01-01', INTERVAL 1 DAY)
     ), holidays AS (
         SELECT * FROM days

@@ -26,8 +26,8 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the sales files, and sum up per month what was accepted and what was quarantined, and why."""
     job = SalesIngest(spark, scratch_folder(spark, "stream"))
     job.start(stream_feed(spark, data_dir, "product_sales")).awaitTermination()
-    days = job.accepted.read().unionByName(job.quarantine.read()).groupBy(F.trunc("date", "month").alias("month"), "status")
-    months = days.agg(F.count("*").alias("row_count"), total("revenue").alias("revenue"))
+    stored = job.accepted.read().unionByName(job.quarantine.read()).withColumn("month", F.trunc("date", "month"))
+    months = stored.groupBy("month", "status").agg(F.count("*").alias("row_count"), total("revenue").alias("revenue"))
     sale_month = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("none"))
     return months.select(sale_month.alias("sale_month"), "status", "row_count", "revenue")
 
@@ -42,7 +42,8 @@ def stream_store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per visitor for every store-day that either the sales stream or the visitor stream has."""
     job = SalesPerVisitorStream(spark, scratch_folder(spark, "stream"))
-    job.start(*(stream_feed(spark, data_dir, name) for name in ("product_sales", "customer_traffic"))).awaitTermination()
+    sales, traffic = (stream_feed(spark, data_dir, name) for name in ("product_sales", "customer_traffic"))
+    job.start(sales, traffic).awaitTermination()
     return job.table.read()
 
 

@@ -27,9 +27,11 @@ FROM ({PROMOTION_FLAG_JOIN}) GROUP BY ALL
 
 STREAM_SALES_TRAFFIC_JOIN = f"""
 SELECT date, store_id, sales, customer_count, sales / nullif(customer_count, 0) AS sales_per_customer,
-       CASE WHEN sales IS NULL THEN 'traffic_only' WHEN customer_count IS NULL THEN 'sales_only' ELSE 'matched' END AS status
+       CASE WHEN sales IS NULL THEN 'traffic_only' WHEN customer_count IS NULL THEN 'sales_only' ELSE 'matched'
+       END AS status
 FROM {STORE_SALES}
-FULL JOIN (SELECT date, store_id, coalesce(customer_count, 0) AS customer_count FROM {STORE_TRAFFIC}) USING (date, store_id)
+FULL JOIN (SELECT date, store_id, coalesce(customer_count, 0) AS customer_count FROM {STORE_TRAFFIC})
+USING (date, store_id)
 """
 
 STREAM_ORDER_REVENUE = f"""
@@ -46,7 +48,8 @@ SELECT store_id, product_id, date, received_at, inventory_level, reorder_point,
 FROM inventory
 WHERE date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND inventory_level IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY store_id, product_id ORDER BY date DESC, received_at DESC, inventory_level, reorder_point DESC NULLS LAST) = 1
+    PARTITION BY store_id, product_id
+    ORDER BY date DESC, received_at DESC, inventory_level, reorder_point DESC NULLS LAST) = 1
 """
 
 STREAM_SERIES_STATE = f"""

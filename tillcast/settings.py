@@ -64,9 +64,9 @@ class SplitSettings:
 class BoostingSettings:
     """Squared-error boosted trees.
 
-    ``subsample`` and ``colsample`` are the shares of rows per tree and of features per split. A split must gain at least
-    ``gamma`` and leave each side ``min_leaf_share`` of the training weight, which keeps leaves from chasing single bulk
-    sales. Boosting stops once ``patience`` trees in a row bring no validation gain.
+    ``subsample`` and ``colsample`` are the shares of rows per tree and of features per split. A split must gain at
+    least ``gamma`` and leave each side ``min_leaf_share`` of the training weight, which keeps leaves from chasing
+    single bulk sales. Boosting stops once ``patience`` trees in a row bring no validation gain.
     """
 
     n_estimators: int = 100

@@ -17,7 +17,9 @@ from tillcast.sources.scratch import materialized
 from tillcast.sources.versioned import VersionedTable
 
 
-def stream_feed(spark: SparkSession, data_dir: str, name: str, settings: StreamSettings = StreamSettings()) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, data_dir: str, name: str, settings: StreamSettings = StreamSettings()
+) -> DataFrame:
     """The files of a feed as they arrive, with the declared schema and NaN turned into null."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if settings.max_files_per_batch:

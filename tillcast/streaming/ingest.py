@@ -18,7 +18,7 @@ _DELIVERY = ("received_at", "source_file", "source_row")
 
 
 class SalesIngest:
-    """Appends sales to ``accepted``, and to ``quarantine`` those whose ``status`` is missing_key, negative or duplicate."""
+    """Appends sales to ``accepted``, or to ``quarantine`` with a ``status`` of missing_key, negative or duplicate."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.output_dir = output_dir

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.functions.values import array_total
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.inputs import HISTORY_ROWS, add_model_inputs
 from tillcast.operators.rollups import SALES_KEY, daily_revenue, has_all
@@ -72,9 +73,10 @@ class SeriesFeatureStream(SeriesTailStream):
 
     def features(self) -> DataFrame:
         sales, weight = F.col("tail.sales"), smoothing_weight(7)
+        smoothed = F.aggregate(sales, sales[0], lambda level, value: (1 - weight) * level + weight * value)
 
         def mean_of_last(rows: int) -> Column:
-            return F.aggregate(_last(sales, rows), F.lit(0.0), _add) / F.least(F.size(sales), F.lit(rows))
+            return array_total(_last(sales, rows)) / F.least(F.size(sales), F.lit(rows))
 
         return self.tails.read().select(
             *self.keys,
@@ -83,7 +85,7 @@ class SeriesFeatureStream(SeriesTailStream):
             F.element_at(sales, -1).alias("last_sales"),
             F.try_element_at(sales, F.lit(-8)).alias("sales_lag_7"),
             *(mean_of_last(rows).alias(f"sales_rolling_{rows}_mean") for rows in (7, 30)),
-            F.aggregate(sales, sales[0], lambda level, value: (1 - weight) * level + weight * value).alias("sales_ewm_7"),
+            smoothed.alias("sales_ewm_7"),
         )
 
 

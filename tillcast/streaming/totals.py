@@ -54,7 +54,9 @@ class SalesPerVisitorStream:
         self.output_dir = output_dir
         self.table = VersionedTable(spark, f"{output_dir}/store_days", by_month())
 
-    def start(self, sales: DataFrame, traffic: DataFrame, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
+    def start(
+        self, sales: DataFrame, traffic: DataFrame, settings: StreamSettings = StreamSettings()
+    ) -> StreamingQuery:
         sides = [
             with_model_names(sales.where(has_all(SALES_KEY))).select(*STORE_DAY, "sales").fillna(0),
             with_model_names(traffic.where(has_all(STORE_DAY))).select(*STORE_DAY, "customer_count").fillna(0),
