@@ -3,9 +3,10 @@ import json
 
 import pytest
 
-from tests.support import day, sale, write_feed
+from tests.support import column, day, moment, sale, write_feed
 from tillcast.cli import QUERIES, main
 from tillcast.settings import Settings, load_settings, override
+from tillcast.sources.versioned import VersionedTable, by_month
 from tillcast.streaming.series import ForecastStream
 
 
@@ -35,10 +36,21 @@ def test_from_feeds_to_forecasts(spark, tmp_path, run):
     assert spark.read.parquet(f"{tmp_path}/ahead").count() == 5
 
     run(f"stream forecasts --data {tmp_path} --model {model} --output {tmp_path}/live")
-    (latest,) = ForecastStream(spark, f"{tmp_path}/live", model).forecasts.read().collect()
+    (latest,) = ForecastStream(spark, f"{tmp_path}/live", model).table.read().collect()
     assert latest["forecast_date"] == day("2023-02-10")
 
 
+def test_loads_and_late_rows_reach_their_stored_tables(spark, tmp_path, run):
+    late, punctual = sale("2023-01-01", 2.0), sale("2023-01-02", received_at=moment("2023-01-03"))
+    write_feed(tmp_path, "product_sales", [late, punctual])
+    for load in (1, 1, 2):
+        run(f"merge store-sales --data {tmp_path} --load {load} --output {tmp_path}/totals")
+    assert column(VersionedTable(spark, f"{tmp_path}/totals", by_month()).read(), "sales", "date") == [4, 2]
+
+    run(f"backfill --data {tmp_path} --since 2023-05-01 --output {tmp_path}/dataset")
+    assert [folder.name for folder in tmp_path.glob("dataset/sales/*/*/*")] == ["day=01"]
+
+
 def test_a_query_takes_its_section_of_the_settings(spark, small_feeds, tmp_path, run):
     (tmp_path / "lags.yaml").write_text("features: {lags: [5]}")
     run(f"query lag_features --data {small_feeds} --settings {tmp_path}/lags.yaml --output {tmp_path}/lags")

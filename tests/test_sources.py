@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, day, feed, feed_table, moment, sale
-from tillcast.sources import files
+from tillcast.sources import files, versioned
 from tillcast.sources.feeds import feed_schema, read_batches, read_nanosecond_table
 from tillcast.sources.file_gate import ValidationFailed, run_gate
 from tillcast.sources.layout import read_daily, read_first_days, stored_files, write_daily, write_weekly
@@ -106,8 +106,18 @@ def test_an_upsert_is_applied_once_and_rewrites_only_its_shards(spark, table, tm
     for value in (2, 3):
         stored.upsert(4, table([(day("2023-01-05"), value)], "date date, value int"), ["date"])
     assert column(stored.read(), "value", "date") == [1, 1, 2, 1]
-    assert stored.applied_loads() == [5, 4]
+    assert (stored.has_load(5), stored.has_load(45), stored.latest_load()) == (True, False, 4)
     assert [folder.name for folder in tmp_path.glob("load=4*/shard=*")] == ["shard=202301"]
+    assert stored.unused_folders() == [str(folder) for folder in tmp_path.glob("load=5*/shard=202301")]
+
+
+def test_many_appends_are_compacted(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_SHARD", 2)
+    stored = VersionedTable(spark, f"{tmp_path}/odd name", by_month())
+    for load in range(5):
+        stored.append(load, table([(day(DAYS[0]), load)], "date date, value int"))
+    assert column(stored.read(), "value", "value") == [0, 1, 2, 3, 4]
+    assert len(stored.read().inputFiles()) <= 2
 
 
 def test_a_load_that_stops_leaves_the_table_as_it_was(spark, table, tmp_path):

@@ -13,8 +13,10 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.jobs.landing import land_feeds, record_files, write_manifest
+from tillcast.jobs.incremental import merge_store_sales, refresh_features, update_catalog
+from tillcast.jobs.landing import backfill_days, land_feeds, record_files, write_manifest
 from tillcast.jobs.training import store_inputs, train_sales_model
+from tillcast.jobs.uploads import convert_sheets, enforce_rules
 from tillcast.jobs.weekly import run_weekly
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.horizon import forecast_horizon
@@ -23,7 +25,7 @@ from tillcast.operators.series import STORE_SALES
 from tillcast.plans import dataset, features, forecasting, monitoring, planning, preparation, quality, sales, streams
 from tillcast.session import build_session
 from tillcast.settings import Settings, load_settings
-from tillcast.sources.feeds import read_feed
+from tillcast.sources.feeds import read_as_stored, read_feed, read_raw_feed
 from tillcast.sources.file_gate import ValidationFailed, run_gate
 from tillcast.streaming.batches import stream_feed
 from tillcast.streaming.ingest import SalesIngest
@@ -64,6 +66,29 @@ def land(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
     write_manifest(spark, args.data, args.output).show(vertical=True, truncate=False)
 
 
+def backfill(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Rewrite only the landed sales days that have got late rows."""
+    backfill_days(read_raw_feed(spark, args.data, "product_sales"), args.output, "sales", args.since)
+
+
+def merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Apply newly arrived feeds to a stored table as one numbered load, unless that load is already in it."""
+    if args.target == "catalog":
+        products, messages = (read_feed(spark, args.data, name) for name in ("products", "catalog_updates"))
+        update_catalog(products, messages, args.output, args.load)
+    else:
+        apply_load = merge_store_sales if args.target == "store-sales" else refresh_features
+        apply_load(read_feed(spark, args.data, "product_sales"), args.output, args.load)
+
+
+def uploads(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Convert the uploaded sheets, and separate their clean rows from those that break a rule."""
+    sheets = read_as_stored(spark, args.data, "sales_uploads")
+    quarantine = enforce_rules(sheets, settings.rules, args.output)
+    convert_sheets(sheets, settings.rules, args.output)
+    print(f"Quarantined {quarantine.count()} rows in {args.output}/quarantine")
+
+
 def gate(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Check every daily sales file, write the report, and fail on any issue."""
     verdict = run_gate(spark, args.files, args.output)
@@ -136,6 +161,12 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(land, "data", "output")
+    backfilling = add(backfill, "data", "output")
+    backfilling.add_argument("--since", required=True, type=datetime.datetime.fromisoformat, help="earliest arrival")
+    merging = add(merge, "data", "output")
+    merging.add_argument("target", choices=("store-sales", "features", "catalog"))
+    merging.add_argument("--load", required=True, type=int, help="number of this load, from 1")
+    add(uploads, "data", "output")
     add(gate, "files", "output")
     add(weekly, "data", "output")
     training = add(train, "table", "output")

@@ -43,7 +43,7 @@ def refresh_features(arrivals: DataFrame, path: str, load: int, settings: Featur
     """
     table = VersionedTable(arrivals.sparkSession, path, by_month())
     additions = daily_revenue(arrivals)
-    if table.applied_loads():
+    if table.latest_load() is not None:
         stored = table.read().join(additions.select("store_id").distinct(), "store_id", "left_semi")
         both = stored.select(additions.columns).unionByName(additions)
         days = both.groupBy(*STORE_DAY).agg(total("sales").alias("sales"))
@@ -57,12 +57,14 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     """The stored features. ``status`` says what the latest load did to a row: inserted, updated or unchanged."""
     table = VersionedTable(spark, path, by_month())
     rows = table.read()
-    status = F.when(F.col("changed_by") == table.applied_loads()[-1], F.col("status")).otherwise("unchanged")
+    status = F.when(F.col("changed_by") == table.latest_load(), F.col("status")).otherwise("unchanged")
     return rows.withColumn("status", status).drop("changed_by")
 
 
 def update_catalog(products: DataFrame, messages: DataFrame, path: str, load: int = 1) -> VersionedTable:
     """Apply catalog messages to the stored product table, which starts as a copy of ``products`` in load 0."""
+    if load < 1:
+        raise ValueError("Catalog loads are numbered from 1")
     table = VersionedTable(products.sparkSession, path, by_hash(["product_id"]))
     table.append(0, products.withColumn("status", F.lit("untouched")))
     table.merge(load, latest_attributes(messages), patch_products)

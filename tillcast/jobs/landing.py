@@ -23,11 +23,7 @@ DATASETS = {
     "promotions": "promotions",
     "store_events": "store_event_spans",
 }
-_DATED_WRITERS = {
-    "sales": partial(write_daily, keep_other_days=False),
-    "customer_traffic": partial(write_daily, keep_other_days=False),
-    "inventory": partial(write_weekly, keep_other_weeks=False),
-}
+_DATED_WRITERS = {"sales": write_daily, "customer_traffic": write_daily, "inventory": write_weekly}
 
 
 def undated_path(dataset_dir: str, dataset: str) -> str:
@@ -36,7 +32,10 @@ def undated_path(dataset_dir: str, dataset: str) -> str:
 
 
 def land_feeds(spark: SparkSession, data_dir: str, dataset_dir: str, datasets: Sequence[str] = tuple(DATASETS)) -> None:
-    """Replace ``datasets`` with the feeds' rows, unchanged. A feed other than sales that is absent lands empty."""
+    """Store the feeds' rows unchanged, replacing the days and weeks they cover and the two unpartitioned tables.
+
+    A feed other than sales may be absent, and then counts as empty.
+    """
 
     def land(dataset: str) -> None:
         feed = DATASETS[dataset]
@@ -66,7 +65,9 @@ def backfill_days(rows: DataFrame, dataset_dir: str, dataset: str, arrived_since
     _set_aside_undated(rows, dataset_dir, dataset)
     if arrived_since is not None:
         late = rows.where(F.col("received_at") >= F.lit(arrived_since.isoformat()).cast("timestamp_ntz"))
-        rows = rows.where(F.col("date").isin([day for (day,) in late.select("date").dropna().distinct().collect()]))
+        # The calendar bounds this list, and as a literal it lets the scan skip the other days.
+        days = [day for (day,) in late.select("date").dropna().distinct().collect()]
+        rows = rows.where(F.col("date").isin(days))
     write_daily(rows, f"{dataset_dir}/{dataset}")
 
 

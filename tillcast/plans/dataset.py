@@ -53,7 +53,7 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Sunday stock counts by ISO week, and return the rows in each folder."""
     path = f"{scratch_folder(spark, 'dataset')}/inventory"
-    write_weekly(read_raw_feed(spark, data_dir, "inventory"), path, keep_other_weeks=False)
+    write_weekly(read_raw_feed(spark, data_dir, "inventory"), path)
     return stored_files(spark, path).groupBy("folder").agg(F.sum("row_count").alias("row_count"))
 
 

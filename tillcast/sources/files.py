@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,16 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths under ``folder`` that match the glob ``pattern``, relative to ``folder``."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, location = locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    paths = (status.getPath().toString() for status in _glob(spark, folder, pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of :func:`matching` paths, without fetching each one from the JVM."""
+    return len(_glob(spark, folder, pattern))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = locate(spark, path)
     stream = system.open(location)
@@ -66,3 +70,9 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     system, location = locate(spark, path)
     if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"Could not publish {path}")
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    system, location = locate(spark, f"{literal_folder}/{pattern}")
+    return system.globStatus(location) or ()

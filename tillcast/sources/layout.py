@@ -22,19 +22,19 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_daily(rows: DataFrame, path: str, keep_other_days: bool = True) -> None:
-    """Write the dated rows to one folder per day, replacing those days. ``date`` stays in the files."""
+def write_daily(rows: DataFrame, path: str) -> None:
+    """Write the dated rows to one folder per day, replacing those days and no others. ``date`` stays in the files."""
     folders = {"year": _padded(F.year("date"), 4), "month": _padded(F.month("date")), "day": _padded(F.day("date"))}
-    _write_folders(rows.where(F.col("date").isNotNull()), path, folders, keep_other_days)
+    _write_folders(rows.where(F.col("date").isNotNull()), path, folders)
 
 
-def write_weekly(rows: DataFrame, path: str, keep_other_weeks: bool = True) -> None:
-    """Write Sunday rows to one folder per ISO week.
+def write_weekly(rows: DataFrame, path: str) -> None:
+    """Write Sunday rows to one folder per ISO week, replacing those weeks and no others.
 
     The year is the ISO week-year: by calendar year, 2023-01-01 and 2023-12-31 would overwrite each other.
     """
     folders = {"year": _padded(F.date_part(F.lit("YEAROFWEEK"), "date"), 4), "week": _padded(F.weekofyear("date"))}
-    _write_folders(rows.where(F.weekday("date") == SUNDAY), path, folders, keep_other_weeks)
+    _write_folders(rows.where(F.weekday("date") == SUNDAY), path, folders)
 
 
 def read_daily(
@@ -93,13 +93,13 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _write_folders(rows: DataFrame, path: str, folders: dict[str, Column], keep_others: bool) -> None:
+def _write_folders(rows: DataFrame, path: str, folders: dict[str, Column]) -> None:
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
     (
         rows.hint("rebalance", "date")
         .withColumns(folders)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*folders)
         .parquet(path)
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from tillcast.sources.scratch import materialized
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+MAX_FOLDERS_PER_SHARD = 32
+
 
 def by_month(date: str = "date") -> Column:
     """Shard by calendar month, so that a load rewrites only the months it has rows for."""
@@ -24,80 +28,100 @@ def by_hash(keys: Sequence[str], shards: int = 16) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(shards))
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The state of a table after its ``number``-th load: its schema, and the folders of each shard."""
+
+    number: int
+    load: int | None
+    schema: dict
+    shards: dict[str, list[str]]
+
+
 class VersionedTable:
     """A Parquet table, written by one job at a time, that takes each numbered load exactly once.
 
-    A load writes the shards it changes to a folder of its own, then publishes a small commit file that names the
-    current folders of every shard. Until then readers see the previous state, so a job may stop anywhere; and a load
-    that has a commit is skipped, so a job may start over. Superseded folders are left in place.
+    A load writes the shards it changes to a new folder, then publishes a small commit file that names the current
+    folders of every shard. Until then readers see the previous state, so a job may stop anywhere; and a load that has a
+    commit is skipped, so a job may start over. Nothing is ever overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, shard: Column):
         self.spark = spark
         self.path = path
         self.shard = shard.cast("string")
+        self._commits = f"{path}/_commits"
+
+    def has_load(self, load: int) -> bool:
+        return files.count_matching(self.spark, self._commits, f"*-load-{load}.json") > 0
 
-    def applied_loads(self) -> list[int]:
-        """The committed loads, in the order they were applied."""
-        return [int(name.removesuffix(".json").partition("-load-")[2]) for name in self._commits()]
+    def latest_load(self) -> int | None:
+        """The load that was applied last, if any was."""
+        return self._current().load
 
     def read(self) -> DataFrame:
-        state = self._state()
-        if state["schema"] is None:
+        current = self._current()
+        if current.load is None:
             raise FileNotFoundError(f"No load has been committed to {self.path}")
-        return self._read(state, list(state["shards"]), StructType.fromJson(state["schema"]))
+        return self._read(current, current.shards)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the shards that ``rows`` fall into. An empty table takes the schema of ``rows``."""
-        return self._read(self._state(), self._shards_of(rows), rows.schema)
+        current = self._current()
+        return self._read(current, self._shards_of(rows)) if current.shards else rows.limit(0)
 
     def append(self, load: int, rows: DataFrame) -> None:
-        """Add ``rows`` without touching the stored ones."""
-        if load not in self.applied_loads():
-            self._commit(load, rows, self._state()["shards"])
+        """Add ``rows``. A shard that has piled up many folders is rewritten as one along the way."""
+        if self.has_load(load):
+            return
+        current = self._current()
+        crowded = [shard for shard, folders in current.shards.items() if len(folders) >= MAX_FOLDERS_PER_SHARD]
+        self._commit(load, rows.unionByName(self._read(current, crowded)) if crowded else rows, current, crowded)
 
     def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
         """Replace the shards that ``changes`` fall into with ``combine(their stored rows, changes)``."""
-        if load in self.applied_loads():
+        if self.has_load(load):
             return
-        state = self._state()
-        if not state["shards"]:
-            self._commit(load, combine(changes.limit(0), changes), {})
+        current = self._current()
+        if not current.shards:
+            self._commit(load, combine(changes.limit(0), changes), current, replaced=())
             return
         with materialized(changes, "changes") as stored_changes:
             touched = self._shards_of(stored_changes)
-            kept = {shard: folders for shard, folders in state["shards"].items() if shard not in touched}
-            self._commit(load, combine(self._read(state, touched, changes.schema), stored_changes), kept)
+            self._commit(load, combine(self._read(current, touched), stored_changes), current, touched)
 
     def upsert(self, load: int, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with the same keys."""
         self.merge(load, rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
-    def _commits(self) -> list[str]:
-        return files.matching(self.spark, f"{self.path}/_commits", "*.json")
+    def unused_folders(self) -> list[str]:
+        """The folders that are superseded or were never committed. They may be removed while no job uses the table."""
+        used = {folder for folders in self._current().shards.values() for folder in folders}
+        stored = files.matching(self.spark, self.path, "load=*/shard=*")
+        return [f"{self.path}/{folder}" for folder in stored if folder not in used]
 
-    def _state(self) -> dict:
-        commits = self._commits()
-        if not commits:
-            return {"schema": None, "shards": {}}
-        return files.read_json(self.spark, f"{self.path}/_commits/{commits[-1]}")
+    def _current(self) -> _Commit:
+        count = files.count_matching(self.spark, self._commits, "*.json")
+        if not count:
+            return _Commit(number=0, load=None, schema={}, shards={})
+        (latest,) = files.matching(self.spark, self._commits, f"{count:010d}-load-*.json")
+        return _Commit(**files.read_json(self.spark, f"{self._commits}/{latest}"))
 
     def _shards_of(self, rows: DataFrame) -> list[str]:
+        """At most one entry per month or hash bucket."""
         return [shard for (shard,) in rows.select(self.shard).distinct().collect()]
 
-    def _read(self, state: dict, shards: Sequence[str], default_schema: StructType) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]) if state["schema"] else default_schema
-        folders = [f"{self.path}/{folder}" for shard in shards for folder in state["shards"].get(shard, ())]
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _read(self, commit: _Commit, shards: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/{folder}" for shard in shards for folder in commit.shards.get(shard, ())]
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
 
-    def _commit(self, load: int, rows: DataFrame, kept: dict[str, list[str]]) -> None:
-        folder = f"load={load}"
+    def _commit(self, load: int, rows: DataFrame, previous: _Commit, replaced: Sequence[str]) -> None:
+        folder = f"load={load}-{uuid.uuid4().hex}"
         sharded = rows.withColumn("shard", self.shard).hint("rebalance", "shard")
-        writer = sharded.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("shard").parquet(f"{self.path}/{folder}")
-        shards = dict(kept)
+        sharded.write.partitionBy("shard").parquet(f"{self.path}/{folder}")
+        shards = {shard: folders for shard, folders in previous.shards.items() if shard not in replaced}
         for written in files.matching(self.spark, f"{self.path}/{folder}", "shard=*"):
             shard = written.removeprefix("shard=")
             shards[shard] = [*shards.get(shard, ()), f"{folder}/{written}"]
-        commit = f"{self.path}/_commits/{len(self._commits()):010d}-load-{load}.json"
-        files.publish_json(self.spark, commit, {"schema": rows.schema.jsonValue(), "shards": shards})
+        commit = _Commit(previous.number + 1, load, rows.schema.jsonValue(), shards)
+        files.publish_json(self.spark, f"{self._commits}/{commit.number:010d}-load-{load}.json", asdict(commit))

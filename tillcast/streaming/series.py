@@ -6,6 +6,7 @@ return to it, and a late day older than the tail changes nothing but the count o
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,14 +25,15 @@ from tillcast.sources.versioned import VersionedTable, by_hash, by_month
 from tillcast.streaming.batches import marking_new, start_batches
 
 
-class SeriesTailStream:
-    """Keeps ``tails``: each series' ``day_count``, and its last ``tail_rows`` dates and sales in order as ``tail``."""
+class SeriesTailStream(ABC):
+    """Keeps each series' ``day_count`` and ``tail`` of dates and sales in ``tails``, and what follows in ``table``."""
 
     def __init__(self, spark: SparkSession, output_dir: str, keys: Sequence[str], tail_rows: int):
         self.output_dir = output_dir
         self.keys = list(keys)
         self.tail_rows = tail_rows
         self.tails = VersionedTable(spark, f"{output_dir}/tails", by_hash(keys))
+        self.table = VersionedTable(spark, f"{output_dir}/latest", by_hash(keys))
         self.seen = VersionedTable(spark, f"{output_dir}/seen_days", by_month())
 
     def start(self, sales: DataFrame, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
@@ -45,10 +47,12 @@ class SeriesTailStream:
                 _last(F.sort_array(F.collect_list(F.struct("date", "sales"))), self.tail_rows).alias("tail"),
             )
             self.tails.merge(batch, additions, self._extend)
-            self.on_change(days.select(*self.keys).distinct(), batch)
+            changed = self.tails.read().join(days.select(*self.keys).distinct(), self.keys, "left_semi")
+            self.table.upsert(batch, self.describe(changed), self.keys)
 
-    def on_change(self, changed: DataFrame, batch: int) -> None:
-        """Called with the keys of the series that a batch changed, once their tails are stored."""
+    @abstractmethod
+    def describe(self, tails: DataFrame) -> DataFrame:
+        """The row of ``table`` for each of these series."""
 
     def _extend(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
         both = stored.alias("old").join(additions.alias("new"), self.keys, "full")
@@ -63,7 +67,7 @@ class SeriesTailStream:
 
 
 class SeriesFeatureStream(SeriesTailStream):
-    """Keeps the latest features of every store and product readable after each batch."""
+    """Keeps ``table``: the latest features of every store and product."""
 
     # What came before this many rows weighs less than 1e-31 in the smoothed value.
     _TAIL_ROWS = 256
@@ -71,26 +75,23 @@ class SeriesFeatureStream(SeriesTailStream):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir, PRODUCT_SALES.keys, self._TAIL_ROWS)
 
-    def features(self) -> DataFrame:
+    def describe(self, tails: DataFrame) -> DataFrame:
         sales, weight = F.col("tail.sales"), smoothing_weight(7)
         smoothed = F.aggregate(sales, sales[0], lambda level, value: (1 - weight) * level + weight * value)
-
-        def mean_of_last(rows: int) -> Column:
-            return array_total(_last(sales, rows)) / F.least(F.size(sales), F.lit(rows))
-
-        return self.tails.read().select(
+        means = {rows: array_total(_last(sales, rows)) / F.least(F.size(sales), F.lit(rows)) for rows in (7, 30)}
+        return tails.select(
             *self.keys,
             "day_count",
             F.element_at("tail.date", -1).alias("last_date"),
             F.element_at(sales, -1).alias("last_sales"),
             F.try_element_at(sales, F.lit(-8)).alias("sales_lag_7"),
-            *(mean_of_last(rows).alias(f"sales_rolling_{rows}_mean") for rows in (7, 30)),
+            *(mean.alias(f"sales_rolling_{rows}_mean") for rows, mean in means.items()),
             smoothed.alias("sales_ewm_7"),
         )
 
 
 class ForecastStream(SeriesTailStream):
-    """Keeps ``forecasts``: each store's sales on the day after its latest, predicted by a saved model.
+    """Keeps ``table``: each store's sales on the day after its latest, predicted by a saved model.
 
     The model must have been trained on sales alone, since the stream keeps no other measure.
     """
@@ -102,13 +103,12 @@ class ForecastStream(SeriesTailStream):
         unavailable = [name for name in self.forecaster.input_types if name not in no_days.columns]
         if unavailable:
             raise ValueError(f"A stream needs a model of sales alone, but this one also uses {', '.join(unavailable)}")
-        self.forecasts = VersionedTable(spark, f"{output_dir}/forecasts", by_hash(self.keys))
 
-    def on_change(self, changed: DataFrame, batch: int) -> None:
+    def describe(self, tails: DataFrame) -> DataFrame:
         """The tail and an empty next day go through the same feature code as in training, so the two cannot diverge."""
         latest = F.element_at("tail", -1)
         next_day = F.struct(F.date_add(latest["date"], 1).alias("date"), F.lit(None).cast("double").alias("sales"))
-        days = self.tails.read().join(changed, self.keys, "left_semi").select(
+        days = tails.select(
             *self.keys,
             F.col("day_count").alias("history_days"),
             latest["date"].alias("last_date"),
@@ -116,10 +116,9 @@ class ForecastStream(SeriesTailStream):
             F.inline(F.array_append("tail", next_day)),
         )
         scored = self.forecaster.predict(add_model_inputs(days, STORE_SALES).where(F.col("date") > F.col("last_date")))
-        forecasts = scored.select(
+        return scored.select(
             *self.keys, "history_days", "last_date", "last_sales", F.col("date").alias("forecast_date"), "prediction"
         )
-        self.forecasts.upsert(batch, forecasts, self.keys)
 
 
 def _last(items: Column, count: int) -> Column:
