@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.models.forecaster import training_partitions
 from tillcast.models.preprocessing import Preprocessor
@@ -26,9 +27,10 @@ def rank_features(df: DataFrame, target: str, settings: SelectionSettings = Sele
     preprocessor = Preprocessor.fit(rows, candidates)
     standardized = preprocessor.transform(rows).fillna(0.0, preprocessor.outputs)
     vectors = VectorAssembler(inputCols=preprocessor.outputs, outputCol="features").transform(standardized)
-    examples = vectors.select("features", target).repartition(training_partitions(spark, rows.count()))
+    examples = vectors.select("features", F.col(target).alias("label"))
+    examples = examples.repartition(training_partitions(spark, rows.count()))
     forest = RandomForestRegressor(
-        labelCol=target, numTrees=settings.trees, maxDepth=settings.max_depth, seed=settings.seed
+        numTrees=settings.trees, maxDepth=settings.max_depth, maxBins=settings.bins, seed=settings.seed
     )
     importances = forest.fit(examples).featureImportances.toArray()
 

@@ -96,10 +96,15 @@ class TuningSettings:
 
 @dataclass(frozen=True)
 class SelectionSettings:
-    """The random forest that ranks features, and the importance a feature needs to be kept."""
+    """The random forest that ranks features, and the importance a feature needs to be kept.
+
+    A continuous feature can only be split between its ``bins``. With few of them it loses to features of few values,
+    such as a store code, for no better reason than that those can be split exactly.
+    """
 
     trees: int = 100
     max_depth: int = 6
+    bins: int = 128
     threshold: float = 0.001
     seed: int = 42
 
