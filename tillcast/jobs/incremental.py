@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tillcast.functions.values import total
 from tillcast.operators.catalog import latest_attributes, patch_products
 from tillcast.operators.features import add_history
+from tillcast.operators.frames import join_lookup
 from tillcast.operators.rollups import SALES_KEY, STORE_DAY, daily_revenue, has_all, with_model_names
 from tillcast.operators.series import STORE_SALES
 from tillcast.settings import FeatureSettings
+from tillcast.sources.scratch import materialize
 from tillcast.sources.versioned import VersionedTable, by_hash, by_month
 
 STORED_FEATURES = FeatureSettings(lags=(1, 7, 30), windows=(7, 30), statistics=("mean",))
@@ -42,14 +44,16 @@ def refresh_features(arrivals: DataFrame, path: str, load: int, settings: Featur
     anew from their stored totals, never from the raw feed, and only the rows that came out differently are upserted.
     """
     table = VersionedTable(arrivals.sparkSession, path, by_month())
-    additions = daily_revenue(arrivals)
-    if table.latest_load() is not None:
-        stored = table.read().join(additions.select("store_id").distinct(), "store_id", "left_semi")
+    if table.has_load(load):
+        return
+    if table.latest_load() is None:
+        changes = add_history(daily_revenue(arrivals), STORE_SALES, settings).withColumn("status", F.lit("inserted"))
+    else:
+        additions = materialize(daily_revenue(arrivals), "additions")
+        stored = join_lookup(table.read(), additions.select("store_id").distinct(), ["store_id"], "left_semi")
         both = stored.select(additions.columns).unionByName(additions)
         days = both.groupBy(*STORE_DAY).agg(total("sales").alias("sales"))
         changes = _differences(add_history(days, STORE_SALES, settings), stored)
-    else:
-        changes = add_history(additions, STORE_SALES, settings).withColumn("status", F.lit("inserted"))
     table.upsert(load, changes.withColumn("changed_by", F.lit(load)), STORE_DAY)
 
 

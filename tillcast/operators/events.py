@@ -14,6 +14,7 @@ from tillcast.functions.metrics import ZERO_AMOUNT
 from tillcast.functions.values import total
 from tillcast.operators.frames import join_lookup
 from tillcast.operators.rollups import STORE_DAY
+from tillcast.sources.scratch import materialize
 
 
 def event_days(spans: DataFrame, start: Column, end: Column, lead_days: int = 0) -> DataFrame:
@@ -46,6 +47,7 @@ def add_first_event(store_days: DataFrame, spans: DataFrame) -> DataFrame:
 
 def measure_impact(spans: DataFrame, store_days: DataFrame, baseline_days: int = 28) -> DataFrame:
     """Per event: the store's mean daily ``sales`` during it and in the days before, beside the declared impact."""
+    store_days = materialize(store_days.select(*STORE_DAY, "sales"), "store-days")
     days = _days_while_trading(spans, store_days, baseline_days).select("event_id", *STORE_DAY, "day_number")
     is_during, sales = F.col("day_number") > 0, F.col("sales")
     totals = (

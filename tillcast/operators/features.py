@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -24,9 +25,11 @@ from tillcast.operators.series import (
     fill_leading_nulls,
     over_whole_table,
 )
-from tillcast.operators.smoothing import add_smoothing, smooth_ordered
+from tillcast.operators.smoothing import add_smoothing, smooth_ordered, smoothing_memory
 from tillcast.settings import FeatureSettings
 
+PRIOR_FEATURES = FeatureSettings(windows=(7, 30), statistics=("mean", "std", "median"), ewm_spans=(7,))
+
 
 def add_date_parts(df: DataFrame, parts: Sequence[str], date: str = "date") -> DataFrame:
     """Add the named calendar ``parts``, replacing columns of the same name."""
@@ -88,7 +91,7 @@ def add_standard_features(
     measures = [name for name in incomplete if name != series.target]
     dated = add_date_parts(fill_with_means(df, measures), settings.date_parts, date)
     with_history = add_history(dated, series, settings)
-    history = [name for name in with_history.columns if name not in dated.columns]
+    history = _added(with_history, dated)
     scope = series.end_to_end() if across_series else series
     # The history of a complete target has gaps only at the start of each series, and those are much cheaper to fill.
     fill = fill_leading_nulls if scope.keys and series.target not in incomplete else fill_from_neighbors
@@ -104,45 +107,45 @@ def add_advanced_features(
     """
     date = series.order[0]
     scope = series.end_to_end() if across_series else series
-    return (
+    described = (
         (spread(df, series.keys) if series.keys else df)
-        .transform(add_smoothing, series, settings.ewm_spans)
         .transform(add_trend, series)
         .transform(add_differences, scope)
         .transform(add_ratios, scope, settings.ratio_windows)
-        .transform(add_period_position, date)
-        .transform(add_promotion_weekend, date)
     )
+    smoothed = add_smoothing(described, series, settings.ewm_spans)
+    arranged = smoothed.select(*df.columns, *_added(smoothed, described), *_added(described, df))
+    return add_promotion_weekend(add_period_position(arranged, date), date)
 
 
-def add_prior_features(
-    df: DataFrame,
-    series: Series,
-    settings: FeatureSettings = FeatureSettings(windows=(7, 30), statistics=("mean", "std", "median"), ewm_spans=(7,)),
-) -> DataFrame:
+def add_prior_features(df: DataFrame, series: Series, settings: FeatureSettings = PRIOR_FEATURES) -> DataFrame:
     """Add features of keyed series that use earlier rows only, and keep the rows with a full history.
 
     Rolling features that include the current row give its target away, and so does filling from later rows.
     """
     previous, before = (F.lag(series.target, lag).over(series.window) for lag in (1, 2))
-    smoothed = {f"prior_ewm_{span}": f"{series.target}_ewm_{span}" for span in settings.ewm_spans}
-    shifted = {name: F.lag(source).over(series.window) for name, source in smoothed.items()}
-    with_history = (
+    shifted = {"prior": previous, "_velocity": previous - before, "_row": F.row_number().over(series.window)}
+    return (
         spread(df, series.keys)
-        .transform(add_smoothing, series, settings.ewm_spans)
-        .withColumns({**shifted, "prior_velocity": previous - before, "_row": F.row_number().over(series.window)})
+        .withColumns(shifted)
         .transform(add_lags, series, settings.lags)
         .transform(add_rolling, series, settings.windows, settings.statistics, include_current=False)
+        .transform(add_smoothing, replace(series, target="prior"), settings.ewm_spans)
         .where(F.col("_row") > _lookback(settings))
+        .withColumn("prior_velocity", F.col("_velocity"))
+        .drop(*shifted)
     )
-    leading = with_history.drop("_row", "prior_velocity", *smoothed, *smoothed.values()).columns
-    return with_history.select(*leading, *smoothed, "prior_velocity")
 
 
 def add_single_series_features(df: DataFrame, series: Series, settings: FeatureSettings) -> DataFrame:
     """Add ``trend``, lags, rolling statistics and smoothing to a table that is one series, sorting it only once."""
-    table = smooth_ordered(OrderedTable.sort(df, series.order), series, settings.ewm_spans)
-    table = table.looking_back(_lookback(settings), lambda blocks: add_history(blocks, series.in_blocks(), settings))
+    table, local, spans = OrderedTable.sort(df, series.order), series.in_blocks(), settings.ewm_spans
+    if spans and columns_with_nulls(table.rows, [series.target]):
+        table, spans = smooth_ordered(table, series, spans), ()
+    table = table.looking_back(
+        max([_lookback(settings), *map(smoothing_memory, spans)]),
+        lambda blocks: add_smoothing(add_history(blocks, local, settings), local, spans),
+    )
     return table.to_frame("trend")
 
 
@@ -156,7 +159,11 @@ def add_end_to_end_features(df: DataFrame, series: Series, settings: FeatureSett
         max(2, *settings.ratio_windows),
         lambda blocks: add_ratios(add_differences(blocks, local), local, settings.ratio_windows),
     )
-    return table.filled([name for name in lagged.columns if name not in df.columns]).to_frame("position")
+    return table.filled(_added(lagged, df)).to_frame("position")
+
+
+def _added(after: DataFrame, before: DataFrame) -> list[str]:
+    return [name for name in after.columns if name not in before.columns]
 
 
 def _lookback(settings: FeatureSettings) -> int:

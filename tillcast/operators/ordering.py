@@ -72,14 +72,14 @@ class OrderedTable:
 
     def filled(self, columns: Sequence[str], backward: bool = True) -> OrderedTable:
         """Give each null its column's nearest earlier value, or else, if ``backward``, the nearest later one."""
-        so_far = Window.partitionBy(BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(BLOCK).orderBy(F.asc_nulls_last(POSITION)).rowsBetween(Window.unboundedPreceding, 0)
         fills = {name: F.coalesce(F.last(name, True).over(so_far), f"_carried_{name}") for name in columns}
         carried = F.broadcast(self._carried_into_blocks(columns, backward))
         rows = self.rows.join(carried, BLOCK, "left").withColumns(fills)
         return self.with_rows(rows.select(self.rows.columns))
 
     def _carried_into_blocks(self, columns: Sequence[str], backward: bool) -> DataFrame:
-        """One row per block, with the value that fills the block's leading nulls."""
+        """The value that fills each block's leading nulls. The blocks are few, so this table is always small."""
         edges = []
         for name in columns:
             position = F.when(F.col(name).isNotNull(), F.col(POSITION))
@@ -107,20 +107,31 @@ def add_running_totals(
     A group may be of any size, up to the whole table.
     """
     ranges = materialize(df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
-    pieces = [*by, _RANGE]
+    piece = Window.partitionBy(*by, _RANGE).orderBy(*order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, 0)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for name in columns:
+        totals[f"{name}_so_far"] = F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(so_far)
+        totals[f"{name}_total"] = F.coalesce(f"_total_{name}", F.sum(name).over(whole))
+    offsets = F.broadcast(_totals_of_cut_groups(ranges, by, columns))
+    placed = join_lookup(ranges, offsets, [*by, _RANGE], match_nulls=True)
+    return placed.withColumns(totals).select(*df.columns, *totals)
+
+
+def _totals_of_cut_groups(ranges: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans several ranges, the sums before it and in all: at most two rows a range."""
     group = Window.partitionBy(*by).orderBy(_RANGE)
-    earlier_ranges = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_ranges = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    subtotals = ranges.groupBy(*pieces).agg(*(F.sum(name).alias(name) for name in columns))
-    offsets = subtotals.select(
-        *pieces,
-        *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"{name}_so_far") for name in columns),
-        *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in columns),
-    )
-    in_piece = Window.partitionBy(*pieces).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_lookup(ranges, offsets, pieces, "inner", match_nulls=True).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_piece) for name in columns}
-    )
+    before = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pieces = ranges.groupBy(*by, _RANGE).agg(*(F.sum(name).alias(name) for name in columns))
+    return pieces.select(
+        *by,
+        _RANGE,
+        *(F.sum(name).over(before).alias(f"_before_{name}") for name in columns),
+        *(F.sum(name).over(whole).alias(f"_total_{name}") for name in columns),
+        F.count("*").over(whole).alias("_pieces"),
+    ).where(F.col("_pieces") > 1)
 
 
 def first_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], rows: int) -> DataFrame:

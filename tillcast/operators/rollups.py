@@ -95,10 +95,14 @@ def add_promotion_flag(product_days: DataFrame, promotions: DataFrame) -> DataFr
     return join_lookup(product_days, offers, OFFER_DAY).fillna({"has_promotion": 0})
 
 
-def add_traffic(days: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Add the store-day's ``customer_count`` (0 if unknown) and ``is_holiday`` (null if unknown)."""
-    visitors = summarize_traffic(traffic).drop("weather_impact")
-    return join_lookup(days, visitors, STORE_DAY).fillna({"customer_count": 0})
+def add_traffic(days: DataFrame, traffic: DataFrame, one_row_per_store_day: bool = False) -> DataFrame:
+    """Add the store-day's ``customer_count`` (0 if unknown) and ``is_holiday`` (null if unknown).
+
+    With ``one_row_per_store_day`` no key can be hot, and the join reuses the partitioning of the two roll-ups.
+    """
+    visitors, keys = summarize_traffic(traffic).drop("weather_impact"), list(STORE_DAY)
+    joined = days.join(visitors, keys, "left") if one_row_per_store_day else join_lookup(days, visitors, keys)
+    return joined.fillna({"customer_count": 0})
 
 
 def roll_up_store_days(product_days: DataFrame) -> DataFrame:
@@ -111,13 +115,9 @@ def roll_up_store_days(product_days: DataFrame) -> DataFrame:
     )
 
 
-def promoted_store_days(sales: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Store-day totals with their promoted share, from the raw feeds."""
-    return roll_up_store_days(add_promotion_flag(roll_up_product_days(sales), promotions))
-
-
 def build_training_table(sales: DataFrame, promotions: DataFrame, traffic: DataFrame) -> DataFrame:
     """The store-day table that models train on. Visitors are joined last, to the fewest possible rows."""
-    return add_traffic(promoted_store_days(sales, promotions), traffic).select(
+    store_days = roll_up_store_days(add_promotion_flag(roll_up_product_days(sales), promotions))
+    return add_traffic(store_days, traffic, one_row_per_store_day=True).select(
         *STORE_DAY, "sales", "quantity_sold", "profit", "customer_count", "is_holiday", "has_promotion"
     )

@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.frames import columns_with_nulls
 from tillcast.operators.ordering import BLOCK, POSITION, OrderedTable
 from tillcast.operators.series import Series
 
@@ -48,10 +49,10 @@ def add_smoothing(df: DataFrame, series: Series, spans: Sequence[int]) -> DataFr
 def smooth_ordered(table: OrderedTable, series: Series, spans: Sequence[int]) -> OrderedTable:
     """:func:`add_smoothing` for a whole table that is already numbered."""
     memory, local = smoothing_memory(max(spans)), series.in_blocks()
-    is_null = F.col(series.target).isNull()
-    if table.rows.where(is_null).isEmpty():
-        return table.looking_back(memory, lambda blocks: _smooth(blocks, local, spans, F.col(POSITION)))
+    if not columns_with_nulls(table.rows, [series.target]):
+        return table.looking_back(memory, lambda blocks: add_smoothing(blocks, local, spans))
     # A run of nulls may be longer than any overlap of blocks, so the values are smoothed apart and the nulls filled.
+    is_null = F.col(series.target).isNull()
     values = table.rows.where(~is_null).withColumnsRenamed({POSITION: "_step", BLOCK: "_home"})
     smoothed = OrderedTable.sort(values, ["_step"]).looking_back(
         memory, lambda blocks: _smooth(blocks, local, spans, F.col("_step"))
@@ -62,28 +63,37 @@ def smooth_ordered(table: OrderedTable, series: Series, spans: Sequence[int]) ->
 
 
 def _smooth(df: DataFrame, series: Series, spans: Sequence[int], step: Column) -> DataFrame:
-    value = F.col(series.target)
-    earlier = series.window.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
-    epoch_so_far = replace(series, keys=(*series.keys, "_epoch")).window.rowsBetween(Window.unboundedPreceding, 0)
-    previous_epoch = Window.partitionBy(*series.keys).orderBy("_epoch").rangeBetween(-1, -1)
-
-    # The rows since the previous value; null on a null row and on the first value.
-    df = df.withColumn("_gap", F.when(value.isNotNull(), step))
-    df = df.withColumn("_gap", F.col("_gap") - F.max("_gap").over(earlier))
+    observed_step = F.when(F.col(series.target).isNotNull(), step)
+    previous_step = F.max("_observed").over(series.window.rowsBetween(Window.unboundedPreceding, -1))
+    rows = df.withColumn("_observed", observed_step).withColumn("_gap", F.col("_observed") - previous_step)
+    # All ages come first, while the rows are still sorted by series and order.
+    for span in spans:
+        rows = _add_age(rows, series, span)
     for span in spans:
-        alpha = smoothing_weight(span)
-        log_faded = F.col("_gap") * math.log1p(-alpha)
-        both_weights = F.exp(log_faded) + alpha
-        age = F.coalesce(F.sum(F.log(both_weights) - log_faded).over(so_far), F.lit(0.0))
-        growth = F.exp(F.col("_age") - F.col("_epoch") * _EPOCH)
-        term = F.coalesce(alpha / both_weights, F.lit(1.0)) * value * growth
-        carried = F.coalesce(F.sum("_term").over(previous_epoch), F.lit(0.0)) * math.exp(-_EPOCH)
-        df = (
-            df.withColumn("_age", age)
-            .withColumn("_epoch", F.floor(F.col("_age") / _EPOCH))
-            .withColumn("_term", term)
-            .withColumn("_terms_so_far", F.sum("_term").over(epoch_so_far))
-            .withColumn(f"{series.target}_ewm_{span}", (F.col("_terms_so_far") + carried) / growth)
-        )
-    return df.drop("_gap", "_age", "_epoch", "_term", "_terms_so_far")
+        rows = _add_smoothed(rows, series, span)
+    return rows.drop("_observed", "_gap")
+
+
+def _add_age(df: DataFrame, series: Series, span: int) -> DataFrame:
+    """Add each value's weight and age. ``_gap``, the rows since the previous value, is null where either is missing."""
+    fresh = smoothing_weight(span)
+    log_faded = F.col("_gap") * math.log1p(-fresh)
+    both = F.exp(log_faded) + fresh
+    age = F.sum(F.log(both) - log_faded).over(series.window.rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumns(
+        {f"_weight_{span}": F.coalesce(fresh / both, F.lit(1.0)), f"_age_{span}": F.coalesce(age, F.lit(0.0))}
+    )
+
+
+def _add_smoothed(df: DataFrame, series: Series, span: int) -> DataFrame:
+    weight, age = f"_weight_{span}", f"_age_{span}"
+    in_epoch = replace(series, keys=(*series.keys, "_epoch")).window.rowsBetween(Window.unboundedPreceding, 0)
+    previous_epoch = Window.partitionBy(*series.keys).orderBy("_epoch").rangeBetween(-1, -1)
+    growth = F.exp(F.col(age) - F.col("_epoch") * _EPOCH)
+    carried = F.coalesce(F.max_by("_sum", age).over(previous_epoch), F.lit(0.0)) * math.exp(-_EPOCH)
+    return (
+        df.withColumn("_epoch", F.floor(F.col(age) / _EPOCH))
+        .withColumn("_sum", F.sum(F.col(weight) * F.col(series.target) * growth).over(in_epoch))
+        .withColumn(f"{series.target}_ewm_{span}", (F.col("_sum") + carried) / growth)
+        .drop(weight, age, "_epoch", "_sum")
+    )

@@ -68,8 +68,8 @@ def single_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = FeatureSettings(lags=(1, 7, 30), windows=(30,), statistics=("mean", "std", "median"), ewm_spans=(7,))
     lines = read_feed(spark, data_dir, "order_lines").where(F.col("quantity").isNotNull())
     featured = add_single_series_features(lines.select(*series.order, "quantity").distinct(), series, features)
-    history = [name for name in featured.columns if name.startswith(("quantity_lag", "quantity_rolling"))]
-    return featured.select("line_id", "quantity", "trend", *history, "quantity_ewm_7")
+    added = [name for name in featured.columns if name.startswith("quantity_")]
+    return featured.select("line_id", "quantity", "trend", *added)
 
 
 def table_scope_features(spark: SparkSession, data_dir: str) -> DataFrame:
