@@ -19,6 +19,7 @@ STATISTICS = {
     "max": "get({values}, size({values}) - 1)",
     "median": "(get({values}, shiftright(size({values}) - 1, 1)) + get({values}, shiftright(size({values}), 1))) / 2",
 }
+DEFINED_FOR_ONE_VALUE = ("count", "sum", "mean", "min", "max", "median")
 
 
 def mean_sql(values: str, length: int) -> str:

@@ -14,7 +14,7 @@ from tillcast.operators.frames import nan_to_null, small_table
 from tillcast.operators.rollups import build_training_table
 from tillcast.settings import RunSettings
 from tillcast.sources import files
-from tillcast.sources.feeds import feed_path, feed_schema, has_feed, require_sales_columns
+from tillcast.sources.feeds import feed_path, feed_schema, has_feed, read_optional_feed, require_sales_columns
 from tillcast.sources.file_gate import ValidationFailed, run_gate
 from tillcast.sources.layout import read_daily, write_table
 
@@ -59,6 +59,13 @@ class WeeklyRun:
 
     def validate(self) -> None:
         verdict = run_gate(self.spark, f"{self._dataset_dir}/sales", f"{self.output_dir}/validation")
+        # Neither published nor quarantined rows can come from such a file, so going on would lose them unseen.
+        unreadable = verdict.report.where(F.col("issues").contains("unreadable")).first()
+        if unreadable:
+            raise OSError(f"Cannot read the landed sales file {unreadable['file']}")
+        for feed in ("promotions", "customer_traffic"):
+            rows = read_optional_feed(self.spark, self.data_dir, feed)
+            logger.info("%s has %d rows of %d columns", feed, rows.count(), len(rows.columns))
         if self.settings.strict:
             verdict.raise_if_failed()
 

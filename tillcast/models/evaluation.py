@@ -39,6 +39,7 @@ def backtest(rows: DataFrame, series: Series, settings: BoostingSettings, folds:
 
     ``rows`` carry the model inputs. Every fold fits its own preprocessing, and the folds run side by side.
     """
+    # One entry per calendar day, however many series there are.
     dates = sorted(date for (date,) in rows.select("date").distinct().collect())
     if len(dates) <= folds:
         raise ValueError(f"{folds} folds need at least {folds + 1} dates")

@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.array_statistics import DEFINED_FOR_ONE_VALUE
 from tillcast.functions.dates import DATE_PARTS, cyclical_parts, is_weekend, period_position
 from tillcast.functions.values import as_label
 from tillcast.operators.encoding import fill_with_means
@@ -91,11 +92,13 @@ def add_standard_features(
     measures = [name for name in incomplete if name != series.target]
     dated = add_date_parts(fill_with_means(df, measures), settings.date_parts, date)
     with_history = add_history(dated, series, settings)
-    history = _added(with_history, dated)
-    scope = series.end_to_end() if across_series else series
-    # The history of a complete target has gaps only at the start of each series, and those are much cheaper to fill.
-    fill = fill_leading_nulls if scope.keys and series.target not in incomplete else fill_from_neighbors
-    return add_interactions(add_cycles(fill(with_history, scope, history), date), categorical)
+    gappy, scope = _added(with_history, dated), series.end_to_end() if across_series else series
+    fill = fill_from_neighbors
+    if series.target not in incomplete:
+        # A complete target leaves gaps only at the start of a series, and only where several rows are needed.
+        gappy = [name for name in gappy if not name.endswith(DEFINED_FOR_ONE_VALUE)]
+        fill = fill_leading_nulls if scope.keys else fill_from_neighbors
+    return add_interactions(add_cycles(fill(with_history, scope, gappy), date), categorical)
 
 
 def add_advanced_features(

@@ -63,8 +63,7 @@ def roll_up_product_days(sales: DataFrame) -> DataFrame:
 def summarize_promotions(promotions: DataFrame) -> DataFrame:
     """The offers of each product and calendar day: how many, the first one listed, and the largest discount."""
     return (
-        promotions.withColumn("date", F.col("date").cast("date"))
-        .where(has_all(OFFER_DAY))
+        _by_calendar_day(promotions)
         .groupBy(*OFFER_DAY)
         .agg(
             F.count("*").alias("promotion_count"),
@@ -91,7 +90,8 @@ def summarize_traffic(traffic: DataFrame) -> DataFrame:
 
 def add_promotion_flag(product_days: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add ``has_promotion``: 1 if the product had any offer that day, else 0."""
-    offers = summarize_promotions(promotions).select(*OFFER_DAY, "has_promotion")
+    offer_days = _by_calendar_day(promotions).select(*OFFER_DAY).distinct()
+    offers = offer_days.withColumn("has_promotion", F.lit(1).cast("bigint"))
     return join_lookup(product_days, offers, OFFER_DAY).fillna({"has_promotion": 0})
 
 
@@ -121,3 +121,8 @@ def build_training_table(sales: DataFrame, promotions: DataFrame, traffic: DataF
     return add_traffic(store_days, traffic, one_row_per_store_day=True).select(
         *STORE_DAY, "sales", "quantity_sold", "profit", "customer_count", "is_holiday", "has_promotion"
     )
+
+
+def _by_calendar_day(promotions: DataFrame) -> DataFrame:
+    """Flash offers carry a time of day, which would keep them from matching any sale."""
+    return promotions.withColumn("date", F.col("date").cast("date")).where(has_all(OFFER_DAY))

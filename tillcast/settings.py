@@ -66,7 +66,8 @@ class BoostingSettings:
 
     ``subsample`` and ``colsample`` are the shares of rows per tree and of features per split. A split must gain at
     least ``gamma`` and leave each side ``min_leaf_share`` of the training weight, which keeps leaves from chasing
-    single bulk sales. Boosting stops once ``patience`` trees in a row bring no validation gain.
+    single bulk sales. Boosting stops once ``patience`` trees in a row bring no validation gain. A patience of 1 is
+    much the cheapest, and also stops at a gain of under 0.1%.
     """
 
     n_estimators: int = 100

@@ -47,7 +47,7 @@ class GateVerdict:
 
     def raise_if_failed(self) -> None:
         if not self.passed:
-            raise ValidationFailed(f"{self.issue_count} issues in {self.file_count} sales files")
+            raise ValidationFailed(f"Found {self.issue_count} issues in checking {self.file_count} sales files")
 
 
 def arrow_location(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
