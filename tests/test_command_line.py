@@ -30,6 +30,7 @@ def test_from_feeds_to_forecasts(spark, tmp_path, run):
     assert status == 1 and "negative_revenue" in report
 
     model = json.loads(run(f"train {from_table} --output {tmp_path}/runs --tune --sales-only")[1])["folder"] + "/model"
+    assert "finished" in run(f"runs --runs {tmp_path}/runs")[1]
     run(f"predict {from_table} --model {model} --since 2023-02-01 --output {tmp_path}/scored")
     run(f"forecast {from_table} --output {tmp_path}/ahead")
     assert spark.read.parquet(f"{tmp_path}/scored").count() == 9

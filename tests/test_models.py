@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day
 from tillcast.functions.metrics import error_metrics
-from tillcast.jobs.training import split_inputs, store_inputs, train_sales_model, training_set
+from tillcast.jobs.training import split_inputs, store_inputs, train_ensemble, train_sales_model, training_set
 from tillcast.models.boosting import early_stop
-from tillcast.models.ensemble import best_weights
+from tillcast.models.ensemble import best_weights, load_model
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.horizon import forecast_horizon
 from tillcast.models.inputs import input_columns
@@ -106,6 +106,14 @@ def test_runs_are_recorded_whether_they_finish_or_fail(spark, planted, inputs, t
     assert finished["metrics"]["r2"] > 0.9
 
 
+def test_a_saved_ensemble_repeats_its_predictions_and_records_every_member(spark, planted, inputs, tmp_path):
+    result = train_ensemble(planted, str(tmp_path), Settings(boosting=FEW_TREES))
+    again = load_model(spark, result.run.model_path).predict(inputs.where("split != 'train'"))
+    assert_same_rows(again.select(result.predictions.columns), result.predictions)
+    assert result.predictions.dropna().where("store_id = 'new'").count() == 1
+    assert {"mae", "mae_a", "mae_b", "mae_c"} <= set(result.run.metrics)
+
+
 def test_candidates_are_repeatable_distinct_and_in_range():
     space = TuningSettings()
     candidates = draw_candidates(BoostingSettings(), space)

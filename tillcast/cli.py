@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tillcast.jobs.incremental import merge_store_sales, refresh_features, update_catalog
 from tillcast.jobs.landing import backfill_days, land_feeds, record_files, write_manifest
-from tillcast.jobs.training import store_inputs, train_sales_model
+from tillcast.jobs.training import store_inputs, train_ensemble, train_sales_model
 from tillcast.jobs.uploads import convert_sheets, enforce_rules
 from tillcast.jobs.weekly import run_weekly
-from tillcast.models.forecaster import Forecaster
+from tillcast.models.ensemble import load_model
 from tillcast.models.horizon import forecast_horizon
+from tillcast.models.runs import read_runs
 from tillcast.operators.rollups import STORE_DAY
 from tillcast.operators.series import STORE_SALES
 from tillcast.plans import dataset, features, forecasting, monitoring, planning, preparation, quality, sales, streams
@@ -54,6 +55,7 @@ _PATH_HELP = {
     "data": "folder of the raw feeds",
     "table": "store-day table, as published by the weekly command",
     "files": "folder of daily sales files",
+    "runs": "output folder of the train command",
     "model": "model folder of a training run",
     "output": "folder to write to",
 }
@@ -107,13 +109,24 @@ def train(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     days = spark.read.parquet(args.table)
     if args.sales_only:
         days = days.select(*STORE_DAY, "sales")
-    print(json.dumps(asdict(train_sales_model(days, args.output, settings, args.tune).run), indent=2))
+    if args.ensemble:
+        result = train_ensemble(days, args.output, settings)
+    else:
+        result = train_sales_model(days, args.output, settings, args.tune)
+    print(json.dumps(asdict(result.run), indent=2))
+
+
+def runs(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Show the latest training runs with their test errors."""
+    errors = (F.col("metrics")[name].alias(name) for name in ("mae", "rmse", "mape", "r2"))
+    recorded = read_runs(spark, args.runs).orderBy(F.desc("started_at"))
+    recorded.select("name", "status", "tags", *errors).show(truncate=False)
 
 
 def predict(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Score store-days with a saved model, each from the days before it."""
     rows = store_inputs(spark.read.parquet(args.table))
-    scored = Forecaster.load(spark, args.model).predict(rows.where(F.col("date") >= args.since) if args.since else rows)
+    scored = load_model(spark, args.model).predict(rows.where(F.col("date") >= args.since) if args.since else rows)
     scored.select(*STORE_DAY, "sales", "prediction").write.parquet(args.output)
 
 
@@ -170,8 +183,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(gate, "files", "output")
     add(weekly, "data", "output")
     training = add(train, "table", "output")
-    training.add_argument("--tune", action="store_true", help="search the boosting settings")
+    kind = training.add_mutually_exclusive_group()
+    kind.add_argument("--tune", action="store_true", help="search the boosting settings")
+    kind.add_argument("--ensemble", action="store_true", help="blend two boosted models and the seasonal model")
     training.add_argument("--sales-only", action="store_true", help="use no other measure, as the forecasts job needs")
+    add(runs, "runs")
     scoring = add(predict, "table", "model", "output")
     scoring.add_argument("--since", type=datetime.date.fromisoformat, help="first date to score")
     add(forecast, "table", "output")

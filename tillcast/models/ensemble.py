@@ -2,59 +2,88 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import error_metrics
-from tillcast.models.forecaster import TrainingSet
+from tillcast.models.forecaster import Forecaster, TrainingSet
 from tillcast.models.seasonal import fit_seasonal_models, predict_seasonal
 from tillcast.operators.series import Series
 from tillcast.operators.splitting import TEST, TRAIN, VALIDATION, in_split
 from tillcast.session import run_together
 from tillcast.settings import BoostingSettings, SeasonalSettings
+from tillcast.sources import files
 from tillcast.sources.scratch import materialize
 
 MEMBERS = ("a", "b", "c")
 
 # The second member learns slowly with small trees. MLlib limits trees by depth, and 4 is the most within 31 leaves.
 _SMALL_TREES = {"max_depth": 4, "learning_rate": 0.05}
-
-
-def blend_forecasts(
-    rows: DataFrame, series: Series, boosting: BoostingSettings, seasonal: SeasonalSettings = SeasonalSettings()
-) -> DataFrame:
-    """Every held-out row with each member's prediction and weight, and their weighted sum as ``prediction``.
-
-    ``rows`` carry the model inputs and ``split``. The members learn from the train rows and are weighted on the
-    validation rows. A series without train rows has no seasonal model; its recent level stands in.
-    """
-    training = TrainingSet.prepare(rows.where(in_split(TRAIN, VALIDATION)), series, in_split(VALIDATION))
-    fits = [
-        partial(training.fit, boosting),
-        partial(training.fit, replace(boosting, **_SMALL_TREES)),
-        partial(materialize, fit_seasonal_models(rows.where(in_split(TRAIN)), series, seasonal), "seasonal"),
-    ]
-    deep, small, seasonal_models = run_together(rows.sparkSession, fits)
-
-    held_out = small.predict(deep.predict(rows.where(in_split(VALIDATION, TEST)), "prediction_a"), "prediction_b")
-    by_season = F.coalesce("prediction", "level", F.lit(training.encoding.typical_level)).alias("prediction_c")
-    members = predict_seasonal(held_out, seasonal_models, series, how="left").select(
-        *series.order, *series.keys, "split", series.target, "prediction_a", "prediction_b", by_season
-    )
-    members = materialize(members, "members")
-
-    errors = [F.col(f"prediction_{member}") - F.col(series.target) for member in MEMBERS]
-    products = members.where(in_split(VALIDATION)).agg(*(F.avg(left * right) for left in errors for right in errors))
-    error_products = np.array([product or 0.0 for product in products.first()]).reshape(len(MEMBERS), -1)
-    weights = dict(zip(MEMBERS, map(float, best_weights(error_products)), strict=True))
-    blend = sum(weight * F.col(f"prediction_{member}") for member, weight in weights.items())
-    weighted = members.withColumns({f"weight_{member}": F.lit(weight) for member, weight in weights.items()})
-    return weighted.withColumn("prediction", blend)
+_DESCRIPTION = "ensemble.json"
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Member ``a`` is the ``deep`` trees, ``b`` the ``small`` ones, and ``c`` the table of ``seasonal_models``."""
+
+    series: Series
+    deep: Forecaster
+    small: Forecaster
+    seasonal_models: DataFrame
+    weights: dict[str, float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, series: Series, boosting: BoostingSettings, seasonal: SeasonalSettings) -> Ensemble:
+        """``rows`` carry model inputs and ``split``. Members learn from train rows, weights from validation rows."""
+        training = TrainingSet.prepare(rows.where(in_split(TRAIN, VALIDATION)), series, in_split(VALIDATION))
+        fits = [
+            partial(training.fit, boosting),
+            partial(training.fit, replace(boosting, **_SMALL_TREES)),
+            partial(materialize, fit_seasonal_models(rows.where(in_split(TRAIN)), series, seasonal), "seasonal"),
+        ]
+        unweighted = cls(series, *run_together(rows.sparkSession, fits), weights={})
+
+        validation = unweighted._predict_members(rows.where(in_split(VALIDATION)))
+        errors = [F.col(f"prediction_{member}") - F.col(series.target) for member in MEMBERS]
+        products = validation.agg(*(F.avg(left * right) for left in errors for right in errors)).first()
+        weights = best_weights(np.array([product or 0.0 for product in products]).reshape(len(MEMBERS), -1))
+        return replace(unweighted, weights=dict(zip(MEMBERS, weights.tolist(), strict=True)))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add each member's ``prediction_<member>`` and ``weight_<member>``, and the blend as ``prediction``."""
+        weights = {f"weight_{member}": F.lit(weight) for member, weight in self.weights.items()}
+        blend = sum(weight * F.col(f"prediction_{member}") for member, weight in self.weights.items())
+        return self._predict_members(rows).withColumns({**weights, "prediction": blend})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.deep.save(spark, f"{path}/deep")
+        self.small.save(spark, f"{path}/small")
+        self.seasonal_models.write.parquet(f"{path}/seasonal")
+        files.write_json(spark, f"{path}/{_DESCRIPTION}", {"series": asdict(self.series), "weights": self.weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Ensemble:
+        described = files.read_json(spark, f"{path}/{_DESCRIPTION}")
+        deep, small = (Forecaster.load(spark, f"{path}/{member}") for member in ("deep", "small"))
+        seasonal_models = spark.read.parquet(f"{path}/seasonal")
+        return cls(Series(**described["series"]), deep, small, seasonal_models, described["weights"])
+
+    def _predict_members(self, rows: DataFrame) -> DataFrame:
+        """A series without train rows has no seasonal model; its recent level stands in."""
+        boosted = self.small.predict(self.deep.predict(rows, "prediction_a"), "prediction_b")
+        by_season = F.coalesce("prediction", "level", F.lit(self.deep.encoding.typical_level))
+        seasonal = predict_seasonal(boosted, self.seasonal_models, self.series, how="left")
+        return seasonal.select(*boosted.columns, by_season.alias("prediction_c"))
+
+
+def load_model(spark: SparkSession, path: str) -> Ensemble | Forecaster:
+    """Whichever kind of model a training run saved at ``path``."""
+    return (Ensemble if files.exists(spark, f"{path}/{_DESCRIPTION}") else Forecaster).load(spark, path)
 
 
 def best_weights(error_products: np.ndarray) -> np.ndarray:
