@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from tillcast.llm.bin_packing import Pattern, best_fit_decreasing, fix_dominant_bins, pack_histogram
 from tillcast.llm.packing import TOKEN_TYPE, assemble_sequences, pack_pieces, tokenize_into_pieces
 from tillcast.llm.queries import packed_pieces
+from tillcast.llm.tokens import text_encoder
 
 CAPACITY = 30
 
@@ -92,6 +94,18 @@ def test_odd_texts_get_the_tokens_of_the_tokenizer(table, tokenizer_dir, name):
     assert sorted(map(tuple, tokenize_into_pieces(rows, str(tokenizer_dir / name), 8, 1).collect())) == expected
 
 
+def test_words_encoded_one_by_one_get_the_ids_of_whole_texts(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
+    encode = text_encoder(tokenizer)
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x24F, categories=["L"]))).map(" ".join))
+    def check(text):
+        assert encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+    check()
+
+
 def test_a_hot_length_repeated_rows_and_assembly(table, many_partitions):
     lengths = [3] * 900 + [7] * 100 + [1] * 250 + [10] * 5
     rows = [(key % 50 or None, 0, size, bytes([key % 256] * 4 * size), "x", "y") for key, size in enumerate(lengths)]

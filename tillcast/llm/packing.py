@@ -8,20 +8,19 @@ share, and nothing is lost at the borders between tasks.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillcast.llm.batches import cut_bytes, map_slices, offsets_of, per_worker, sizes_of, strides
 from tillcast.llm.bin_packing import Pattern, pack_histogram
-from tillcast.llm.word_memo import IDS, WordMemo
+from tillcast.llm.tokens import text_encoder
 from tillcast.operators.frames import small_table
 from tillcast.operators.ordering import add_position
 from tillcast.sources.scratch import materialize
@@ -29,7 +28,6 @@ from tillcast.sources.scratch import materialize
 TOKEN_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 8 << 20
-_SPACING_PROBE = " One two\tthree.\n4 , five\r\n\x0b\x0csix  's "
 _SLOTS = "length long, first long, stop long, per_sequence long, first_sequence long, first_offset long"
 
 
@@ -48,7 +46,7 @@ def tokenize_into_pieces(
     Repeated rows and null ids pass through, an empty table gives no rows, and other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = per_worker(documents.sparkSession, lambda: _text_encoder(Tokenizer.from_str(definition)))
+    encoder = per_worker(documents.sparkSession, lambda: text_encoder(Tokenizer.from_str(definition)))
 
     def pieces(texts: pa.Array) -> pa.Array:
         ids = encoder()(texts.fill_null(""))
@@ -112,26 +110,3 @@ def _slots(patterns: Sequence[Pattern], counts: Mapping[int, int]) -> Iterator[t
             yield length, first, unplaced[length], each, sequence, offset
             offset += each * length
         sequence += pattern.bins
-
-
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
-    """A tokenizer that splits at white space and drops it is asked once per distinct word; any other for each text."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> pa.Array:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(sizes), pa.array(encoding.ids, IDS.value_type))
-
-    memo = WordMemo(encode_words)
-
-    def by_word(texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
-        return memo.encode_texts(words.flatten(), offsets_of(sizes_of(words)))
-
-    def by_text(texts: pa.Array) -> pa.Array:
-        return pa.array((tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()), IDS)
-
-    probe = pa.array([_SPACING_PROBE])
-    return by_word if by_word(probe) == by_text(probe) else by_text

@@ -32,11 +32,12 @@ class WordMemo:
         places = pc.index_in(self._words, words)
         rows = np.full(len(words), -1)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        unknown = words.filter(rows < 0).cast(pa.string())
+        unknown = words.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(unknown))
-        groups = (unknown[start : start + _WORDS_AT_ONCE] for start in range(0, len(unknown), _WORDS_AT_ONCE))
-        known_ids = pa.concat_arrays([self._ids, *(self._encode(group.to_pylist()) for group in groups)])
-        known_words = pa.concat_arrays([self._words, unknown.cast(pa.binary())])
+        texts = unknown.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        groups = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
+        known_ids = pa.concat_arrays([self._ids, *map(self._encode, groups)])
+        known_words = pa.concat_arrays([self._words, unknown])
         ids = known_ids.take(rows)
         fits = known_words.nbytes + known_ids.nbytes <= self._max_bytes
         self._words, self._ids = (known_words, known_ids) if fits else (words, ids)
