@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import error_metrics
-from tillcast.models.forecaster import TrainingSet, latest_share
+from tillcast.models.forecaster import TrainingSet
 from tillcast.operators.frames import union_by_name
 from tillcast.operators.series import Series
 from tillcast.session import run_together
-from tillcast.settings import BoostingSettings, MonitoringSettings, SplitSettings
+from tillcast.settings import BoostingSettings, MonitoringSettings
 
 
 def score_stores(predictions: DataFrame, actual: str = "sales") -> DataFrame:
@@ -51,7 +51,7 @@ def backtest(rows: DataFrame, series: Series, settings: BoostingSettings, folds:
         start, end = blocks[fold][0], blocks[fold][-1]
         past = rows.where(F.col("date") < start)
         past_rows, past_mean = past.agg(F.count("*"), F.avg(series.target)).first()
-        training = TrainingSet.prepare(past, series, latest_share(past, SplitSettings().validation_size))
+        training = TrainingSet.prepare(past, series)
         predictions = training.fit(settings).predict(rows.where(F.col("date").between(start, end)))
         baseline = F.avg(F.abs(F.col(series.target) - past_mean)).alias("baseline_mae")
         return predictions.agg(baseline, *error_metrics(series.target)).select(

@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.forecaster import training_partitions
+from tillcast.models.forecaster import arranged
 from tillcast.models.preprocessing import Preprocessor
 from tillcast.operators.frames import small_table
 from tillcast.operators.splitting import drop_unlabeled, feature_columns
@@ -18,7 +18,7 @@ from tillcast.sources.scratch import materialize
 def rank_features(df: DataFrame, target: str, settings: SelectionSettings = SelectionSettings()) -> DataFrame:
     """One row per column other than the target and dates: its ``importance``, rank and whether it is ``selected``.
 
-    Text columns compete as label codes, and nulls take their column's mean.
+    Text columns compete as label codes, and nulls take their column's mean. Every split considers all columns.
     """
     spark = df.sparkSession
     rows = materialize(drop_unlabeled(df, target), "candidates")
@@ -27,10 +27,15 @@ def rank_features(df: DataFrame, target: str, settings: SelectionSettings = Sele
     preprocessor = Preprocessor.fit(rows, candidates)
     standardized = preprocessor.transform(rows).fillna(0.0, preprocessor.outputs)
     vectors = VectorAssembler(inputCols=preprocessor.outputs, outputCol="features").transform(standardized)
-    examples = vectors.select("features", F.col(target).alias("label"))
-    examples = examples.repartition(training_partitions(spark, rows.count()))
+    # The last digits of a sum depend on the partitioning, so the exact columns say which row is which.
+    identity = [name for name, kind in rows.dtypes if kind not in ("double", "float")] or rows.columns
+    examples = arranged(vectors, rows.count(), identity).select("features", F.col(target).alias("label"))
     forest = RandomForestRegressor(
-        numTrees=settings.trees, maxDepth=settings.max_depth, maxBins=settings.bins, seed=settings.seed
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.bins,
+        featureSubsetStrategy="all",
+        seed=settings.seed,
     )
     importances = forest.fit(examples).featureImportances.toArray()
 

@@ -12,7 +12,6 @@ from tillcast.jobs.training import fit_before, store_inputs
 from tillcast.operators.rollups import daily_revenue
 from tillcast.operators.series import STORE_SALES
 from tillcast.plans import TRAINING_CUTOFF
-from tillcast.plans.forecasting import FIRST_STALL
 from tillcast.settings import Settings
 from tillcast.sources.feeds import read_feed
 from tillcast.sources.scratch import materialize, scratch_folder
@@ -69,7 +68,7 @@ def stream_series_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_forecast_scoring(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date = TRAINING_CUTOFF, settings: Settings = FIRST_STALL
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = TRAINING_CUTOFF, settings: Settings = Settings()
 ) -> DataFrame:
     """Each store's next-day forecast, refreshed from the stream by a model that was fitted and saved beforehand."""
     past = read_feed(spark, data_dir, "product_sales").where(F.col("date") < cutoff)

@@ -65,9 +65,8 @@ class BoostingSettings:
     """Squared-error boosted trees.
 
     ``subsample`` and ``colsample`` are the shares of rows per tree and of features per split. A split must gain at
-    least ``gamma`` and leave each side ``min_leaf_share`` of the training weight, which keeps leaves from chasing
-    single bulk sales. Boosting stops once ``patience`` trees in a row bring no validation gain. A patience of 1 is
-    much the cheapest, and also stops at a gain of under 0.1%.
+    least ``gamma`` and leave each side ``min_leaf_rows``, which keeps a leaf from being a single bulk sale. Where rows
+    are held out for validation, boosting stops once ``patience`` trees in a row have brought no gain on them.
     """
 
     n_estimators: int = 100
@@ -76,7 +75,7 @@ class BoostingSettings:
     subsample: float = 1.0
     colsample: float = 1.0
     gamma: float = 0.0
-    min_leaf_share: float = 0.02
+    min_leaf_rows: int = 20
     patience: int = 50
     seed: int = 42
 
@@ -86,7 +85,7 @@ class TuningSettings:
     """The number of trials, how many are fitted at once, and the inclusive range searched for each setting."""
 
     trials: int = 50
-    parallel_trials: int = 4
+    parallel_trials: int = 8
     n_estimators: tuple[int, int] = (50, 300)
     max_depth: tuple[int, int] = (3, 10)
     learning_rate: tuple[float, float] = (0.01, 0.3)
@@ -112,12 +111,16 @@ class SelectionSettings:
 
 @dataclass(frozen=True)
 class SeasonalSettings:
-    """The per-series model of trend and seasonality. Larger prior scales let a part bend more freely."""
+    """The per-series model of trend and seasonality. Larger prior scales let a part bend more freely.
+
+    A bend is reported as a changepoint if it measures at least ``min_bend_evidence`` standard errors.
+    """
 
     changepoint_prior_scale: float = 0.05
     seasonality_prior_scale: float = 10.0
     changepoints: int = 25
     yearly_harmonics: int = 10
+    min_bend_evidence: float = 5.0
 
 
 @dataclass(frozen=True)
