@@ -24,6 +24,7 @@ NEVER_NULL = {
     "catalog_updates": {"update_id", "published_at", "category"},
     "campaigns": {"campaign_id", "name"},
     "campaign_products": {"campaign_id"},
+    "partner_sales": {"report_id"},
 }
 MAY_REPEAT = {"product_sales", "customer_traffic", "inventory", "order_lines", "campaign_products"}
 LARGEST_INT = 2**31 - 1

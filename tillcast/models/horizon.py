@@ -12,7 +12,8 @@ from tillcast.models.seasonal import fit_seasonal_models, predict_seasonal
 from tillcast.operators.series import Series
 from tillcast.settings import ForecastSettings, SeasonalSettings
 
-_FEWEST_CALIBRATION_ROWS = 50
+# The normal quantiles weigh as much as this many measured rows.
+_PRIOR_ROWS = 20
 
 
 def forecast_horizon(
@@ -43,11 +44,16 @@ def forecast_horizon(
 def _interval_widths(
     history: DataFrame, series: Series, origin: datetime.date, settings: ForecastSettings, seasonal: SeasonalSettings
 ) -> dict[float, float]:
-    """Per coverage, how many deviations of a series' noise held that share of the actuals after an earlier origin."""
+    """Per coverage, how many deviations of a series' noise held that share of the actuals after an earlier origin.
+
+    The measured width is drawn toward the normal one, and the more rows it rests on, the less.
+    """
     models = fit_seasonal_models(history.where(F.col("date") <= origin), series, seasonal)
     rehearsal = predict_seasonal(history.where(F.col("date") > origin), models, series)
     miss = F.abs(F.col(series.target) - F.col("prediction")) / F.col("noise")
     rows, widths = rehearsal.agg(F.count(miss), F.percentile_approx(miss, list(settings.intervals))).first()
-    if rows < _FEWEST_CALIBRATION_ROWS:
-        widths = [NormalDist().inv_cdf((1 + coverage) / 2) for coverage in settings.intervals]
-    return dict(zip(settings.intervals, widths, strict=True))
+    trust = rows / (rows + _PRIOR_ROWS)
+    return {
+        coverage: trust * width + (1 - trust) * NormalDist().inv_cdf((1 + coverage) / 2)
+        for coverage, width in zip(settings.intervals, widths or [0.0] * len(settings.intervals), strict=True)
+    }
