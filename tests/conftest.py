@@ -15,11 +15,12 @@ from tillcast.session import build_session
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # A zone with daylight saving shows that no result depends on the session's clock.
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -53,6 +53,20 @@ def sale(date: str | None, revenue: float | None = 1.0, **fields: object) -> dic
     return row | {"quantity_sold": 1, "revenue": revenue, "received_at": moment("2023-06-01")} | fields
 
 
+def in_nanoseconds(rows: pa.Table) -> pa.Table:
+    return retyped(rows, "date", pa.timestamp("ns"))
+
+
+def retyped(rows: pa.Table, name: str, kind: pa.DataType) -> pa.Table:
+    return rows.set_column(rows.column_names.index(name), name, rows[name].cast(kind))
+
+
+def daily_file(root: Path, date: str) -> Path:
+    folder = root / day(date).strftime("year=%Y/month=%m/day=%d")
+    folder.mkdir(parents=True)
+    return folder / "sales.parquet"
+
+
 def executed_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")

@@ -1,7 +1,8 @@
-"""The scheduled job: land the feeds, validate them, quarantine the bad days and publish the training table."""
+"""The scheduled job: validate the feeds, land them, quarantine the bad days and publish the training table."""
 
 from __future__ import annotations
 
+import datetime
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.jobs.landing import DATASETS, land_feeds, undated_path
-from tillcast.operators.frames import nan_to_null, small_table
+from tillcast.operators.frames import join_lookup, nan_to_null, small_table, union_by_name
 from tillcast.operators.rollups import build_training_table
 from tillcast.settings import RunSettings
 from tillcast.sources import files
-from tillcast.sources.feeds import feed_path, feed_schema, has_feed, read_optional_feed, require_sales_columns
-from tillcast.sources.file_gate import ValidationFailed, run_gate
-from tillcast.sources.layout import read_daily, write_table
+from tillcast.sources.delivery import Delivery
+from tillcast.sources.feeds import feed_path, feed_schema, has_feed, read_optional_feed
+from tillcast.sources.file_gate import ValidationFailed, judge_delivery
+from tillcast.sources.layout import publish_table, read_daily, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +34,8 @@ def run_weekly(spark: SparkSession, data_dir: str, output_dir: str, settings: Ru
 class WeeklyRun:
     """The stages of the run. Each reads what the earlier ones stored and replaces its own output, so it can be redone.
 
-    Under ``output_dir`` they leave ``dataset``, ``validation``, ``quarantine`` and ``training_table``.
+    Under ``output_dir`` they leave ``validation``, ``dataset``, ``quarantine`` and ``training_table``. The feeds are a
+    snapshot: days that only an earlier run landed stay in the dataset, but are not published.
     """
 
     spark: SparkSession
@@ -45,7 +48,7 @@ class WeeklyRun:
         inputs = self._describe_inputs()
         progress = self._read_progress()
         done = progress["done"] if progress.get("inputs") == inputs else []
-        for stage in (self.land, self.validate, self.quarantine, self.publish):
+        for stage in (self.validate, self.land, self.quarantine, self.publish):
             if stage.__name__ not in done:
                 files.write_json(self.spark, self._progress_path, {"inputs": inputs, "done": done})
                 self._attempt(stage)
@@ -53,24 +56,23 @@ class WeeklyRun:
         files.write_json(self.spark, self._progress_path, {"inputs": inputs, "done": done})
         return self.spark.read.parquet(f"{self.output_dir}/training_table")
 
-    def land(self) -> None:
-        require_sales_columns(self.spark, self.data_dir)
-        land_feeds(self.spark, self.data_dir, self._dataset_dir, _INPUTS)
-
     def validate(self) -> None:
-        verdict = run_gate(self.spark, f"{self._dataset_dir}/sales", f"{self.output_dir}/validation")
-        # Neither published nor quarantined rows can come from such a file, so going on would lose them unseen.
-        unreadable = verdict.report.where(F.col("issues").contains("unreadable")).first()
-        if unreadable:
-            raise OSError(f"Cannot read the landed sales file {unreadable['file']}")
+        """Check the files as they were delivered; landed copies would hide an absent column or an empty file."""
+        delivery = Delivery.survey(self.spark, feed_path(self.data_dir, "product_sales"))
+        verdict = judge_delivery(delivery, f"{self.output_dir}/validation")
+        if self.settings.strict:
+            verdict.raise_if_failed()
+        verdict.raise_if_unreadable()
+        write_table(_issues_by_day(delivery, verdict.report), f"{self.output_dir}/validation/days")
         for feed in ("promotions", "customer_traffic"):
             rows = read_optional_feed(self.spark, self.data_dir, feed)
             logger.info("%s has %d rows of %d columns", feed, rows.count(), len(rows.columns))
-        if self.settings.strict:
-            verdict.raise_if_failed()
+
+    def land(self) -> None:
+        land_feeds(self.spark, self.data_dir, self._dataset_dir, _INPUTS)
 
     def quarantine(self) -> None:
-        failed = self._failed_days()
+        failed = {day: issues for day, issues in self._delivered_days().items() if issues}
         reasons = small_table(self.spark, failed.items(), "date date, reason string")
         bad_days = self._read_daily("sales").where(F.col("date").isin(list(failed))).join(reasons, "date")
         undated = self._read_whole("sales", undated_path(self._dataset_dir, "sales"))
@@ -78,10 +80,12 @@ class WeeklyRun:
         write_table(rejected, f"{self.output_dir}/quarantine")
 
     def publish(self) -> None:
-        sales = self._read_daily("sales").where(~F.col("date").isin(list(self._failed_days())))
+        passed = [day for day, issues in self._delivered_days().items() if not issues]
+        counted = read_optional_feed(self.spark, self.data_dir, "customer_traffic").select("date").distinct().collect()
+        sales = self._read_daily("sales").where(F.col("date").isin(passed))
+        traffic = self._read_daily("customer_traffic").where(F.col("date").isin([day for (day,) in counted if day]))
         promotions = self._read_whole("promotions", f"{self._dataset_dir}/promotions")
-        table = build_training_table(sales, promotions, self._read_daily("customer_traffic"))
-        write_table(table, f"{self.output_dir}/training_table")
+        publish_table(build_training_table(sales, promotions, traffic), f"{self.output_dir}/training_table")
 
     @property
     def _dataset_dir(self) -> str:
@@ -116,16 +120,31 @@ class WeeklyRun:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = reader.load([feed_path(self.data_dir, feed) for feed in feeds])
         fingerprint = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return {"files": fingerprint, "strict": self.settings.strict}
+        # That listing leaves out files of zero bytes, which must not pass as unchanged input.
+        system, sales = files.locate(self.spark, feed_path(self.data_dir, "product_sales"))
+        sales_files = system.getContentSummary(sales).getFileCount()
+        return {"files": fingerprint, "sales_files": sales_files, "strict": self.settings.strict}
 
-    def _failed_days(self) -> dict:
-        """The issues of every date with a failed file; there is at most one entry per calendar day."""
-        failures = self.spark.read.parquet(f"{self.output_dir}/validation/files").where(~F.col("passed"))
-        issues = failures.select("file_date", F.explode(F.split("issues", ",")).alias("issue"))
-        return dict(issues.groupBy("file_date").agg(F.array_join(F.sort_array(F.collect_set("issue")), ",")).collect())
+    def _delivered_days(self) -> dict[datetime.date, str]:
+        """The issues of every delivered date; there is at most one entry per calendar day."""
+        return dict(self.spark.read.parquet(f"{self.output_dir}/validation/days").collect())
 
     def _read_daily(self, dataset: str) -> DataFrame:
         return read_daily(self.spark, f"{self._dataset_dir}/{dataset}", feed_schema(DATASETS[dataset]))
 
     def _read_whole(self, dataset: str, path: str) -> DataFrame:
         return nan_to_null(self.spark.read.schema(feed_schema(DATASETS[dataset])).parquet(path))
+
+
+def _issues_by_day(delivery: Delivery, report: DataFrame) -> DataFrame:
+    """A date fails for a negative amount in its own rows, and for a faulty file that holds it or is named after it."""
+    rows = delivery.read(feed_schema("product_sales")).groupBy("file", "date")
+    rows = rows.agg(F.min("quantity_sold").alias("quantity"), F.min("revenue").alias("revenue"))
+    held = join_lookup(rows, report.select("file", "issues"), ["file"])
+    days = union_by_name([held, report.select(F.col("file_date").alias("date"), "issues")]).dropna(subset="date")
+    findings = {
+        **{issue: F.col("issues").contains(issue) for issue in ("zero_bytes", "missing_columns")},
+        **{f"negative_{amount}": F.col(amount) < 0 for amount in ("quantity", "revenue")},
+    }
+    issues = F.concat_ws(",", *(F.when(F.bool_or(found), issue) for issue, found in findings.items()))
+    return days.groupBy("date").agg(issues.alias("issues"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
+ROWS_PER_WRITER = 500_000
+
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Fail with the names of all ``columns`` that ``df`` lacks."""
@@ -57,6 +60,12 @@ def union_labeled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def with_every_name(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """The rows of ``df``, and one of nulls for each of ``names`` that its ``column`` lacks."""
+    listed = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    return listed.join(df, column, "left")
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -69,6 +78,20 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(shuffle_partitions(df), *keys)
 
 
+def gather_evenly(df: DataFrame, period: Column) -> DataFrame:
+    """Bring the rows of each ``period``, the whole number of a day or month, into one task or, if many, into several.
+
+    Adaptive execution splits by compressed bytes, and so leaves any number of identical rows together. Here rows are
+    counted, which gives one number per period, and dealt out by their position.
+    """
+    counts = dict(df.groupBy(period).count().collect())
+    splits = [f"{key}, {math.ceil(rows / ROWS_PER_WRITER)}" for key, rows in counts.items() if rows > ROWS_PER_WRITER]
+    parts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(splits)})"), period), F.lit(1))
+    salt = [F.monotonically_increasing_id() % parts] if splits else []
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(counts.values()) / ROWS_PER_WRITER))
+    return df.repartition(tasks, period, *salt)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillcast.operators.frames import nan_to_null, require_columns, union_by_name
+from tillcast.operators.ordering import first_days
 from tillcast.sources import files
+from tillcast.sources.delivery import read_delivered
 
 SCHEMAS = {
     "product_sales": """
@@ -36,6 +38,7 @@ SCHEMAS = {
         entries array<struct<product_id: string, name: string, price: double, margin: double, seasonality: string>>""",
     "campaigns": "campaign_id bigint, name string, month int, day int, weekday int, duration int, discount double",
     "campaign_products": "campaign_id bigint, product_id string",
+    "partner_sales": "report_id bigint, date date, store_id string, revenue double",
 }
 
 # The columns without which a sales file is of no use.
@@ -51,8 +54,8 @@ def feed_path(data_dir: str, name: str) -> str:
 
 
 def read_raw_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed with its declared schema and every value as delivered."""
-    return spark.read.schema(SCHEMAS[name]).parquet(feed_path(data_dir, name))
+    """A feed with every value as delivered, in its declared types whichever ones the files store."""
+    return read_delivered(spark, feed_path(data_dir, name), feed_schema(name))
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,15 +85,13 @@ def require_sales_columns(spark: SparkSession, data_dir: str) -> None:
     require_columns(read_as_stored(spark, data_dir, "product_sales"), REQUIRED_SALES_COLUMNS)
 
 
-def read_nanosecond_table(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]) -> DataFrame:
-    """Read files whose ``columns`` are nanosecond timestamps, as pandas writes them and Spark's reader refuses them."""
-    stored = StructType([StructField(field.name, LongType()) if field.name in columns else field for field in schema])
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    converted = {
-        name: F.timestamp_add("MICROSECOND", F.expr(f"`{name}` div 1000"), epoch).cast(schema[name].dataType)
-        for name in columns
-    }
-    return nan_to_null(spark.read.schema(stored).parquet(path).withColumns(converted))
+def read_first_days(spark: SparkSession, data_dir: str, name: str, days: int) -> DataFrame:
+    """A feed's earliest ``days`` dates, for a quick trial run. Of a feed in daily folders, no later one is opened."""
+    path = feed_path(data_dir, name)
+    folders = [] if files.is_file(spark, path) else files.matching(spark, path, "year=*/month=*/day=*")[:days]
+    if not folders:
+        return first_days(read_feed(spark, data_dir, name), days)
+    return nan_to_null(read_delivered(spark, path, feed_schema(name), folders))
 
 
 def read_batches(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:

@@ -3,29 +3,21 @@
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.operators.frames import spread
 from tillcast.sources import files
+from tillcast.sources.delivery import Delivery
 from tillcast.sources.feeds import REQUIRED_SALES_COLUMNS
-from tillcast.sources.layout import relative_file, write_table
+from tillcast.sources.layout import write_table
 
 logger = logging.getLogger(__name__)
 
 _DAY_IN_PATH = r"(\d{4})(?:/month=|-)(\d{2})(?:/day=|-)(\d{2})"
-_FOOTER_SCHEMA = pa.schema(
-    {"file": pa.string(), "bytes": pa.int64(), "row_count": pa.int64(), "columns": pa.list_(pa.string())}
-)
 
 
 class ValidationFailed(Exception):
@@ -49,32 +41,39 @@ class GateVerdict:
         if not self.passed:
             raise ValidationFailed(f"Found {self.issue_count} issues in checking {self.file_count} sales files")
 
-
-def arrow_location(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path of a Hadoop path. Unlike Hadoop's, they can be used inside Python tasks."""
-    uri = re.sub(r"^s3[an]:", "s3:", files.qualified(spark, path))
-    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    def raise_if_unreadable(self) -> None:
+        """The rows of such a file can be neither used nor quarantined, so going on would lose them unseen."""
+        unreadable = self.report.where(F.col("issues").contains("unreadable")).first()
+        if unreadable:
+            raise OSError(f"Cannot read the sales file {unreadable['file']}")
 
 
 def run_gate(spark: SparkSession, folder: str, report_dir: str) -> GateVerdict:
     """Check the files under ``folder``, and write the per-file report and its totals to ``report_dir``."""
-    report = write_table(check_sales_files(spark, folder), f"{report_dir}/files")
+    return judge_delivery(Delivery.survey(spark, folder), report_dir)
+
+
+def judge_delivery(delivery: Delivery, report_dir: str) -> GateVerdict:
+    """:func:`run_gate` for files that have already been surveyed."""
+    report = write_table(check_sales_files(delivery), f"{report_dir}/files")
     issues = F.when(F.col("passed"), 0).otherwise(F.size(F.split("issues", ",")))
     totals = report.agg(
         F.count("*").alias("file_count"), F.sum("row_count").alias("row_count"), F.sum(issues).alias("issue_count")
     ).first()
-    files.write_json(spark, f"{report_dir}/summary.json", totals.asDict())
+    files.write_json(report.sparkSession, f"{report_dir}/summary.json", totals.asDict())
     verdict = GateVerdict(report, **totals.asDict())
     logger.log(logging.INFO if verdict.passed else logging.WARNING, "Checked sales files: %s", totals.asDict())
     return verdict
 
 
-def check_sales_files(spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_SALES_COLUMNS) -> DataFrame:
+def check_sales_files(delivery: Delivery, required: Sequence[str] = REQUIRED_SALES_COLUMNS) -> DataFrame:
     """One row per file with its date, counts and comma-separated ``issues``. Fails at once if there is no file.
 
     A scan alone cannot tell: Spark skips zero-byte files, and reads an absent column as nulls. So sizes come from a
     listing, columns from the footers, and only the values from a scan.
     """
+    if delivery.footers.isEmpty():
+        raise ValidationFailed(f"No sales files in {delivery.root}")
     rows, negative_quantity, negative_revenue = (
         F.coalesce(name, F.lit(0)) for name in ("row_count", "negative_quantity_rows", "negative_revenue_rows")
     )
@@ -89,8 +88,8 @@ def check_sales_files(spark: SparkSession, folder: str, required: Sequence[str]
     issues = F.concat_ws(",", *(F.when(found, issue) for issue, found in findings.items()))
     day = F.concat_ws("-", *(F.regexp_extract("file", _DAY_IN_PATH, part) for part in (1, 2, 3)))
     return (
-        _footers(spark, folder)
-        .join(_scanned_values(spark, folder), "file", "left")
+        delivery.footers.drop("layout")
+        .join(_scanned_values(delivery), "file", "left")
         .select(
             "file",
             day.try_cast("date").alias("file_date"),
@@ -103,41 +102,11 @@ def check_sales_files(spark: SparkSession, folder: str, required: Sequence[str]
     )
 
 
-def _footers(spark: SparkSession, folder: str) -> DataFrame:
-    system, root = arrow_location(spark, folder)
-    entries = system.get_file_info(pyarrow.fs.FileSelector(root, recursive=True, allow_not_found=True))
-    sizes = {entry.path[len(root) + 1 :]: entry.size for entry in entries if entry.is_file}
-    sizes = {file: size for file, size in sizes.items() if not re.search(r"(^|/)[._]", file)}
-    if not sizes:
-        raise ValidationFailed(f"No sales files in {folder}")
-    listing = spark.createDataFrame(pa.table({"file": list(sizes), "bytes": list(sizes.values())}))
-    return spread(listing, ["file"]).mapInArrow(
-        partial(_read_footers, system, root), "file string, bytes bigint, row_count bigint, columns array<string>"
-    )
-
-
-def _read_footers(
-    system: pyarrow.fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = batch.to_pylist()
-        for entry in entries:
-            with system.open_input_file(f"{root}/{entry['file']}") as stream:
-                try:
-                    footer = pyarrow.parquet.read_metadata(stream)
-                except (pa.ArrowInvalid, OSError):
-                    continue
-            entry.update(row_count=footer.num_rows, columns=footer.schema.to_arrow_schema().names)
-        yield pa.RecordBatch.from_pylist(entries, _FOOTER_SCHEMA)
-
-
-def _scanned_values(spark: SparkSession, folder: str) -> DataFrame:
+def _scanned_values(delivery: Delivery) -> DataFrame:
     # A corrupt file must not end the check. It shows up as fewer scanned rows than its footer promises.
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    values = reader.schema("quantity_sold bigint, revenue double").parquet(folder)
-    counts = values.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+    values = delivery.read(StructType.fromDDL("quantity_sold double, revenue double"), skip_unreadable=True)
+    return values.groupBy("file").agg(
         F.count("*").alias("scanned_rows"),
         F.count_if(F.col("quantity_sold") < 0).alias("negative_quantity_rows"),
         F.count_if(F.col("revenue") < 0).alias("negative_revenue_rows"),
     )
-    return counts.withColumn("file", relative_file(spark, folder, F.col("file")))

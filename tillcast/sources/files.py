@@ -40,11 +40,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
-def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
-    """The number of :func:`matching` paths, without fetching each one from the JVM."""
-    return len(_glob(spark, folder, pattern))
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = locate(spark, path)
     stream = system.open(location)
@@ -67,9 +62,14 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create ``path`` by renaming a finished draft, so that readers see all of it or nothing."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, content)
-    system, location = locate(spark, path)
-    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
-        raise FileExistsError(f"Could not publish {path}")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a name that is still free."""
+    system, location = locate(spark, target)
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise FileExistsError(f"Could not move {source} to {target}")
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.dates import SUNDAY
-from tillcast.operators.frames import nan_to_null
+from tillcast.operators.frames import gather_evenly, nan_to_null
 from tillcast.sources import files
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+"
@@ -22,6 +23,22 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_table(rows: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by renaming a finished draft, so that the old one stays readable meanwhile.
+
+    The old table is kept beside it, under a name that ends in ``.superseded``.
+    """
+    spark, stem = rows.sparkSession, f"{path}.{uuid.uuid4().hex}"
+    rows.write.parquet(f"{stem}.draft")
+    try:
+        if files.exists(spark, path):
+            files.rename(spark, path, f"{stem}.superseded")
+        files.rename(spark, f"{stem}.draft", path)
+    finally:
+        if not files.exists(spark, path) and files.exists(spark, f"{stem}.superseded"):
+            files.rename(spark, f"{stem}.superseded", path)
+
+
 def write_daily(rows: DataFrame, path: str) -> None:
     """Write the dated rows to one folder per day, replacing those days and no others. ``date`` stays in the files."""
     folders = {"year": _padded(F.year("date"), 4), "month": _padded(F.month("date")), "day": _padded(F.day("date"))}
@@ -66,14 +83,6 @@ def read_daily(
     return nan_to_null(rows)
 
 
-def read_first_days(spark: SparkSession, path: str, schema: StructType, days: int) -> DataFrame:
-    """Read only the earliest ``days`` daily folders that exist, for a quick trial run."""
-    folders = files.matching(spark, path, "year=*/month=*/day=*")[:days]
-    if not folders:
-        return read_daily(spark, path, schema).limit(0)
-    return read_daily(spark, path, schema, end=datetime.date(*_numbers(folders[-1])))
-
-
 def relative_file(spark: SparkSession, root: str, uri: Column) -> Column:
     """Turn a ``_metadata.file_path`` into the file's plain path below ``root``."""
     prefix = re.sub(_SCHEME, "", files.qualified(spark, root))
@@ -94,9 +103,9 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_folders(rows: DataFrame, path: str, folders: dict[str, Column]) -> None:
-    # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+    # A small day becomes one file, and a large one is written by many tasks.
     (
-        rows.hint("rebalance", "date")
+        gather_evenly(rows, F.unix_date("date"))
         .withColumns(folders)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -6,7 +6,7 @@ only those folders are ever removed.
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,14 +19,14 @@ from tillcast.sources import files
 def shared_root(spark: SparkSession) -> str:
     """The folder all executors can reach, also made the home of ``checkpoint()``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then uses a folder in its warehouse.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tillcast-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
