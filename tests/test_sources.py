@@ -1,5 +1,4 @@
 import math
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -7,34 +6,35 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, day, feed, feed_table, moment, sale
+from tests.support import (
+    assert_same_rows,
+    column,
+    daily_file,
+    day,
+    feed,
+    feed_table,
+    in_nanoseconds,
+    moment,
+    retyped,
+    sale,
+)
+from tillcast.operators import frames
 from tillcast.sources import files, versioned
-from tillcast.sources.feeds import feed_schema, read_batches, read_nanosecond_table
+from tillcast.sources.feeds import feed_schema, read_batches, read_feed, read_first_days
 from tillcast.sources.file_gate import ValidationFailed, run_gate
-from tillcast.sources.layout import read_daily, read_first_days, stored_files, write_daily, write_weekly
+from tillcast.sources.layout import read_daily, stored_files, write_daily, write_weekly
 from tillcast.sources.scratch import materialized, shared_root
-from tillcast.sources.versioned import VersionedTable, by_month
+from tillcast.sources.versioned import KeyedTable, VersionedTable, by_month
 
 DAYS = ("2022-12-31", "2023-01-01", "2023-01-05", "2023-02-01")
 
 
-def in_nanoseconds(rows: pa.Table) -> pa.Table:
-    return rows.set_column(rows.column_names.index("date"), "date", rows["date"].cast(pa.timestamp("ns")))
-
-
-def daily_file(root: Path, date: str) -> Path:
-    folder = root / day(date).strftime("year=%Y/month=%m/day=%d")
-    folder.mkdir(parents=True)
-    return folder / "sales.parquet"
-
-
 def test_daily_folders_read_back_and_keep_other_days(spark, tmp_path):
     path, schema = f"{tmp_path}/a folder+50%", feed_schema("product_sales")
     write_daily(feed("product_sales", [sale(date) for date in (*DAYS, None)]), path)
     write_daily(feed("product_sales", [sale("2023-01-05", 9.0)] * 2), path)
     expected = [sale(date) for date in DAYS if date != "2023-01-05"] + [sale("2023-01-05", 9.0)] * 2
     assert_same_rows(read_daily(spark, path, schema), feed_table("product_sales", expected))
-    assert column(read_first_days(spark, path, schema, 2), "date", "date") == [day(date) for date in DAYS[:2]]
     assert stored_files(spark, path).where("row_count = 2").first()["folder"] == "year=2023/month=01/day=05"
 
 
@@ -52,8 +52,41 @@ def test_a_date_range_opens_no_file_outside_it(spark, tmp_path):
 
 def test_nanosecond_timestamps_keep_their_clock_time(spark, tmp_path):
     offers = feed_table("promotions", [{"date": moment("2023-03-12 02:30:00.000005")}, {"promotion_id": 2}])
-    pq.write_table(in_nanoseconds(offers), tmp_path / "offers.parquet")
-    assert_same_rows(read_nanosecond_table(spark, str(tmp_path), feed_schema("promotions"), ["date"]), offers)
+    pq.write_table(in_nanoseconds(offers), tmp_path / "promotions.parquet")
+    assert_same_rows(read_feed(spark, str(tmp_path), "promotions"), offers)
+
+
+def test_a_feed_whose_types_vary_by_file_reads_as_declared(spark, tmp_path):
+    rows = [sale(DAYS[0]), sale(DAYS[1], quantity_sold=None), sale(DAYS[2], category=None), sale(DAYS[3], 2.0)]
+    plain, missing, untyped, whole = (feed_table("product_sales", [row]) for row in rows)
+    stored = [
+        in_nanoseconds(plain),
+        in_nanoseconds(missing.drop_columns("quantity_sold").append_column("quantity_sold", [[math.nan]])),
+        untyped.drop_columns("category").append_column("category", pa.nulls(1)),
+        retyped(retyped(whole, "revenue", pa.int32()), "quantity_sold", pa.float64()),
+    ]
+    for date, content in zip(DAYS, stored, strict=True):
+        pq.write_table(content, daily_file(tmp_path / "a feed+50%/product_sales.parquet", date))
+    assert_same_rows(read_feed(spark, f"{tmp_path}/a feed+50%", "product_sales"), feed_table("product_sales", rows))
+
+
+def test_a_trial_run_opens_no_later_folder(spark, tmp_path):
+    root = tmp_path / "product_sales.parquet"
+    for date in DAYS[:3]:
+        pq.write_table(in_nanoseconds(feed_table("product_sales", [sale(date)])), daily_file(root, date))
+    # Made-up garbage: opening this file would fail the read.
+    daily_file(root, DAYS[3]).write_text("not parquet")
+    assert column(read_first_days(spark, str(tmp_path), "product_sales", 3), "date", "date") == [*map(day, DAYS[:3])]
+    with pytest.raises(Exception, match="month=02"):
+        read_feed(spark, str(tmp_path), "product_sales").collect()
+
+
+def test_a_day_of_identical_rows_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_WRITER", 100)
+    write_daily(feed("product_sales", [sale(DAYS[0])] * 2_000 + [sale(DAYS[1])] * 90), str(tmp_path))
+    *hot_day, quiet_day = column(stored_files(spark, str(tmp_path)), "row_count", "folder")
+    assert (sum(hot_day), quiet_day) == (2_000, 90)
+    assert max(hot_day) <= 600
 
 
 def test_weekly_folders_go_by_iso_year(spark, tmp_path):
@@ -81,6 +114,7 @@ def test_the_gate_gives_each_faulty_file_its_own_reasons(spark, tmp_path):
         ("no_rows,missing_columns", good.slice(0, 0).drop_columns("revenue")),
         ("missing_columns", good.drop_columns("quantity_sold")),
         ("negative_quantity,negative_revenue", feed_table("product_sales", [sale(None, -1.0, quantity_sold=-1)] * 2)),
+        ("negative_revenue", retyped(feed_table("product_sales", [sale(None, -1.0)]), "quantity_sold", pa.float64())),
     ]
     for number, (_, content) in enumerate(cases, start=1):
         file = daily_file(tmp_path / "my sales", f"2023-01-0{number}")
@@ -90,8 +124,8 @@ def test_the_gate_gives_each_faulty_file_its_own_reasons(spark, tmp_path):
             pq.write_table(content, file)
     verdict = run_gate(spark, f"{tmp_path}/my sales", str(tmp_path))
     assert column(verdict.report, "issues", "file_date") == [issues for issues, _ in cases]
-    assert files.read_json(spark, f"{tmp_path}/summary.json") == {"file_count": 8, "row_count": 5, "issue_count": 9}
-    with pytest.raises(ValidationFailed, match="9 issues"):
+    assert files.read_json(spark, f"{tmp_path}/summary.json") == {"file_count": 9, "row_count": 6, "issue_count": 10}
+    with pytest.raises(ValidationFailed, match="10 issues"):
         verdict.raise_if_failed()
 
 
@@ -120,6 +154,29 @@ def test_many_appends_are_compacted(spark, table, tmp_path, monkeypatch):
     assert len(stored.read().inputFiles()) <= 2
 
 
+def test_a_load_of_one_key_writes_one_row_and_the_disk_stays_bounded(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_SHARD", 3)
+
+    def rows_on_disk(load="*"):
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob(f"load={load}-*/*/*.parquet"))
+
+    stored, usage = KeyedTable(spark, str(tmp_path), ["key"]), []
+    stored.upsert(0, table([(key, 0) for key in range(800)], "key int, value int"))
+    for load in range(1, 10):
+        stored.upsert(load, table([(7, load)], "key int, value int"))
+        usage.append(rows_on_disk())
+        assert load > 2 or rows_on_disk(load) == 1
+    assert usage[2:5] == usage[5:8] and max(usage) < 900
+    assert dict(KeyedTable(spark, str(tmp_path), ["key"]).read().collect()) == dict.fromkeys(range(800), 0) | {7: 9}
+
+
+def test_folders_that_another_job_wrote_are_never_removed(spark, table, tmp_path):
+    for load in range(3):
+        stored = VersionedTable(spark, str(tmp_path), by_month())
+        stored.upsert(load, table([(day(DAYS[0]), load)], "date date, value int"), ["date"])
+    assert len(stored.unused_folders()) == 2
+
+
 def test_a_load_that_stops_leaves_the_table_as_it_was(spark, table, tmp_path):
     stored, rows = VersionedTable(spark, str(tmp_path), by_month()), table([(day(DAYS[0]), 1)], "date date, value int")
     with pytest.raises(FileNotFoundError):
@@ -141,7 +198,8 @@ def test_scratch_tables_live_in_the_shared_folder_and_are_freed(spark):
     assert not files.exists(spark, file)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)

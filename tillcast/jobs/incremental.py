@@ -5,18 +5,18 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import total
 from tillcast.operators.catalog import latest_attributes, patch_products
 from tillcast.operators.features import add_history
-from tillcast.operators.frames import join_lookup
+from tillcast.operators.frames import join_lookup, union_by_name
 from tillcast.operators.rollups import SALES_KEY, STORE_DAY, daily_revenue, has_all, with_model_names
 from tillcast.operators.series import STORE_SALES
 from tillcast.settings import FeatureSettings
 from tillcast.sources.scratch import materialize
-from tillcast.sources.versioned import VersionedTable, by_hash, by_month
+from tillcast.sources.versioned import KeyedTable, VersionedTable, by_month
 
 STORED_FEATURES = FeatureSettings(lags=(1, 7, 30), windows=(7, 30), statistics=("mean",))
 _NEGLIGIBLE_CHANGE = 1e-6
@@ -40,8 +40,8 @@ def merge_store_sales(arrivals: DataFrame, path: str, load: int) -> VersionedTab
 def refresh_features(arrivals: DataFrame, path: str, load: int, settings: FeatureSettings = STORED_FEATURES) -> None:
     """Bring the stored store-day features up to date with newly arrived sales rows.
 
-    A late day shifts the lags and windows of the rows after it. So the series of the stores that got rows are computed
-    anew from their stored totals, never from the raw feed, and only the rows that came out differently are upserted.
+    A late day shifts the lags and windows of the rows after it. So each store that got rows is computed anew from its
+    earliest changed date on, out of its stored totals, and only the rows that came out differently are upserted.
     """
     table = VersionedTable(arrivals.sparkSession, path, by_month())
     if table.has_load(load):
@@ -49,11 +49,7 @@ def refresh_features(arrivals: DataFrame, path: str, load: int, settings: Featur
     if table.latest_load() is None:
         changes = add_history(daily_revenue(arrivals), STORE_SALES, settings).withColumn("status", F.lit("inserted"))
     else:
-        additions = materialize(daily_revenue(arrivals), "additions")
-        stored = join_lookup(table.read(), additions.select("store_id").distinct(), ["store_id"], "left_semi")
-        both = stored.select(additions.columns).unionByName(additions)
-        days = both.groupBy(*STORE_DAY).agg(total("sales").alias("sales"))
-        changes = _differences(add_history(days, STORE_SALES, settings), stored)
+        changes = _recomputed(table.read(), materialize(daily_revenue(arrivals), "additions"), settings)
     table.upsert(load, changes.withColumn("changed_by", F.lit(load)), STORE_DAY)
 
 
@@ -65,16 +61,33 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn("status", status).drop("changed_by")
 
 
-def update_catalog(products: DataFrame, messages: DataFrame, path: str, load: int = 1) -> VersionedTable:
-    """Apply catalog messages to the stored product table, which starts as a copy of ``products`` in load 0."""
+def update_catalog(products: DataFrame, messages: DataFrame, path: str, load: int = 1) -> KeyedTable:
+    """Apply catalog messages to the stored product table, which starts as a copy of ``products`` in load 0.
+
+    The table remembers when each attribute was given, so the loads may bring the messages in any order.
+    """
     if load < 1:
         raise ValueError("Catalog loads are numbered from 1")
-    table = VersionedTable(products.sparkSession, path, by_hash(["product_id"]))
-    table.append(0, products.withColumn("status", F.lit("untouched")))
-    table.merge(load, latest_attributes(messages), patch_products)
+    table, patches = KeyedTable(products.sparkSession, path, ["product_id"]), latest_attributes(messages)
+    never = F.lit(None).cast(patches.schema["given_at"].dataType)
+    table.upsert(0, products.withColumns({"status": F.lit("untouched"), "given_at": never}))
+    table.merge(load, patches, patch_products)
     return table
 
 
+def _recomputed(stored: DataFrame, additions: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Of the days before a store's first change, only as many are used as the longest lag or window looks back."""
+    starts = additions.groupBy("store_id").agg(F.min("date").alias("first_change"))
+    touched, is_affected = join_lookup(stored, starts, ["store_id"], "inner"), F.col("date") >= F.col("first_change")
+    age = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("date")))
+    lookback = max((*settings.lags, *settings.windows), default=0)
+    lead_in = touched.where(~is_affected).withColumn("age", age).where(F.col("age") <= lookback)
+    parts = [lead_in, touched.where(is_affected), join_lookup(additions, starts, ["store_id"])]
+    days = union_by_name(parts).groupBy(*STORE_DAY, "first_change").agg(total("sales").alias("sales"))
+    fresh = add_history(days, STORE_SALES, settings).where(is_affected).drop("first_change")
+    return _differences(fresh, touched.where(is_affected))
+
+
 def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     values = [name for name in fresh.columns if name not in STORE_DAY]
     compared = fresh.join(stored.select(*STORE_DAY, F.struct(*values).alias("old")), list(STORE_DAY), "left")

@@ -26,15 +26,28 @@ def latest_entries(messages: DataFrame) -> DataFrame:
 
 
 def latest_attributes(messages: DataFrame) -> DataFrame:
-    """Per product, the last value given for each attribute; null if no entry gave one."""
-    latest = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("sequence"))).alias(name) for name in ATTRIBUTES)
-    return catalog_entries(messages).groupBy("product_id").agg(*latest)
+    """Per product, the last value given for each attribute, or null; ``given_at`` has the sequence of each."""
+    given_at = {name: F.when(F.col(name).isNotNull(), F.col("sequence")) for name in ATTRIBUTES}
+    latest = (F.max_by(name, sequence).alias(name) for name, sequence in given_at.items())
+    sequences = F.struct(*(F.max(sequence).alias(name) for name, sequence in given_at.items()))
+    return catalog_entries(messages).groupBy("product_id").agg(*latest, sequences.alias("given_at"))
 
 
 def patch_products(products: DataFrame, patches: DataFrame) -> DataFrame:
-    """Apply :func:`latest_attributes` to the products, with a ``status`` of inserted, updated or untouched."""
-    old = products.select("product_id", F.struct(*ATTRIBUTES).alias("old"))
-    new = patches.select("product_id", F.struct(*ATTRIBUTES).alias("new"))
-    status = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "untouched").otherwise("updated")
-    attributes = (F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in ATTRIBUTES)
-    return old.join(new, "product_id", "full").select("product_id", *attributes, status.alias("status"))
+    """The products that :func:`latest_attributes` names, with a ``status`` of inserted or updated.
+
+    Each attribute keeps whichever value was given later, so a message that arrives late cannot undo a newer one.
+    """
+    old = products.select("product_id", F.struct(*ATTRIBUTES, "status", "given_at").alias("old"))
+    new = patches.select("product_id", F.struct(*ATTRIBUTES, "given_at").alias("new"))
+    given_at = {name: F.greatest(f"old.given_at.{name}", f"new.given_at.{name}") for name in ATTRIBUTES}
+    attributes = (
+        F.when(F.col(f"new.given_at.{name}") == last, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        for name, last in given_at.items()
+    )
+    return new.join(old, "product_id", "left").select(
+        "product_id",
+        *attributes,
+        F.when(F.col("old.status") != "inserted", "updated").otherwise("inserted").alias("status"),
+        F.struct(*(last.alias(name) for name, last in given_at.items())).alias("given_at"),
+    )

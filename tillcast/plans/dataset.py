@@ -11,8 +11,8 @@ from tillcast.jobs.landing import land_feeds, record_files, write_manifest
 from tillcast.jobs.weekly import run_weekly
 from tillcast.operators.catalog import latest_entries
 from tillcast.operators.frames import union_labeled
-from tillcast.operators.ordering import first_days, first_rows
-from tillcast.sources.feeds import read_feed, read_raw_feed
+from tillcast.operators.ordering import first_rows
+from tillcast.sources.feeds import read_feed, read_first_days, read_raw_feed
 from tillcast.sources.layout import stored_files, write_table, write_weekly
 from tillcast.sources.scratch import scratch_folder
 
@@ -34,7 +34,7 @@ def scan_first_partitions(
     """Rows and totals of only the earliest days of sales and of traffic, as a quick trial run would load them."""
 
     def load(feed: str, measure: str, days: int) -> DataFrame:
-        rows = first_days(read_feed(spark, data_dir, feed), days)
+        rows = read_first_days(spark, data_dir, feed, days)
         return rows.groupBy("date").agg(F.count("*").alias("row_count"), total(measure).cast("double").alias("total"))
 
     loaded = {
@@ -82,4 +82,4 @@ def flatten_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product table after all catalog messages have been merged into it."""
     products, messages = (read_feed(spark, data_dir, name) for name in ("products", "catalog_updates"))
-    return update_catalog(products, messages, scratch_folder(spark, "catalog")).read()
+    return update_catalog(products, messages, scratch_folder(spark, "catalog")).read().drop("given_at")

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.operators.frames import gather_evenly
 from tillcast.sources import files
 from tillcast.sources.scratch import materialized
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 MAX_FOLDERS_PER_SHARD = 32
+_VERSION = "_version"
 
 
 def by_month(date: str = "date") -> Column:
@@ -30,35 +33,56 @@ def by_hash(keys: Sequence[str], shards: int = 16) -> Column:
 
 @dataclass(frozen=True)
 class _Commit:
-    """The state of a table after its ``number``-th load: its schema, and the folders of each shard."""
+    """The state of a table after its ``number``-th load: its schema, and the folders of each shard.
+
+    ``applied`` holds all loads so far as inclusive ranges, of which consecutive loads need only one.
+    """
 
     number: int
     load: int | None
+    applied: list[list[int]]
     schema: dict
     shards: dict[str, list[str]]
 
+    @property
+    def folders(self) -> set[str]:
+        return {folder for folders in self.shards.values() for folder in folders}
+
+    def applied_with(self, load: int) -> list[list[int]]:
+        if self.applied and self.applied[-1][1] == load - 1:
+            return [*self.applied[:-1], [self.applied[-1][0], load]]
+        return [*self.applied, [load, load]]
+
 
 class VersionedTable:
     """A Parquet table, written by one job at a time, that takes each numbered load exactly once.
 
     A load writes the shards it changes to a new folder, then publishes a small commit file that names the current
     folders of every shard. Until then readers see the previous state, so a job may stop anywhere; and a load that has a
-    commit is skipped, so a job may start over. Nothing is ever overwritten or deleted.
+    commit is skipped, so a job may start over. Nothing is overwritten. A folder is removed only by the very object that
+    wrote it, one load after it was superseded, which gives readers that long to finish.
+
+    With ``repeats``, the rows of a load are counted first, so that even identical ones are spread over many writers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard: Column):
+    def __init__(self, spark: SparkSession, path: str, shard: Column, repeats: bool = False):
         self.spark = spark
         self.path = path
-        self.shard = shard.cast("string")
-        self._commits = f"{path}/_commits"
+        self.shard = shard.cast("int")
+        self.repeats = repeats
+        self._known = _Commit(number=0, load=None, applied=[], schema={}, shards={})
+        self._written: set[str] = set()
 
     def has_load(self, load: int) -> bool:
-        return files.count_matching(self.spark, self._commits, f"*-load-{load}.json") > 0
+        return any(first <= load <= last for first, last in self._current().applied)
 
     def latest_load(self) -> int | None:
         """The load that was applied last, if any was."""
         return self._current().load
 
+    def load_count(self) -> int:
+        return self._current().number
+
     def read(self) -> DataFrame:
         current = self._current()
         if current.load is None:
@@ -66,17 +90,27 @@ class VersionedTable:
         return self._read(current, current.shards)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the shards that ``rows`` fall into. An empty table takes the schema of ``rows``."""
+        """The stored rows of the shards that ``rows`` fall into. A table without loads takes the schema of ``rows``."""
         current = self._current()
-        return self._read(current, self._shards_of(rows)) if current.shards else rows.limit(0)
+        return self._read(current, self._shards_of(rows)) if current.number else rows.limit(0)
 
-    def append(self, load: int, rows: DataFrame) -> None:
-        """Add ``rows``. A shard that has piled up many folders is rewritten as one along the way."""
+    def read_days(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`read_near` for a table sharded by month, but only the dates that occur in ``rows``."""
+        current = self._current()
+        if not current.number:
+            return rows.limit(0)
+        shards = dict(rows.select("date", self.shard.cast("string")).distinct().collect())
+        return self._read(current, set(shards.values())).where(F.col("date").isin(list(shards)))
+
+    def append(self, load: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add ``rows``. A shard that has piled up many folders is rewritten as one, through ``compact`` if given."""
         if self.has_load(load):
             return
         current = self._current()
         crowded = [shard for shard, folders in current.shards.items() if len(folders) >= MAX_FOLDERS_PER_SHARD]
-        self._commit(load, rows.unionByName(self._read(current, crowded)) if crowded else rows, current, crowded)
+        if crowded:
+            rows = rows.unionByName(self._read(current, crowded))
+        self._commit(load, compact(rows) if crowded and compact else rows, current, crowded)
 
     def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
         """Replace the shards that ``changes`` fall into with ``combine(their stored rows, changes)``."""
@@ -96,20 +130,25 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that are superseded or were never committed. They may be removed while no job uses the table."""
-        used = {folder for folders in self._current().shards.values() for folder in folders}
-        stored = files.matching(self.spark, self.path, "load=*/shard=*")
+        used, stored = self._current().folders, files.matching(self.spark, self.path, "load=*/shard=*")
         return [f"{self.path}/{folder}" for folder in stored if folder not in used]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
     def _current(self) -> _Commit:
-        count = files.count_matching(self.spark, self._commits, "*.json")
-        if not count:
-            return _Commit(number=0, load=None, schema={}, shards={})
-        (latest,) = files.matching(self.spark, self._commits, f"{count:010d}-load-*.json")
-        return _Commit(**files.read_json(self.spark, f"{self._commits}/{latest}"))
+        """Commits are numbered without gaps, so the last is found in a few probes, without listing the log."""
+        number, step = self._known.number, 1
+        while step:
+            found = files.exists(self.spark, self._commit_path(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > self._known.number:
+            self._known = _Commit(**files.read_json(self.spark, self._commit_path(number)))
+        return self._known
 
     def _shards_of(self, rows: DataFrame) -> list[str]:
         """At most one entry per month or hash bucket."""
-        return [shard for (shard,) in rows.select(self.shard).distinct().collect()]
+        return [str(shard) for (shard,) in rows.select(self.shard).distinct().collect()]
 
     def _read(self, commit: _Commit, shards: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/{folder}" for shard in shards for folder in commit.shards.get(shard, ())]
@@ -117,11 +156,60 @@ class VersionedTable:
 
     def _commit(self, load: int, rows: DataFrame, previous: _Commit, replaced: Sequence[str]) -> None:
         folder = f"load={load}-{uuid.uuid4().hex}"
-        sharded = rows.withColumn("shard", self.shard).hint("rebalance", "shard")
-        sharded.write.partitionBy("shard").parquet(f"{self.path}/{folder}")
+        sharded = rows.withColumn("shard", self.shard)
+        gathered = gather_evenly(sharded, F.col("shard")) if self.repeats else sharded.hint("rebalance", "shard")
+        gathered.write.partitionBy("shard").parquet(f"{self.path}/{folder}")
         shards = {shard: folders for shard, folders in previous.shards.items() if shard not in replaced}
         for written in files.matching(self.spark, f"{self.path}/{folder}", "shard=*"):
             shard = written.removeprefix("shard=")
             shards[shard] = [*shards.get(shard, ()), f"{folder}/{written}"]
-        commit = _Commit(previous.number + 1, load, rows.schema.jsonValue(), shards)
-        files.publish_json(self.spark, f"{self._commits}/{commit.number:010d}-load-{load}.json", asdict(commit))
+            self._written.add(f"{folder}/{written}")
+        commit = _Commit(previous.number + 1, load, previous.applied_with(load), rows.schema.jsonValue(), shards)
+        files.publish_json(self.spark, self._commit_path(commit.number), asdict(commit))
+        self._remove_own(self._written - commit.folders - previous.folders)
+
+    def _remove_own(self, folders: set[str]) -> None:
+        """The folder of a load goes with the last of its shards."""
+        self._written -= folders
+        still_used = {posixpath.dirname(folder) for folder in self._written}
+        for folder in folders | ({posixpath.dirname(folder) for folder in folders} - still_used):
+            system, location = files.locate(self.spark, f"{self.path}/{folder}")
+            system.delete(location, True)
+
+
+class KeyedTable:
+    """A table of one row per key, in which a load costs what its own keys cost.
+
+    Only the changed rows are appended, and a read takes the latest row of each key. The rows that they replace are
+    dropped whenever a shard is compacted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.changes = VersionedTable(spark, path, by_hash(keys))
+
+    def read(self) -> DataFrame:
+        return self._latest(self.changes.read()).drop(_VERSION)
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. A table without loads takes the schema of ``rows``."""
+        if not self.changes.load_count():
+            return rows.limit(0)
+        stored = self.changes.read_near(rows).join(rows.select(*self.keys), self.keys, "left_semi")
+        return self._latest(stored).drop(_VERSION)
+
+    def upsert(self, load: int, rows: DataFrame) -> None:
+        """Insert ``rows``, which are unique by key, in place of any stored rows with their keys."""
+        self.changes.append(load, rows.withColumn(_VERSION, F.lit(self.changes.load_count())), compact=self._latest)
+
+    def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
+        """Upsert ``combine(the stored rows with the keys of changes, changes)``."""
+        if not self.changes.load_count():
+            self.upsert(load, combine(changes.limit(0), changes))
+        elif not self.changes.has_load(load):
+            with materialized(changes, "changes") as stored_changes:
+                self.upsert(load, combine(self.read_keys(stored_changes), stored_changes))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

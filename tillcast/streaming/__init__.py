@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current while feed files arrive.
 
 Rows may be months late and none may be dropped, so no watermark could ever release state. The jobs therefore hold
-nothing in Spark's state store. Each micro-batch is aggregated and merged into a
-:class:`~tillcast.sources.versioned.VersionedTable`, reading only the shards it has rows for. The batch id is the load
+nothing in Spark's state store. Each micro-batch is aggregated and merged into a table of
+:mod:`~tillcast.sources.versioned`, writing only the months or the keys it has rows for. The batch id is the load
 number, so a batch that is replayed after a stop is applied exactly once.
 
 Every job takes an ``output_dir`` of its own, for its tables and its ``checkpoint``, and returns the started query.

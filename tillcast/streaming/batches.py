@@ -46,7 +46,7 @@ def marking_new(rows: DataFrame, keys: Sequence[str], seen: VersionedTable, batc
     therefore finds the same keys new when it is replayed.
     """
     with materialized(rows, "batch") as stored:
-        known = seen.read_near(stored.select(*keys)).withColumn("is_new", F.lit(False))
+        known = seen.read_days(stored.select(*keys)).withColumn("is_new", F.lit(False))
         marked = stored.join(known, list(keys), "left").fillna({"is_new": True})
         yield marked
         seen.append(batch, marked.where("is_new").select(*keys))

@@ -23,7 +23,7 @@ class SalesIngest:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.output_dir = output_dir
         self.accepted = VersionedTable(spark, f"{output_dir}/accepted", by_month())
-        self.quarantine = VersionedTable(spark, f"{output_dir}/quarantine", by_month())
+        self.quarantine = VersionedTable(spark, f"{output_dir}/quarantine", by_month(), repeats=True)
 
     def start(self, sales: DataFrame, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
         negative = (F.col("quantity_sold") < 0) | (F.col("revenue") < 0)
@@ -44,7 +44,8 @@ class SalesIngest:
         """
         is_accepted = F.col("status") == "accepted"
         valid = rows.where(is_accepted)
-        earlier = self.accepted.read_near(valid)
+        arriving = valid.select("fingerprint").distinct()
+        earlier = self.accepted.read_days(valid).join(arriving, "fingerprint", "left_semi")
         known = earlier.withColumn("in_batch", F.lit(False)).unionByName(valid.withColumn("in_batch", F.lit(True)))
         shared = known.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
         with (

@@ -21,7 +21,7 @@ from tillcast.operators.series import PRODUCT_SALES, STORE_SALES
 from tillcast.operators.smoothing import smoothing_weight
 from tillcast.settings import StreamSettings
 from tillcast.sources.feeds import empty_feed
-from tillcast.sources.versioned import VersionedTable, by_hash, by_month
+from tillcast.sources.versioned import KeyedTable, VersionedTable, by_month
 from tillcast.streaming.batches import marking_new, start_batches
 
 
@@ -32,8 +32,8 @@ class SeriesTailStream(ABC):
         self.output_dir = output_dir
         self.keys = list(keys)
         self.tail_rows = tail_rows
-        self.tails = VersionedTable(spark, f"{output_dir}/tails", by_hash(keys))
-        self.table = VersionedTable(spark, f"{output_dir}/latest", by_hash(keys))
+        self.tails = KeyedTable(spark, f"{output_dir}/tails", keys)
+        self.table = KeyedTable(spark, f"{output_dir}/latest", keys)
         self.seen = VersionedTable(spark, f"{output_dir}/seen_days", by_month())
 
     def start(self, sales: DataFrame, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
@@ -47,8 +47,7 @@ class SeriesTailStream(ABC):
                 _last(F.sort_array(F.collect_list(F.struct("date", "sales"))), self.tail_rows).alias("tail"),
             )
             self.tails.merge(batch, additions, self._extend)
-            changed = self.tails.read().join(days.select(*self.keys).distinct(), self.keys, "left_semi")
-            self.table.upsert(batch, self.describe(changed), self.keys)
+            self.table.upsert(batch, self.describe(self.tails.read_keys(days.select(*self.keys).distinct())))
 
     @abstractmethod
     def describe(self, tails: DataFrame) -> DataFrame:

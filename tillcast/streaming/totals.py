@@ -14,7 +14,7 @@ from tillcast.operators.rollups import SALES_KEY, STORE_DAY, add_promotion_flag,
 from tillcast.operators.series import PRODUCT_SALES
 from tillcast.operators.stock import latest_counts
 from tillcast.settings import StreamSettings
-from tillcast.sources.versioned import VersionedTable, by_hash, by_month
+from tillcast.sources.versioned import KeyedTable, VersionedTable, by_month
 from tillcast.streaming.batches import marking_new, start_batches
 
 
@@ -115,7 +115,7 @@ class StockLevelStream:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.output_dir = output_dir
-        self.table = VersionedTable(spark, f"{output_dir}/stock", by_hash(PRODUCT_SALES.keys))
+        self.table = KeyedTable(spark, f"{output_dir}/stock", PRODUCT_SALES.keys)
 
     def start(self, inventory: DataFrame, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
         return start_batches(inventory, self.apply_batch, self.output_dir, settings)
