@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import sketched_quantiles
-from tillcast.operators.frames import numeric_values, per_column
+from tillcast.operators.frames import numeric_values, per_column, with_every_name
 from tillcast.operators.ordering import add_running_totals
 
 SHIFT_LIMIT = 3
@@ -52,8 +52,7 @@ def kolmogorov_smirnov(df: DataFrame, columns: Sequence[str], is_new: Column, th
         .groupBy("column_name")
         .agg(F.sum("train").alias("n_train"), F.sum("new").alias("n_new"), F.max(distance).alias("ks_statistic"))
     )
-    names = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    flagged = names.join(measured, "column_name", "left").withColumn("drifted", F.col("ks_statistic") > threshold)
+    flagged = with_every_name(measured, "column_name", columns).withColumn("drifted", F.col("ks_statistic") > threshold)
     return flagged.fillna({"n_train": 0, "n_new": 0, "drifted": False})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import sketched_quantiles, total
-from tillcast.operators.frames import join_lookup, numeric_values, per_column, summary_value
+from tillcast.operators.frames import join_lookup, numeric_values, per_column, summary_value, with_every_name
 from tillcast.operators.ordering import add_running_totals
 
 FENCE_WIDTH = 1.5
@@ -47,9 +47,10 @@ def quartile_outliers_by(df: DataFrame, by: Sequence[str], column: str) -> DataF
 
 
 def quartile_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact quartiles and the number of ``outliers`` of each of ``columns`` that has a value."""
+    """Exact quartiles and the number of ``outliers`` of each of ``columns``. One without values has no quartiles."""
     found = quartile_outliers_by(numeric_values(df, columns), ["column_name"], "value")
-    return found.withColumn("outliers", F.col("low_outliers") + F.col("high_outliers"))
+    listed = with_every_name(found, "column_name", columns).fillna(0, found.drop("column_name", *QUARTILES).columns)
+    return listed.withColumn("outliers", F.col("low_outliers") + F.col("high_outliers"))
 
 
 def estimated_quartile_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:

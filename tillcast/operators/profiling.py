@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from tillcast.functions.values import total
 from tillcast.operators.frames import numeric_columns, per_column, union_by_name, union_labeled
 from tillcast.operators.ordering import add_running_totals
 from tillcast.operators.outliers import quartile_outliers
+from tillcast.sources.scratch import materialize
 
 Ranges = Mapping[str, Mapping[str, float]]
 
@@ -30,16 +30,19 @@ def moments(column: Column | str) -> dict[str, Column]:
 def count_distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact ``unique_values`` of each of ``columns`` that has a value.
 
-    Columns of one type share a narrow shuffle; several ``count_distinct`` would shuffle rows as wide as the table.
+    One scan turns the table into cells with a slot per type; several ``count_distinct`` would shuffle rows as wide as
+    the table.
     """
-    by_type = defaultdict(list)
-    for name in columns:
-        by_type[df.schema[name].dataType].append(name)
-    distinct = (
-        df.unpivot([], names, "column_name", "value").where(F.col("value").isNotNull()).distinct().select("column_name")
-        for names in by_type.values()
-    )
-    return union_by_name(distinct).groupBy("column_name").agg(F.count("*").alias("unique_values"))
+    types = {name: df.schema[name].dataType for name in columns}
+    slots = {f"slot_{number}": kind for number, kind in enumerate(dict.fromkeys(types.values()))}
+
+    def cell(name: str) -> Column:
+        values = {slot: F.col(name) if types[name] == kind else F.lit(None).cast(kind) for slot, kind in slots.items()}
+        return F.struct(F.lit(name).alias("column_name"), *(value.alias(slot) for slot, value in values.items()))
+
+    cells = df.select(F.inline(F.array(*map(cell, columns)))).distinct()
+    filled = cells.where(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
+    return filled.groupBy("column_name").agg(F.count("*").alias("unique_values"))
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -65,8 +68,13 @@ def add_range_flags(profile: DataFrame, ranges: Ranges) -> DataFrame:
 
 
 def count_repeated_rows(df: DataFrame) -> DataFrame:
-    """One row with ``duplicate_rows``: the rows beyond the first among those equal in every column."""
-    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    """One row with ``duplicate_rows``: the rows beyond the first among those equal in every column.
+
+    Only hashes are counted over all rows; the rows that share one are then compared in full.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "shared-hashes")
+    copies = hashed.join(shared, "_hash", "left_semi").groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     return copies.agg(total(F.col("_copies") - 1).alias("duplicate_rows"))
 
 

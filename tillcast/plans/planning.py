@@ -108,7 +108,10 @@ def expected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_traffic_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store, weekday and holiday factors of visitor traffic as the data has them, to replace the assumed ones."""
-    return estimate_traffic_factors(summarize_traffic(read_feed(spark, data_dir, "customer_traffic"))).factors
+    fitted = estimate_traffic_factors(summarize_traffic(read_feed(spark, data_dir, "customer_traffic")))
+    if not fitted.converged:
+        raise ArithmeticError("The traffic factors did not converge")
+    return fitted.factors
 
 
 def _feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
