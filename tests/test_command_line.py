@@ -1,4 +1,5 @@
 import datetime
+import inspect
 import json
 
 import pytest
@@ -52,6 +53,22 @@ def test_loads_and_late_rows_reach_their_stored_tables(spark, tmp_path, run):
     assert [folder.name for folder in tmp_path.glob("dataset/sales/*/*/*")] == ["day=01"]
 
 
+def test_new_data_is_checked_against_saved_statistics_alone(tmp_path, run):
+    write_feed(tmp_path, "product_sales", [sale("2023-01-01", revenue) for revenue in (90.0, 100.0, 110.0)])
+    run(f"baseline product_sales --data {tmp_path} --output {tmp_path}/statistics")
+    for revenue, status in ((130.0, 0), (131.0, 1)):
+        # The new file takes the place of the training rows.
+        write_feed(tmp_path, "product_sales", [sale("2023-11-01", revenue)])
+        assert run(f"check product_sales --data {tmp_path} --statistics {tmp_path}/statistics")[0] == status
+
+
+def test_an_empty_settings_file_changes_no_query():
+    offered = {"settings": Settings()} | vars(Settings())
+    for query in QUERIES.values():
+        parameters = inspect.signature(query).parameters
+        assert all(parameters[name].default == offered[name] for name in offered if name in parameters)
+
+
 def test_a_query_takes_its_section_of_the_settings(spark, small_feeds, tmp_path, run):
     (tmp_path / "lags.yaml").write_text("features: {lags: [5]}")
     run(f"query lag_features --data {small_feeds} --settings {tmp_path}/lags.yaml --output {tmp_path}/lags")

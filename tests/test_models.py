@@ -5,24 +5,29 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day
+from tests.support import assert_same_rows, day, session_conf
 from tillcast.functions.metrics import error_metrics
+from tillcast.jobs.registry import latest_version, register_version
 from tillcast.jobs.training import split_inputs, store_inputs, train_ensemble, train_sales_model, training_set
-from tillcast.models.boosting import early_stop
+from tillcast.models.boosting import boost, boost_until_stalled, early_stop, extend, rmse_by_tree
+from tillcast.models.changepoints import find_changepoints
 from tillcast.models.ensemble import best_weights, load_model
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.horizon import forecast_horizon
 from tillcast.models.inputs import input_columns
 from tillcast.models.runs import read_runs
-from tillcast.models.seasonal import find_changepoints, fit_seasonal_models, predict_seasonal
+from tillcast.models.seasonal import fit_seasonal_models, predict_seasonal
 from tillcast.models.selection import rank_features
 from tillcast.models.tuning import draw_candidates
+from tillcast.operators.frames import union_by_name
 from tillcast.operators.series import STORE_SALES
 from tillcast.settings import BoostingSettings, SelectionSettings, Settings, SplitSettings, TuningSettings
 
 WEEKLY = np.array([-0.2, -0.1, -0.1, 0.0, 0.1, 0.2, 0.1])
+LENGTHS = (2, 20, 100, 360, 370, 730)
 STORE_DAYS = "date date, store_id string, sales double"
 FEW_TREES = BoostingSettings(n_estimators=8, max_depth=2, patience=3)
 
@@ -65,6 +70,23 @@ def test_patience_of_two_trees(errors, expected):
     assert early_stop(errors, patience=2) == expected
 
 
+def test_each_further_tree_removes_the_learning_rate_of_the_residual(spark):
+    # The first stump takes the large step, and leaves a residual of one to all the others.
+    features = array_to_vector(F.expr("array(double(id % 2), double(id div 2 % 2))")).alias("features")
+    examples = spark.range(200).select(features, F.expr("100D * (id % 2) + 2 * (id div 2 % 2) AS label"))
+    examples, stumps = examples.withColumn("weight", F.lit(1.0)), BoostingSettings(n_estimators=3, max_depth=1)
+    model = extend(boost(examples, stumps), examples, stumps, count=2)
+    assert rmse_by_tree(model, examples) == pytest.approx([0.9**trees for trees in range(5)])
+
+
+def test_a_stalled_trial_waits_out_its_patience_and_fits_no_more(inputs):
+    examples = training_set(inputs).examples
+    settings = BoostingSettings(n_estimators=300, max_depth=2, learning_rate=1.0, patience=4)
+    model, errors = boost_until_stalled(examples.where("not is_validation"), examples.where("is_validation"), settings)
+    best, stopped = early_stop(errors, settings.patience)
+    assert best + settings.patience == stopped <= model.getNumTrees < 60
+
+
 def test_inputs_ignore_the_day_itself_and_everything_later(planted):
     days, measures = planted.withColumn("profit", F.col("sales") / 3), ("sales", "profit")
     changed = days.withColumns({name: F.when(F.col("date") < nth_day(100), F.col(name)) for name in measures})
@@ -106,6 +128,23 @@ def test_runs_are_recorded_whether_they_finish_or_fail(spark, planted, inputs, t
     assert finished["metrics"]["r2"] > 0.9
 
 
+def test_a_version_serves_only_if_it_beats_the_serving_one(spark, planted, tmp_path):
+    registry, stump = str(tmp_path), Settings(boosting=BoostingSettings(n_estimators=1, max_depth=1))
+    first, tied = (register_version(planted, registry, number, stump) for number in (1, 2))
+    with pytest.raises(ValueError, match="no rows to train on"):
+        register_version(planted.limit(1), registry, 3)
+    assert latest_version(spark, registry) == tied
+    better = register_version(planted, registry, 3, Settings(boosting=FEW_TREES))
+    assert [version.serving_version for version in (first, tied, better)] == [1, 1, 3]
+    assert first.incumbent_rmse is None and better.rmse < better.incumbent_rmse == pytest.approx(first.rmse)
+    challenged = better.comparison(spark).select("date", "store_id", F.col("incumbent_prediction").alias("prediction"))
+    assert_same_rows(challenged, first.comparison(spark).select(challenged.columns))
+
+    assert register_version(planted, registry, 2) == tied
+    statuses = read_runs(spark, f"{registry}/runs").groupBy("status").count()
+    assert dict(statuses.collect()) == {"finished": 3, "failed": 1}
+
+
 def test_a_saved_ensemble_repeats_its_predictions_and_records_every_member(spark, planted, inputs, tmp_path):
     result = train_ensemble(planted, str(tmp_path), Settings(boosting=FEW_TREES))
     again = load_model(spark, result.run.model_path).predict(inputs.where("split != 'train'"))
@@ -133,6 +172,14 @@ def test_the_planted_feature_ranks_first(spark):
     assert (ranking["constant"]["importance"], ranking["constant"]["selected"]) == (0, False)
 
 
+def test_importances_do_not_depend_on_the_partitioning(spark, planted, many_partitions):
+    rankings = []
+    for partitions in ("4", "7"):
+        with session_conf(spark, {"spark.sql.shuffle.partitions": partitions}):
+            rankings.append(rank_features(store_inputs(planted), "sales", SelectionSettings(trees=5, max_depth=3)))
+    assert_same_rows(*rankings)
+
+
 def test_blend_weights_beat_a_grid_search():
     errors = np.random.default_rng(6).normal(size=(200, 3)) @ [[1, 0.2, 2], [0, 1, 1], [0, 0, 0.3]]
     products = errors.T @ errors / len(errors)
@@ -151,10 +198,13 @@ def test_seasonal_models_recover_the_planted_parts(planted, table):
     np.testing.assert_allclose(parts["trend"][:7], 1000 + 2 * (599 + np.arange(7)), rtol=0.03)
     np.testing.assert_allclose(parts["prediction"][7:], 70, rtol=0.01)
 
-    bends = find_changepoints(models, STORE_SALES, min_yearly_change=0.05).toPandas()
-    assert set(bends["store_id"]) == {"growing"}
-    assert bends["date"].between(nth_day(440), nth_day(560)).all()
-    assert (bends["slope_after"] - bends["slope_before"]).sum() == pytest.approx(2, abs=0.3)
+
+def test_only_the_planted_bend_is_a_changepoint(planted):
+    flat = planted.where("store_id = 'flat'")
+    shorter = [flat.where(F.col("date") < nth_day(days)).withColumn("store_id", F.lit(f"{days}")) for days in LENGTHS]
+    (bend,) = find_changepoints(union_by_name([planted, *shorter]), STORE_SALES).collect()
+    assert bend["store_id"] == "growing" and nth_day(486) <= bend["date"] <= nth_day(514)
+    assert (bend["slope_before"], bend["slope_after"]) == pytest.approx((0, 2), abs=0.1)
 
 
 def test_nothing_after_the_origin_influences_a_horizon_forecast(planted):

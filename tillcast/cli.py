@@ -13,8 +13,11 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.jobs.delivered import build_from_delivered_files
 from tillcast.jobs.incremental import merge_store_sales, refresh_features, update_catalog
 from tillcast.jobs.landing import backfill_days, land_feeds, record_files, write_manifest
+from tillcast.jobs.monitoring import check_new_data, save_training_statistics
+from tillcast.jobs.registry import latest_version, register_version
 from tillcast.jobs.training import store_inputs, train_ensemble, train_sales_model
 from tillcast.jobs.uploads import convert_sheets, enforce_rules
 from tillcast.jobs.weekly import run_weekly
@@ -23,11 +26,23 @@ from tillcast.models.horizon import forecast_horizon
 from tillcast.models.runs import read_runs
 from tillcast.operators.rollups import STORE_DAY
 from tillcast.operators.series import STORE_SALES
-from tillcast.plans import dataset, features, forecasting, monitoring, planning, preparation, quality, sales, streams
+from tillcast.plans import (
+    MEASURES,
+    dataset,
+    features,
+    forecasting,
+    monitoring,
+    planning,
+    preparation,
+    quality,
+    sales,
+    streams,
+)
 from tillcast.session import build_session
 from tillcast.settings import Settings, load_settings
 from tillcast.sources.feeds import read_as_stored, read_feed, read_raw_feed
 from tillcast.sources.file_gate import ValidationFailed, run_gate
+from tillcast.sources.layout import publish_table
 from tillcast.streaming.batches import stream_feed
 from tillcast.streaming.ingest import SalesIngest
 from tillcast.streaming.series import ForecastStream, SeriesFeatureStream
@@ -57,6 +72,8 @@ _PATH_HELP = {
     "files": "folder of daily sales files",
     "runs": "output folder of the train command",
     "model": "model folder of a training run",
+    "statistics": "output folder of the baseline command",
+    "registry": "folder of the model versions",
     "output": "folder to write to",
 }
 
@@ -99,11 +116,36 @@ def gate(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
 
 
 def weekly(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Land, validate and quarantine, then publish the training table. Resumes after a stop."""
+    """Validate, land and quarantine, then publish the training table. Resumes after a stop."""
     rows = run_weekly(spark, args.data, args.output, settings.run).count()
     print(f"Published {rows} store-days to {args.output}/training_table")
 
 
+def build(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Check delivered daily files, and publish the training table of all of them with each day's verdict."""
+    table = build_from_delivered_files(spark, args.data, f"{args.output}/validation")
+    publish_table(table, f"{args.output}/training_table")
+
+
+def baseline(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Save the types and statistics of a feed that models are trained on."""
+    save_training_statistics(read_feed(spark, args.data, args.feed), MEASURES[args.feed], f"{args.output}/{args.feed}")
+
+
+def check(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Compare a new feed with the saved statistics, and fail if a mean has shifted."""
+    shifts = check_new_data(read_as_stored(spark, args.data, args.feed), f"{args.statistics}/{args.feed}").collect()
+    print(json.dumps([row.asDict() for row in shifts], indent=2))
+    if shifted := [row["column_name"] for row in shifts if row["shifted"]]:
+        raise ValidationFailed(f"Shifted means: {', '.join(shifted)}")
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Train and register a model version, and serve it if it beats the serving one."""
+    version = register_version(spark.read.parquet(args.table), args.registry, args.version, settings)
+    print(json.dumps(asdict(version), indent=2))
+
+
 def train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Train and save the store sales model in a new run folder, and print the run's record."""
     days = spark.read.parquet(args.table)
@@ -124,9 +166,10 @@ def runs(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
 
 
 def predict(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Score store-days with a saved model, each from the days before it."""
-    rows = store_inputs(spark.read.parquet(args.table))
-    scored = load_model(spark, args.model).predict(rows.where(F.col("date") >= args.since) if args.since else rows)
+    """Score store-days with a saved model or a registry's serving one, each from the days before it."""
+    rows, version = store_inputs(spark.read.parquet(args.table)), latest_version(spark, args.model)
+    model = load_model(spark, version.serving_model if version else args.model)
+    scored = model.predict(rows.where(F.col("date") >= args.since) if args.since else rows)
     scored.select(*STORE_DAY, "sales", "prediction").write.parquet(args.output)
 
 
@@ -151,7 +194,7 @@ def query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     """Run a ready-made query, and write its result to a new folder or show its first rows."""
     function = QUERIES[args.name]
     offered = {"settings": settings} | {section.name: getattr(settings, section.name) for section in fields(settings)}
-    taken = inspect.signature(function).parameters if args.settings else ()
+    taken = inspect.signature(function).parameters
     result = function(spark, args.data, **{name: value for name, value in offered.items() if name in taken})
     if args.output:
         result.write.parquet(args.output)
@@ -182,6 +225,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(uploads, "data", "output")
     add(gate, "files", "output")
     add(weekly, "data", "output")
+    add(build, "data", "output")
+    add(baseline, "data", "output").add_argument("feed", choices=MEASURES)
+    add(check, "data", "statistics").add_argument("feed", choices=MEASURES)
+    add(retrain, "table", "registry").add_argument("--version", required=True, type=int, help="its number, from 1")
     training = add(train, "table", "output")
     kind = training.add_mutually_exclusive_group()
     kind.add_argument("--tune", action="store_true", help="search the boosting settings")

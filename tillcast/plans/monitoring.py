@@ -9,35 +9,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.jobs.monitoring import check_new_data, save_training_statistics
 from tillcast.models.evaluation import daily_alerts, score_stores
 from tillcast.operators.baselines import same_day_last_week
 from tillcast.operators.drift import check_mean_shift, kolmogorov_smirnov, monthly_drift, training_statistics
 from tillcast.operators.frames import numeric_columns, union_labeled
 from tillcast.operators.rollups import STORE_DAY, daily_revenue, has_all
-from tillcast.operators.schema_checks import check_schema
 from tillcast.operators.series import STORE_SALES
 from tillcast.plans import MEASURES, TRAINING_CUTOFF
 from tillcast.plans.sales import sales_training_table
 from tillcast.session import run_together
-from tillcast.settings import MonitoringSettings, TableRules
+from tillcast.settings import MonitoringSettings
 from tillcast.sources.feeds import read_as_stored, read_feed
-from tillcast.sources.layout import write_table
 from tillcast.sources.scratch import scratch_folder
 
 _WATCHED_FEEDS = ("product_sales", "customer_traffic")
 _SHIFT_COLUMNS = ("column_name", "n_train", "n_new", "train_mean", "train_std", "new_mean", "shifted")
 
 
-def prediction_data_check(spark: SparkSession, data_dir: str, cutoff: datetime.date = TRAINING_CUTOFF) -> DataFrame:
+def prediction_data_check(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = TRAINING_CUTOFF, statistics_dir: str | None = None
+) -> DataFrame:
     """Store the feeds' training statistics; then check the new rows' schema, and flag the means that have shifted."""
-    folder = scratch_folder(spark, "training-statistics")
+    folder = statistics_dir or scratch_folder(spark, "training-statistics")
 
     def check(feed: str) -> DataFrame:
-        training, measures = read_feed(spark, data_dir, feed).where(F.col("date") < cutoff), MEASURES[feed]
-        statistics = write_table(training_statistics(training, measures), f"{folder}/{feed}")
-        types = dict(training.select("date", *measures).dtypes)
-        delivered = check_schema(read_as_stored(spark, data_dir, feed), TableRules(tuple(types), types)).valid_table()
-        return check_mean_shift(delivered.where(F.col("date") >= cutoff), statistics, measures)
+        training = read_feed(spark, data_dir, feed).where(F.col("date") < cutoff)
+        save_training_statistics(training, MEASURES[feed], f"{folder}/{feed}")
+        return check_new_data(read_as_stored(spark, data_dir, feed), f"{folder}/{feed}", F.col("date") >= cutoff)
 
     return _for_watched_feeds(spark, check).drop("n_train", "n_new")
 
