@@ -21,6 +21,8 @@ from string import punctuation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.sources.scratch import materialize
+
 _BACKSLASH = "\\"
 
 
@@ -151,21 +153,21 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
     ``turns_sha256`` covers role, newline, text and newline of each of the ``n_turns`` parsed turns. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the mask, and ``formatted_chars`` counts the rendered code points. A
-    digest cannot be put together from parts, so this step does hold each conversation in one row.
+    digest cannot be put together from parts, so the few conversations that have several are gathered here.
     """
-    parts = formatted.select(
-        "conv_id",
-        F.struct(
-            F.isnull("part").alias("unnumbered"),
-            "part",
-            template.parse(F.col("text")).alias("turns"),
-            template.masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
-        ).alias("part"),
-        F.length("text").alias("chars"),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("part")).alias("parts"), F.sum("chars").alias("formatted_chars")
+    part = F.struct(
+        F.isnull("part").alias("unnumbered"),
+        "part",
+        template.parse(F.col("text")).alias("turns"),
+        template.masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
+    chars = F.length("text").cast("long")
+    split = formatted.groupBy(F.col("conv_id").alias("split_id")).count().where("count > 1")
+    split, is_split = materialize(split, "long-conversations"), F.col("conv_id").eqNullSafe(F.col("split_id"))
+    single = formatted.join(split, is_split, "left_anti").select("conv_id", F.array(part), chars)
+    gathered = formatted.join(split, is_split, "left_semi").groupBy("conv_id")
+    gathered = gathered.agg(F.sort_array(F.collect_list(part)), F.sum(chars))
+    whole = single.union(gathered).toDF("conv_id", "parts", "formatted_chars")
     turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
     lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return whole.select(
