@@ -86,10 +86,12 @@ def gather_evenly(df: DataFrame, period: Column) -> DataFrame:
     """
     counts = dict(df.groupBy(period).count().collect())
     splits = [f"{key}, {math.ceil(rows / ROWS_PER_WRITER)}" for key, rows in counts.items() if rows > ROWS_PER_WRITER]
-    parts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(splits)})"), period), F.lit(1))
-    salt = [F.monotonically_increasing_id() % parts] if splits else []
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(counts.values()) / ROWS_PER_WRITER))
-    return df.repartition(tasks, period, *salt)
+    if not splits:
+        return df.repartition(tasks, period)
+    parts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(splits)})"), period), F.lit(1))
+    # Sorting first makes a task that is run again, after its executor was lost, deal its rows the same way.
+    return df.sortWithinPartitions(*df.columns).repartition(tasks, period, F.monotonically_increasing_id() % parts)
 
 
 def join_lookup(
