@@ -101,7 +101,9 @@ def frequent_identifiers(documents: DataFrame, count: int = 4_000, text_column:
 
     tallies = documents.select(utf8(text_column).alias("text")).mapInArrow(tally, "word string, count long")
     totals = tallies.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    return [row.word for row in totals.orderBy(F.desc("count"), "word").limit(count).collect()]
+    # Aggregating merges the best words of all partitions on an executor, so that only the final list comes back.
+    best = totals.select((-F.col("count")).alias("rarity"), "word").orderBy("rarity", "word").limit(count)
+    return best.agg(F.sort_array(F.collect_list(F.struct("rarity", "word")))["word"]).first()[0]
 
 
 @dataclass(frozen=True)
