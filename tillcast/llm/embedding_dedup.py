@@ -94,7 +94,9 @@ def _audited_search(vectors: DataFrame, min_cosine: float, settings: GraphSettin
     count = vectors.count()
     if not count:
         return vectors.selectExpr("id", "0L AS links", "id AS root"), 1.0
-    sample = vectors.orderBy(F.xxhash64("id")).limit(settings.sample_rows).toArrow()
+    # Without the filter, every partition would send a whole sample of its own to choose from.
+    drawn = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(count)) < settings.sample_rows)
+    sample = drawn.orderBy(F.xxhash64("id")).limit(settings.sample_rows).toArrow()
     shards = math.ceil(count * settings.overlap / settings.shard_rows)
     clusters = Clusters.fit(directions(matrix(sample["vector"])), shards)
     while True:
