@@ -18,7 +18,7 @@ def build_from_delivered_files(spark: SparkSession, data_dir: str, report_dir: s
     ``file_rows`` and ``file_passed`` describe the sales files of each row's date, so that a reader can decide what to
     trust. The files may store dates in nanoseconds and numbers in any type. An unreadable one fails the job.
     """
-    delivery = Delivery.survey(spark, feed_path(data_dir, "product_sales"))
+    delivery = Delivery.inspect(spark, feed_path(data_dir, "product_sales"))
     verdict = judge_delivery(delivery, report_dir)
     verdict.raise_if_unreadable()
     days = verdict.report.groupBy(F.col("file_date").alias("date"))

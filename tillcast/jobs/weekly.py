@@ -58,7 +58,7 @@ class WeeklyRun:
 
     def validate(self) -> None:
         """Check the files as they were delivered; landed copies would hide an absent column or an empty file."""
-        delivery = Delivery.survey(self.spark, feed_path(self.data_dir, "product_sales"))
+        delivery = Delivery.inspect(self.spark, feed_path(self.data_dir, "product_sales"))
         verdict = judge_delivery(delivery, f"{self.output_dir}/validation")
         if self.settings.strict:
             verdict.raise_if_failed()

@@ -54,7 +54,7 @@ def read_delivered(spark: SparkSession, path: str, schema: StructType, folders:
     except (Py4JJavaError, PySparkException):
         if not files.exists(spark, path):
             raise
-        return Delivery.survey(spark, path, folders).read(schema).drop("file")
+        return Delivery.inspect(spark, path, folders).read(schema).drop("file")
     return _read_layout(spark.read, paths, layout, schema)
 
 
@@ -71,7 +71,7 @@ class Delivery:
     footers: DataFrame
 
     @classmethod
-    def survey(cls, spark: SparkSession, path: str, folders: Sequence[str] = ()) -> Delivery:
+    def inspect(cls, spark: SparkSession, path: str, folders: Sequence[str] = ()) -> Delivery:
         """Only years and months are listed here. Tasks list the folders below them, and read the footers."""
         path = files.qualified(spark, path)
         root, _, name = path.rpartition("/") if files.is_file(spark, path) else (path, "", "")

@@ -50,11 +50,11 @@ class GateVerdict:
 
 def run_gate(spark: SparkSession, folder: str, report_dir: str) -> GateVerdict:
     """Check the files under ``folder``, and write the per-file report and its totals to ``report_dir``."""
-    return judge_delivery(Delivery.survey(spark, folder), report_dir)
+    return judge_delivery(Delivery.inspect(spark, folder), report_dir)
 
 
 def judge_delivery(delivery: Delivery, report_dir: str) -> GateVerdict:
-    """:func:`run_gate` for files that have already been surveyed."""
+    """:func:`run_gate` for files that have already been inspected."""
     report = write_table(check_sales_files(delivery), f"{report_dir}/files")
     issues = F.when(F.col("passed"), 0).otherwise(F.size(F.split("issues", ",")))
     totals = report.agg(
