@@ -6,6 +6,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -97,9 +98,10 @@ def test_odd_texts_get_the_tokens_of_the_tokenizer(table, tokenizer_dir, name):
 def test_words_encoded_one_by_one_get_the_ids_of_whole_texts(tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
     encode = text_encoder(tokenizer)
+    words = st.tuples(st.text(st.characters(max_codepoint=0x24F, categories=["L"])), st.text(punctuation)).map("".join)
 
     @settings(max_examples=500, deadline=None)
-    @given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x24F, categories=["L"]))).map(" ".join))
+    @given(st.lists(st.text() | words).map(" ".join))
     def check(text):
         assert encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
 

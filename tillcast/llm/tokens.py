@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache, partial
+from string import punctuation
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,7 @@ from tillcast.llm.word_memo import IDS, WordMemo
 
 _SPACING_PROBE = " One tWo\tthree.\n4 , fünf\r\n\x0b\x0cÉté  's "
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_REMEMBERED_ENDINGS = 1_024
 
 
 def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
@@ -37,29 +40,36 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
     """Normalizing and splitting cost three times what the model does, so words of plain letters go straight to it."""
-    spellings = _plain_letters(tokenizer)
+    spellings, marks = _plain_characters(tokenizer)
     is_plain, respelled, tokenize = set(spellings).issuperset, str.maketrans(spellings), tokenizer.model.tokenize
 
+    def in_full(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    ending = lru_cache(_REMEMBERED_ENDINGS)(in_full)
+
     def encode(word: str) -> list[int]:
-        if word and is_plain(word):
-            return [token.id for token in tokenize(word.translate(respelled))]
-        return tokenizer.encode(word, add_special_tokens=False).ids
+        stem = word.rstrip(marks)
+        if stem and is_plain(stem):
+            return [token.id for token in tokenize(stem.translate(respelled))] + ending(word[len(stem) :])
+        return in_full(word)
 
     return lambda words: pa.array(list(map(encode, words)), IDS)
 
 
-def _plain_letters(tokenizer: Tokenizer) -> dict[str, str]:
-    """How the model sees each Latin letter that never splits a word and is spelled the same anywhere in it."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
-        return {}
+def _plain_characters(tokenizer: Tokenizer) -> tuple[dict[str, str], str]:
+    """How the model sees each Latin letter that never splits a word, and the punctuation that always ends one."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or any(map(str.isalpha, added)):
+        return {}, ""
+    parts, reserved = partial(_prepared, tokenizer), set("".join(added))
+    alone = {letter: "".join(parts(letter)) for letter in _LATIN_LETTERS}
+    probes = {letter: f"{letter}a{letter}Z{letter}{letter}" for letter in alone}
+    letters = [letter for letter, probe in probes.items() if parts(probe) == ["".join(map(alone.get, probe))]]
+    marks = [mark for mark in punctuation if mark not in reserved and parts(f"a{mark}") == parts("a") + parts(mark)]
+    return {letter: alone[letter] for letter in letters}, "".join(marks)
 
-    def prepared(text: str) -> list[str]:
-        normal = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
-        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    alone = {letter: "".join(prepared(letter)) for letter in _LATIN_LETTERS}
-    probes = {letter: f"{letter}a{letter}Z{letter}{letter}" for letter in alone}
-    return {
-        letter: alone[letter] for letter, probe in probes.items() if prepared(probe) == ["".join(map(alone.get, probe))]
-    }
+def _prepared(tokenizer: Tokenizer, text: str) -> list[str]:
+    normal = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
