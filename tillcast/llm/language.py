@@ -6,17 +6,18 @@ letters in each, so the score of a mixed text is about the share of its main lan
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import flat_bytes, map_slices, offsets_of, strides, utf8, with_fields
 from tillcast.llm.byte_network import ByteNetwork
+from tillcast.llm.model_files import load_model, save_model
 
 UNDETERMINED = "und"
 
@@ -91,6 +92,17 @@ class LanguageIdentifier:
         with_letters = F.when(has_letter(text_column), utf8(text_column))
         return with_fields(documents, map_slices(with_letters, self._predict, "lang_pred string, score double"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write to a new folder."""
+        save_model(spark, path, {"languages": self.languages, **asdict(self.settings)}, self.network.parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        described, (embedding, *filters, filter_bias, output, output_bias) = load_model(spark, path)
+        languages, widths = tuple(described.pop("languages")), tuple(described.pop("widths"))
+        network = ByteNetwork(embedding, tuple(filters), filter_bias, output, output_bias)
+        return cls(languages, network, LanguageSettings(widths=widths, **described))
+
     def _predict(self, texts: pa.Array) -> pa.Array:
         # The first column stands for "undetermined", and wins only where there are no votes at all.
         votes = np.zeros((len(texts), 1 + len(self.languages)))

@@ -9,17 +9,18 @@ recognize shouting, markup or a repeated word in vocabulary that it has never se
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import map_slices, utf8
+from tillcast.llm.model_files import load_model, save_model
 
 # A shape writes capitals as A, digits as 0, and other letters and all non-ASCII bytes as a.
 _SHAPES = bytes.maketrans(
@@ -103,6 +104,15 @@ class QualityClassifier:
         """
         return documents.withColumn("score", map_slices(utf8(text_column), self._scores, "double"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write to a new folder."""
+        save_model(spark, path, {"bias": self.bias, "settings": asdict(self.settings)}, [self.ratios, self.weights])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        described, (ratios, weights) = load_model(spark, path)
+        return cls(ratios, weights, described["bias"], QualitySettings(**described["settings"]))
+
     def _scores(self, texts: pa.Array) -> pa.Array:
         rows = (ngram_indicators(text, self.settings) for text in texts.to_pylist())
         decisions = np.fromiter((self.weights.take(row) @ _unit(self.ratios.take(row)) for row in rows), np.float64)
