@@ -1,7 +1,8 @@
 """Ready-made queries over a corpus. Each takes a session and the folder of the tables, and returns a DataFrame.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url) and
-``embeddings`` (vec_id, embedding). Tokenizer files are looked up in ``$TOKENIZER_DIR`` unless a folder is given.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Tokenizer files are looked up in
+``$TOKENIZER_DIR`` unless a folder is given.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.chat import format_conversations
 from tillcast.llm.embedding_dedup import embedding_classes
 from tillcast.llm.language import LanguageIdentifier
 from tillcast.llm.packing import pack_pieces, tokenize_into_pieces
@@ -83,6 +85,11 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of the assistant's turns."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its tokens."""
     return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
