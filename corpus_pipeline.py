@@ -6,13 +6,20 @@ last return the columns of the documents, extra ones included. An empty table pa
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import queries
+from tillcast.llm.cli import add_options
 from tillcast.llm.language import has_letter
 from tillcast.llm.secret_scan import SecretScanner, frequent_identifiers
 from tillcast.llm.simhash import drop_near_copies
+from tillcast.session import build_session
+from tillcast.sources import files
+from tillcast.sources.layout import publish_table
 from tillcast.sources.scratch import materialize
 
 # Low enough to keep a text that is half one known language and half another.
@@ -68,6 +75,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep each stage's result in a folder of its name under ``output_dir``, and return them all.
+
+    A folder appears only once it is complete, and a stage that has one is skipped. So a stopped run resumes where it
+    was, and other documents need an ``output_dir`` of their own.
+    """
+    docs, results = queries.read_table(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        path = f"{output_dir}/{name}"
+        if not files.exists(spark, path):
+            publish_table(stage(spark, docs, data_dir), path)
+        docs = results[name] = spark.read.parquet(path)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the number of rows after each stage."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    add_options(parser)
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(build_session(options.master), options.data, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each text beside its whole row, where the columns that a model adds cannot replace any of the row's own."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
