@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 
 from tests.llm.support import smallest_reachable
-from tillcast.llm.embedding_dedup import GraphSettings, embedding_classes
+from tests.support import executed_plan
+from tillcast.llm.embedding_dedup import GraphSettings, _search, embedding_classes
 from tillcast.llm.proximity_graph import medoid, range_search, robust_prune
 from tillcast.llm.queries import embedding_near_duplicates
 from tillcast.llm.vectors import directions
@@ -63,6 +65,14 @@ def test_a_hot_clump_copies_and_a_chain(table):
     assert result["kept"].to_pylist() == [components[key] == key for key in range(len(points))]
 
 
+def test_building_and_searching_share_one_shuffle_of_the_vectors(spark, table, tmp_path):
+    rows = [(key, 1, [1.0, key / 100], [key % 2, 2]) for key in range(10)]
+    table(rows, "id long, copies long, vector array<float>, shards array<long>").write.parquet(str(tmp_path / "placed"))
+    found = _search(spark.read.parquet(str(tmp_path / "placed")), 0.9, GraphSettings())
+    assert sum(row.links for row in found.collect()) == 10 * 9
+    assert re.search(r"ReusedExchange.*\nOutput.*vector#", executed_plan(found))
+
+
 def test_pruning_drops_the_neighbors_that_another_one_covers():
     angles = np.radians([0, 10, 20, -15])
     points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)

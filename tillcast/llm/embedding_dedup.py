@@ -16,8 +16,9 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.llm.batches import map_slices, offsets_of, sizes_of
 from tillcast.llm.components import merge_labels, with_components
@@ -29,7 +30,12 @@ from tillcast.sources.scratch import materialize
 
 # The walk is in single precision, so it also proposes pairs this far below the threshold.
 _SINGLE_PRECISION_SLACK = 1e-4
-_AUDITED_AT_ONCE = 1_024
+# Whether a pair this close to the threshold links is a matter of rounding, so the audit does not ask for it.
+_DOUBLE_PRECISION_SLACK = 1e-12
+_AUDITED_AT_ONCE = 256
+
+_TILE = ("shard", "low_part", "high_part")
+_LISTS = pa.schema({"shard": pa.int64(), "id": pa.int64(), "neighbors": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -74,11 +80,9 @@ def embedding_classes(
     # Two hashes tell copies from other vectors, so that the rows can be matched again without moving their vectors.
     digest = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
     rows = rows.withColumn("digest", F.when(vector_length("vector") > 0, digest))
-    distinct = rows.dropna(subset="digest").groupBy("digest")
-    distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    distinct = materialize(distinct, "vectors")
-    found, recall = _audited_search(distinct.drop("digest"), min_cosine, settings)
-    counted = join_lookup(distinct.drop("vector"), found.groupBy("id").agg(F.sum("links").alias("links")), ["id"])
+    distinct, found, recall = _audited_search(rows.dropna(subset="digest"), min_cosine, settings)
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    counted = join_lookup(distinct.select("digest", "id", "copies"), links, ["id"])
     classes = with_components(counted, found.select("id", "root")).drop("id")
     component = F.coalesce("component_id", "id")
     return join_lookup(rows.drop("vector"), classes, ["digest"]).select(
@@ -90,65 +94,85 @@ def embedding_classes(
     )
 
 
-def _audited_search(vectors: DataFrame, min_cosine: float, settings: GraphSettings) -> tuple[DataFrame, float]:
-    count = vectors.count()
+def _distinct(rows: DataFrame) -> DataFrame:
+    copies = rows.groupBy("digest")
+    return copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+
+
+def _audited_search(rows: DataFrame, min_cosine: float, settings: GraphSettings) -> tuple[DataFrame, DataFrame, float]:
+    """The distinct vectors, what :func:`_search` found among them, and its recall."""
+    vectors, count = _distinct(rows), rows.agg(F.approx_count_distinct("digest")).first()[0]
     if not count:
-        return vectors.selectExpr("id", "0L AS links", "id AS root"), 1.0
+        return vectors, vectors.selectExpr("id", "0L AS links", "id AS root"), 1.0
     # Without the filter, every partition would send a whole sample of its own to choose from.
-    drawn = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(count)) < settings.sample_rows)
+    drawn = _distinct(rows.where(F.pmod(F.xxhash64("vector"), F.lit(count)) < settings.sample_rows))
     sample = drawn.orderBy(F.xxhash64("id")).limit(settings.sample_rows).toArrow()
     shards = math.ceil(count * settings.overlap / settings.shard_rows)
     clusters = Clusters.fit(directions(matrix(sample["vector"])), shards)
     while True:
-        found = materialize(_search(vectors, clusters, min_cosine, settings), "found")
-        recall = _recall(vectors, found, sample[: settings.audit_rows], min_cosine)
+        vectors = materialize(vectors.withColumn("shards", _nearest_shards(clusters, settings.overlap)), "vectors")
+        found = materialize(_search(vectors.drop("digest"), min_cosine, settings), "found")
+        recall = _recall(vectors.select("id", "copies", "vector"), found, sample[: settings.audit_rows], min_cosine)
         if recall >= settings.min_recall:
-            return found, recall
+            return vectors, found, recall
         if settings.overlap >= clusters.count and min(settings.degree, settings.beam) >= 2 * settings.part_rows:
             raise RuntimeError(f"The widest search reaches a recall of only {recall:.3f}")
         settings = settings.widened()
 
 
-def _search(vectors: DataFrame, clusters: Clusters, min_cosine: float, settings: GraphSettings) -> DataFrame:
-    """For each tile in which a vector has links: its ``id``, their number, and the smallest id it reaches there."""
-
-    def nearest_shards(batch: pa.Array) -> pa.Array:
-        shards = clusters.nearest(directions(matrix(batch, clusters.width)), settings.overlap)
+def _nearest_shards(clusters: Clusters, overlap: int) -> Column:
+    def nearest(vectors: pa.Array) -> pa.Array:
+        shards = clusters.nearest(directions(matrix(vectors, clusters.width)), overlap)
         return pa.ListArray.from_arrays(np.arange(len(shards) + 1) * shards.shape[1], shards.ravel())
 
-    def members(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", F.explode("shards"))
-
-    shards = map_slices(F.col("vector"), nearest_shards, "array<long>", slice_size=1 << 16)
-    placed = materialize(vectors.withColumn("shards", shards), "placed-vectors")
-    crowded = part_counts(members(placed), "shard", settings.part_rows)
-    part, tile = ["shard", "part"], ["shard", "low_part", "high_part"]
-    parts = spread(with_parts(members(placed), "shard", crowded).select(*part, "id", "vector"), part).groupBy(*part)
-    lists = parts.applyInArrow(lambda rows: _adjacency_lists(rows, settings), "id long, neighbors array<long>")
-    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbors"))).alias("neighbors"))
-    tiles = spread(pair_parts(with_parts(members(placed.join(united, "id")), "shard", crowded)), tile).groupBy(*tile)
-    return tiles.applyInArrow(
-        lambda rows: _search_tile(rows, min_cosine, settings.beam), "id long, links long, root long"
-    )
+    return map_slices(F.col("vector"), nearest, "array<long>", slice_size=1 << 16)
+
 
+def _search(vectors: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
+    """For each tile in which a vector has links: its ``id``, their number, and the smallest id it reaches there.
 
-def _adjacency_lists(part: pa.Table, settings: GraphSettings) -> pa.Table:
-    part = part.sort_by("id")
-    neighbors = robust_prune(directions(matrix(part["vector"])).astype(np.float32), settings.degree, settings.alpha)
-    chosen = neighbors >= 0
-    lists = pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), part["id"].to_numpy()[neighbors[chosen]])
-    return pa.table({"id": part["id"], "neighbors": lists})
+    Building and searching read the same shuffle of the vectors. Only adjacency lists move between the two.
+    """
+    members = vectors.withColumn("shard", F.explode("shards"))
+    crowded = part_counts(members, "shard", settings.part_rows)
 
+    def tiled(rows: DataFrame) -> GroupedData:
+        return spread(pair_parts(with_parts(rows, "shard", crowded)), _TILE).groupBy(*_TILE)
 
-def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+    tiles = tiled(members)
+    built = tiles.applyInArrow(lambda tile: _adjacency_lists(tile, settings), from_arrow_schema(_LISTS))
+    return tiles.cogroup(tiled(built)).applyInArrow(
+        lambda tile, lists: _search_tile(tile, lists, min_cosine, settings.beam), "id long, links long, root long"
+    )
+
+
+def _adjacency_lists(tile: pa.Table, settings: GraphSettings) -> pa.Table:
+    """Build the graph of a tile of one part, and address each edge to every ``shard`` that holds both its ends."""
+    if tile["low_part"][0] != tile["high_part"][0]:
+        return _LISTS.empty_table()
+    tile = tile.sort_by("id")
+    ids, shards = tile["id"].to_numpy(), matrix(tile["shards"])
+    neighbors = robust_prune(directions(matrix(tile["vector"])).astype(np.float32), settings.degree, settings.alpha)
+    occurring, codes = np.unique(shards, return_inverse=True)
+    is_member = np.zeros((len(ids), len(occurring)), bool)
+    np.put_along_axis(is_member, codes, True, axis=1)
+    # By vector, by shard of that vector, and by neighbor.
+    shared = is_member[neighbors[:, None, :], codes[:, :, None]] & (neighbors >= 0)[:, None, :]
+    sizes, targets = shared.sum(axis=2).ravel(), np.broadcast_to(ids[neighbors][:, None, :], shared.shape)[shared]
+    lists = pa.ListArray.from_arrays(offsets_of(sizes), targets)
+    return pa.table([shards.ravel(), ids.repeat(shards.shape[1]), lists], schema=_LISTS).filter(sizes > 0)
+
+
+def _search_tile(tile: pa.Table, lists: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     tile = tile.sort_by("id")
     ids, copies, vectors = tile["id"].to_numpy(), tile["copies"].to_numpy(), matrix(tile["vector"]).astype(np.float64)
-    proposed = _propose(tile, directions(vectors).astype(np.float32), min_cosine - _SINGLE_PRECISION_SLACK, beam)
+    points, adjacent = directions(vectors).astype(np.float32), _united(lists, tile["id"])
+    proposed = _propose(tile, points, adjacent, min_cosine - _SINGLE_PRECISION_SLACK, beam)
     shards = matrix(tile["shards"])
     for earlier in set(shards[shards < tile["shard"][0].as_py()].tolist()):
         met = np.flatnonzero((shards == earlier).any(axis=1))
         proposed[np.ix_(met, met)] = False
-    left, right = np.triu(proposed | proposed.T, 1).nonzero()
+    left, right = np.divmod(np.flatnonzero(np.triu(proposed | proposed.T, 1)), len(ids))
     lengths = row_lengths(vectors)
     verified = paired_products(vectors, left, vectors, right) / (lengths[left] * lengths[right]) >= min_cosine
     left, right = left[verified], right[verified]
@@ -157,18 +181,26 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     return pa.table({"id": ids, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
 
 
-def _propose(tile: pa.Table, points: np.ndarray, min_cosine: float, beam: int) -> np.ndarray:
-    """Let the tile's higher part search the graph of its lower part, whose edges are followed in both directions."""
-    askers, nodes = (np.flatnonzero(pc.equal(tile["part"], tile[end])) for end in ("high_part", "low_part"))
-    proposed, adjacent = np.zeros((2, len(points), len(points)), bool)
-    sources = np.repeat(np.arange(len(points)), sizes_of(tile["neighbors"]))
-    targets = pc.index_in(pc.list_flatten(tile["neighbors"]), tile["id"]).fill_null(-1).to_numpy()
+def _united(lists: pa.Table, ids: pa.ChunkedArray) -> np.ndarray:
+    """The union of the adjacency ``lists`` from all shards, as flags between ``ids``. Edges lead both ways."""
+    sources = pc.index_in(lists["id"], ids).to_numpy().repeat(sizes_of(lists["neighbors"]))
+    targets = pc.index_in(pc.list_flatten(lists["neighbors"]), ids).fill_null(-1).to_numpy()
     sources, targets = sources[targets >= 0], targets[targets >= 0]
+    adjacent = np.zeros((len(ids), len(ids)), bool)
     adjacent[sources, targets] = adjacent[targets, sources] = True
+    return adjacent
+
+
+def _propose(tile: pa.Table, points: np.ndarray, adjacent: np.ndarray, min_cosine: float, beam: int) -> np.ndarray:
+    """Let the tile's higher part search the graph of its lower part."""
+    askers, nodes = (np.flatnonzero(pc.equal(tile["part"], tile[end])) for end in ("high_part", "low_part"))
+    proposed = np.zeros_like(adjacent)
     if len(nodes):
         graph, starts = adjacent[nodes].take(nodes, axis=1), adjacent[askers].take(nodes, axis=1)
         starts[:, medoid(points[nodes])] = True
-        proposed[np.ix_(askers, nodes)] = range_search(points[nodes], graph, points[askers], starts, min_cosine, beam)
+        found = range_search(points[nodes], graph, points[askers], starts, min_cosine, beam)
+        rows, columns = np.divmod(np.flatnonzero(found), len(nodes))
+        proposed[askers[rows], nodes[columns]] = True
     return proposed
 
 
@@ -178,17 +210,16 @@ def _recall(vectors: DataFrame, found: DataFrame, audited: pa.Table, min_cosine:
     It is taken over all links and as a mean over the vectors, and the lower counts, so that one large clump can neither
     hide missed pairs nor be hidden by them.
     """
-    audited_ids, probes = audited["id"].to_numpy(), matrix(audited["vector"]).astype(np.float64)
+    audited_ids, audited_vectors = audited["id"].to_numpy(), matrix(audited["vector"])
 
     def count_by_brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, probe_lengths = np.zeros(len(probes), np.int64), row_lengths(probes)
+        links, probes = np.zeros(len(audited_ids), np.int64), directions(audited_vectors)
         for batch in batches:
             for start in range(0, len(batch), _AUDITED_AT_ONCE):
                 some = batch[start : start + _AUDITED_AT_ONCE]
-                others = matrix(some["vector"], probes.shape[1]).astype(np.float64)
-                cosines = probes @ others[:, : probes.shape[1]].T
-                cosines /= np.outer(probe_lengths, row_lengths(others))
-                rows, columns = (cosines >= min_cosine).nonzero()
+                others = directions(matrix(some["vector"], probes.shape[1]))[:, : probes.shape[1]]
+                linked = probes @ others.T >= min_cosine + _DOUBLE_PRECISION_SLACK
+                rows, columns = np.divmod(np.flatnonzero(linked), len(others))
                 foreign = audited_ids[rows] != some["id"].to_numpy()[columns]
                 np.add.at(links, rows[foreign], some["copies"].to_numpy()[columns[foreign]])
         yield pa.record_batch({"id": audited_ids, "true_links": links}).filter(links > 0)

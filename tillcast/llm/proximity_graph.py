@@ -59,17 +59,29 @@ def robust_prune(points: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     than to itself. Those that are merely closer wait until no others remain, which keeps edges out of dense clumps.
     """
     distances = np.maximum(2 - 2 * points @ points.T, 0)
-    discard_within, deferred = distances / np.float32(alpha**2), distances + _BEYOND_ALL
-    queue, discarded, everyone = distances.copy(), 2 * _BEYOND_ALL, np.arange(len(points))
-    queue[everyone, everyone] = discarded
-    neighbors = np.full((len(points), min(degree, len(points))), -1)
+    groups = np.array_split(np.arange(len(points)), math.ceil(len(points) / _ROWS_AT_ONCE))
+    return np.concatenate([_prune(distances, nodes, min(degree, len(points)), alpha) for nodes in groups])
+
+
+def _prune(distances: np.ndarray, nodes: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+    """The neighbors of ``nodes``. A candidate is covered while the closest chosen neighbor is within its ``reach``."""
+    own, rows = distances[nodes], np.arange(len(nodes))
+    reach, closest = own.copy(), np.full_like(own, _BEYOND_ALL)
+    closest[rows, nodes] = 0
+
+    def nearest_uncovered(some: slice | np.ndarray) -> np.ndarray:
+        queue = (closest[some] <= reach[some]) * _BEYOND_ALL
+        nearest = np.maximum(queue, own[some], out=queue).argmin(axis=1)
+        return np.where(queue[np.arange(len(queue)), nearest] < _BEYOND_ALL, nearest, -1)
+
+    neighbors = np.full((len(nodes), degree), -1)
     for place in neighbors.T:
-        nearest = queue.argmin(axis=1)
-        place[:] = np.where(queue[everyone, nearest] < discarded, nearest, -1)
-        queue[everyone, nearest] = discarded
-        from_nearest = distances[nearest]
-        np.maximum(queue, (from_nearest <= distances) * deferred, out=queue)
-        queue[from_nearest <= discard_within] = discarded
+        place[:] = nearest_uncovered(slice(None))
+        if len(exhausted := np.flatnonzero(place < 0)):
+            reach[exhausted] = own[exhausted] / np.float32(alpha**2)
+            place[exhausted] = nearest_uncovered(exhausted)
+        np.minimum(closest, distances[place], out=closest)
+        closest[rows, place] = 0
     return neighbors
 
 
@@ -86,7 +98,8 @@ def range_search(
     The search list expands with the range: it holds every point found in range and the ``beam`` best beyond it. A walk
     ends when all of them have been followed. ``adjacent``, ``starts`` and the result have one flag per point in a row.
     """
-    edges = np.packbits(adjacent, axis=1)
+    edges = np.packbits(np.pad(adjacent, [(0, 0), (0, -len(points) % 64)]).ravel()).view(np.uint64)
+    edges = edges.reshape(len(points), -1)
     found = np.zeros(starts.shape, bool)
     for first in range(0, len(queries), _ROWS_AT_ONCE):
         some = slice(first, first + _ROWS_AT_ONCE)
@@ -97,21 +110,28 @@ def range_search(
 def _walk(
     points: np.ndarray, edges: np.ndarray, queries: np.ndarray, fresh: np.ndarray, min_cosine: float, beam: int
 ) -> np.ndarray:
-    cosines = np.full(fresh.shape, -np.inf, points.dtype)
-    seen, followed = np.zeros_like(fresh), np.zeros_like(fresh)
-    while fresh.any():
-        rows, nodes = np.divmod(np.flatnonzero(fresh), len(points))
-        cosines[rows, nodes] = paired_products(queries, rows, points, nodes)
-        seen |= fresh
-        beyond = np.where(cosines < min_cosine, cosines, -np.inf)
-        listed = seen & (cosines >= np.sort(beyond, axis=1)[:, [-beam]])
-        rows, nodes = np.divmod(np.flatnonzero(listed & ~followed), len(points))
-        followed |= listed
-        firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-        reached = np.zeros((len(queries), edges.shape[1]), np.uint8)
-        reached[rows[firsts]] = np.bitwise_or.reduceat(edges[nodes], firsts)
-        fresh = np.unpackbits(reached, axis=1, count=len(points)).view(bool) & ~seen
-    return cosines >= min_cosine
+    """All walks take their steps together. ``best`` holds each one's highest cosines beyond the range, rising."""
+    found, seen = np.zeros(fresh.shape, bool), np.packbits(fresh, axis=1)
+    best, walking = np.full((len(queries), beam), -np.inf), np.arange(len(queries))
+    while len(flags := np.flatnonzero(fresh)):
+        rows = flags // len(points)
+        nodes = flags - rows * len(points)
+        places = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(walking)))[rows]
+        cosines = paired_products(queries[walking], rows, points, nodes)
+        within = cosines >= min_cosine
+        found[walking[rows[within]], nodes[within]] = True
+        beyond = np.full((len(walking), places.max() + 1), -np.inf)
+        beyond[rows, places] = np.where(within, -np.inf, cosines)
+        best = np.sort(np.hstack([best, beyond]), axis=1)[:, -beam:]
+        listed = np.flatnonzero(cosines >= best[:, 0][rows])
+        if not len(listed):
+            break
+        going_on, firsts = np.unique(rows[listed], return_index=True)
+        walking, best, seen = walking[going_on], best[going_on], seen[going_on]
+        reached = np.bitwise_or.reduceat(edges[nodes[listed]], firsts).view(np.uint8)[:, : seen.shape[1]] & ~seen
+        seen |= reached
+        fresh = np.unpackbits(reached, axis=1, count=len(points)).view(bool)
+    return found
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
