@@ -12,10 +12,11 @@ import xxhash
 
 from tests.llm.support import smallest_reachable
 from tests.support import column
-from tillcast.llm.anchor_covering import replicate, spanning_links
+from tillcast.llm.anchor_covering import cheapest_blocks, replicate, spanning_links, split_bits
 from tillcast.llm.components import with_components
 from tillcast.llm.queries import simhash_near_duplicates
 from tillcast.llm.simhash import drop_near_copies, simhash
+from tillcast.llm.tiles import pair_parts, with_host_parts
 
 FINGERPRINTS = "id long, fingerprint long"
 
@@ -51,24 +52,41 @@ def test_fingerprints_of_odd_texts(table):
     assert [value % 2**64 for value in column(rows, "bits", "place")] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize("distance", [0, 1, 3, 4, 6])
-def test_every_close_fingerprint_reaches_a_home_of_the_other(table, distance):
+@pytest.mark.parametrize(("distance", "blocks"), [(0, 3), (1, 3), (3, 3), (4, 3), (6, 3), (0, 2), (3, 2), (4, 2)])
+def test_every_close_fingerprint_reaches_a_home_of_the_other(table, distance, blocks):
     rng = random.Random(distance)
     originals = [flipped(0, 32, rng) for _ in range(500)]
     rows = list(enumerate(originals + [flipped(value, distance, rng) for value in originals]))
     homes, anchors = defaultdict(set), defaultdict(set)
-    for row in replicate(table(rows, FINGERPRINTS), distance).toArrow().to_pylist():
+    for row in replicate(table(rows, FINGERPRINTS), distance, blocks).toArrow().to_pylist():
         anchors[row["id"]].add(row["anchor"])
         homes[row["id"]].update([row["anchor"]] * row["at_home"])
     assert all(homes[key] & anchors[key + 500] for key in range(500))
 
 
-def test_a_crowded_anchor_is_split_and_loses_no_link(table):
+def test_a_large_corpus_gets_wider_blocks_and_so_more_anchors():
+    assert [cheapest_blocks(count, 4) for count in (0, 10**8, 10**9, 10**11)] == [3, 3, 2, 2]
+    assert [round(sum(block.replicas for block in split_bits(blocks, 4))) for blocks in (3, 2)] == [32, 188]
+    assert sum(block.replicas / block.anchors for block in split_bits(2, 4)) < 1 / 700_000
+
+
+def test_the_guests_of_a_crowded_anchor_are_not_copied_to_meet_each_other(table):
+    members = table([(key, 1, key < 10) for key in range(1_000)], "id long, anchor long, at_home boolean")
+    tiles = defaultdict(set)
+    for row in pair_parts(with_host_parts(members, "anchor", "at_home", part_rows=50)).collect():
+        tiles[row.low_part, row.high_part].add(row.id)
+    assert all(ids >= set(range(10)) and len(ids) <= 100 for ids in tiles.values())
+    assert sorted(key for ids in tiles.values() for key in ids if key >= 10) == list(range(10, 1_000))
+
+
+@pytest.mark.parametrize("blocks", [3, 2])
+def test_a_crowded_anchor_is_split_and_loses_no_link(table, blocks):
     rng = random.Random(5)
     centers = [flipped(0, 32, rng) for _ in range(40)]
     values = list({flipped(center, rng.randrange(6), rng) for center in centers * 3 + centers[:1] * 300})
     linked = np.zeros((len(values), len(values)), bool)
-    for a, b in spanning_links(table(list(enumerate(values)), FINGERPRINTS), 4, part_rows=50).distinct().collect():
+    links = spanning_links(table(list(enumerate(values)), FINGERPRINTS), 4, part_rows=50, blocks=blocks)
+    for a, b in links.distinct().collect():
         linked[a, b] = linked[b, a] = True
     ids = range(len(values))
     assert smallest_reachable(ids, linked) == smallest_reachable(ids, within(values, 4))

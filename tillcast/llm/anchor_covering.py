@@ -6,14 +6,17 @@ that near, and each anchor compares the words at home there with all that it rec
 MapReduce", 2012).
 
 One code over all 64 bits would either need some 100,000 replicas of each fingerprint or compare a large share of all
-pairs. Three blocks of bits are therefore covered separately, and the distance is shared out so that a close pair must
-stay within the share of at least one block. No pair is missed. Distance 4 takes 32 replicas, and compares about one in
-5,000 unrelated pairs.
+pairs. Blocks of bits are therefore covered separately, and the distance is shared out so that a close pair must stay
+within the share of at least one block. No pair is missed, so the number of blocks only decides the cost. At distance 4,
+three blocks take 32 replicas and compare about one in 5,000 unrelated pairs. Two take 188 and compare one in 700,000,
+which pays from some 400 million distinct fingerprints on.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, pairwise
 from operator import xor
@@ -25,27 +28,95 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.batches import offsets_of, sizes_of
 from tillcast.llm.components import merge_labels
-from tillcast.llm.tiles import pair_parts, part_counts, with_parts
+from tillcast.llm.tiles import pair_parts, with_host_parts
 from tillcast.operators.frames import spread
 
-# The first bit and the width of each block.
-_BLOCKS = ((0, 22), (22, 21), (43, 21))
-
-# The code is the Hamming code with four check bits, lengthened to a block by repeating its parity-check columns.
-_CHECK_BITS = 4
+_FINGERPRINT_BITS = 64
 _COVERING_RADIUS = 1
+_BLOCK_COUNTS = (3, 2)
 
+# Shuffling one replica is taken to cost as much as this many comparisons.
+_COMPARISONS_PER_REPLICA = 500
 _COMPARISONS_AT_ONCE = 1 << 20
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int = 16_384) -> DataFrame:
+@dataclass(frozen=True)
+class Block:
+    """Consecutive bits of a fingerprint, and the ``distance`` within them up to which two fingerprints must meet.
+
+    Its code is the longest Hamming code that fits, lengthened to the ``width`` by repeating its parity-check columns.
+    """
+
+    first_bit: int
+    width: int
+    distance: int
+
+    @property
+    def check_bits(self) -> int:
+        return (self.width + 1).bit_length() - 1
+
+    @property
+    def anchors(self) -> int:
+        return 1 << (self.width - self.check_bits)
+
+    @property
+    def reach(self) -> int:
+        return _COVERING_RADIUS + self.distance
+
+    @property
+    def replicas(self) -> float:
+        """The mean number of anchors within reach of a word."""
+        return sum(math.comb(self.width, weight) for weight in range(self.reach + 1)) / (1 << self.check_bits)
+
+    def word(self, fingerprint: Column) -> Column:
+        return F.shiftrightunsigned(fingerprint, self.first_bit).bitwiseAND((1 << self.width) - 1)
+
+    def flips(self, word: Column) -> Column:
+        """The masks that turn ``word`` into an anchor within reach, lightest first. They depend on its syndrome."""
+        by_syndrome: list[list[str]] = [[] for _ in range(1 << self.check_bits)]
+        for weight in range(self.reach + 1):
+            for bits in combinations(range(self.width), weight):
+                by_syndrome[reduce(xor, map(self._check_column, bits), 0)].append(f"{sum(1 << bit for bit in bits)}L")
+        table = ", ".join(f"array({', '.join(masks)})" for masks in by_syndrome)
+        return F.expr(f"array({table})")[self._syndrome(word)]
+
+    def _check_column(self, bit: int) -> int:
+        return bit % ((1 << self.check_bits) - 1) + 1
+
+    def _syndrome(self, word: Column) -> Column:
+        def parity(row: int) -> Column:
+            checked = sum(1 << bit for bit in range(self.width) if self._check_column(bit) >> row & 1)
+            return F.bit_count(word.bitwiseAND(checked)) % 2
+
+        return sum(parity(row) * (1 << row) for row in range(self.check_bits))
+
+
+def split_bits(blocks: int, max_distance: int) -> list[Block]:
+    """Blocks of nearly equal width. A pair beyond the distance of every one differs in over ``max_distance`` bits."""
+    if max_distance < 0:
+        raise ValueError("The distance cannot be negative")
+    if blocks not in _BLOCK_COUNTS:
+        raise ValueError(f"The number of blocks must be one of {_BLOCK_COUNTS}")
+    runs = np.array_split(np.arange(_FINGERPRINT_BITS), blocks)[: max_distance + 1]
+    return [Block(int(bits[0]), len(bits), (max_distance - number) // blocks) for number, bits in enumerate(runs)]
+
+
+def cheapest_blocks(fingerprint_count: int, max_distance: int) -> int:
+    """The number of blocks at which shuffling and comparing so many unrelated fingerprints cost least together."""
+
+    def cost(block: Block) -> float:
+        return block.replicas * (_COMPARISONS_PER_REPLICA + fingerprint_count / block.anchors)
+
+    return min(_BLOCK_COUNTS, key=lambda blocks: sum(map(cost, split_bits(blocks, max_distance))))
+
+
+def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int = 16_384, blocks: int = 3) -> DataFrame:
     """Links ``(a, b)`` between the ids of distinct ``(id, fingerprint)`` rows.
 
-    They connect exactly what all pairs within ``max_distance`` bits would connect, but an anchor gives at most one per
+    They connect exactly what all pairs within ``max_distance`` bits would connect, but a tile gives at most one per
     fingerprint. An anchor that receives more than ``part_rows`` is compared part against part, by several tasks.
     """
-    replicas = replicate(fingerprints, max_distance)
-    tiled = pair_parts(with_parts(replicas, "anchor", part_counts(replicas, "anchor", part_rows)))
+    tiled = pair_parts(with_host_parts(replicate(fingerprints, max_distance, blocks), "anchor", "at_home", part_rows))
     tile = ["anchor", "low_part", "high_part"]
     tiles = (
         spread(tiled.select(*tile, "id", "fingerprint", "at_home"), tile)
@@ -56,41 +127,17 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int =
     return tiles.select("members").mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
 
 
-def replicate(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def replicate(fingerprints: DataFrame, max_distance: int, blocks: int = 3) -> DataFrame:
     """One row per fingerprint and ``anchor`` that must see it; ``at_home`` marks the nearest anchor of each block."""
-    if max_distance < 0:
-        raise ValueError("The distance cannot be negative")
-    blocks = []
-    for number, (first_bit, width) in enumerate(_BLOCKS[: max_distance + 1]):
-        # The shares, each plus one, add up to more than the distance, so no close pair exceeds them all.
-        share = (max_distance - number) // len(_BLOCKS)
-        word = F.shiftrightunsigned("fingerprint", first_bit).bitwiseAND((1 << width) - 1)
-        table = ", ".join(f"array({', '.join(map(str, flips))})" for flips in _flips(width, _COVERING_RADIUS + share))
-        flips = F.expr(f"array({table})")[_syndrome(word, width)]
-        blocks.append(F.struct((word + (number << 32)).alias("word"), flips.alias("flips")))
-    words = fingerprints.select("id", "fingerprint", F.inline(F.array(*blocks)))
+    covered = []
+    for number, block in enumerate(split_bits(blocks, max_distance)):
+        word = block.word(F.col("fingerprint"))
+        covered.append(F.struct((word + (number << 32)).alias("word"), block.flips(word).alias("flips")))
+    words = fingerprints.select("id", "fingerprint", F.inline(F.array(*covered)))
     flipped = words.select("id", "fingerprint", "word", F.posexplode("flips").alias("rank", "flip"))
     return flipped.selectExpr("id", "fingerprint", "word ^ flip AS anchor", "rank = 0 AS at_home")
 
 
-def _check_column(bit: int) -> int:
-    return bit % ((1 << _CHECK_BITS) - 1) + 1
-
-
-def _syndrome(word: Column, width: int) -> Column:
-    masks = (sum(1 << bit for bit in range(width) if _check_column(bit) >> row & 1) for row in range(_CHECK_BITS))
-    return sum(F.bit_count(word.bitwiseAND(mask)) % 2 * (1 << row) for row, mask in enumerate(masks))
-
-
-def _flips(width: int, reach: int) -> list[list[int]]:
-    """For each syndrome, the masks of at most ``reach`` bits that turn such a word into an anchor, lightest first."""
-    by_syndrome: list[list[int]] = [[] for _ in range(1 << _CHECK_BITS)]
-    for weight in range(reach + 1):
-        for bits in combinations(range(width), weight):
-            by_syndrome[reduce(xor, map(_check_column, bits), 0)].append(sum(1 << bit for bit in bits))
-    return by_syndrome
-
-
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members = batch["members"].flatten().flatten()

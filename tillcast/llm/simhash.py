@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.anchor_covering import spanning_links
+from tillcast.llm.anchor_covering import cheapest_blocks, spanning_links
 from tillcast.llm.batches import map_slices, utf8
 from tillcast.llm.components import with_components
 from tillcast.operators.frames import join_lookup
@@ -52,7 +52,8 @@ def simhash_classes(
     rows = identified.select(F.col(id_column).cast("long"), simhash(text_column, shingle_words))
     rows = materialize(rows.toDF("id", "fingerprint"), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    classes = with_components(distinct, spanning_links(distinct, max_distance)).drop("id")
+    links = spanning_links(distinct, max_distance, blocks=cheapest_blocks(distinct.count(), max_distance))
+    classes = with_components(distinct, links).drop("id")
     return join_lookup(rows, classes, ["fingerprint"]).withColumnRenamed("id", id_column)
 
 

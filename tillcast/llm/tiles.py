@@ -25,6 +25,23 @@ def with_parts(members: DataFrame, group: str, counts: DataFrame) -> DataFrame:
     return counted.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
 
 
+def with_host_parts(members: DataFrame, group: str, host_column: str, part_rows: int) -> DataFrame:
+    """Like :func:`with_parts`, for groups whose hosts must meet everyone, but whose guests need not meet each other.
+
+    The hosts of a crowded group take its first parts, and a guest's ``parts`` counts only those. So a guest is copied
+    once per part of hosts, however many guests there are.
+    """
+    is_host = F.col(host_column)
+    counts = members.groupBy(group).agg(F.count_if(is_host).alias("hosts"), F.count_if(~is_host).alias("guests"))
+    crowded = materialize(counts.where(F.col("hosts") + F.col("guests") > part_rows), "crowded")
+    host_parts, guest_parts = (F.ceil(F.col(side) / part_rows) for side in ("hosts", "guests"))
+    draw = F.xxhash64("id")
+    part = F.when(is_host, F.pmod(draw, host_parts)).otherwise(host_parts + F.pmod(draw, guest_parts))
+    parts = F.when(is_host, host_parts + guest_parts).otherwise(host_parts)
+    dealt = join_lookup(members, crowded, [group]).withColumns({"part": part.cast("int"), "parts": parts.cast("int")})
+    return dealt.fillna({"part": 0, "parts": 1}).where("parts > 0").drop("hosts", "guests")
+
+
 def pair_parts(members: DataFrame) -> DataFrame:
     """Copy each member to every tile ``(low_part, high_part)`` that holds its part."""
     paired = members.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
