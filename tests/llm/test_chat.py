@@ -69,6 +69,19 @@ def test_a_long_conversation_is_split_into_parts(table):
     assert read_back(formatted) == {1: digest(turns)}
 
 
+def test_repeated_and_missing_turn_numbers_do_not_overfill_a_row(table):
+    turns = [("assistant", f"é{number // 2:03}") for number in range(300)]
+    rows = [(key, number, *turn) for key, number in [(1, 0), (1, None), (None, None)] for turn in reversed(turns)]
+    rows += [(1, 70, "user", "between"), (2, 0, "user", "short")]
+    formatted = format_conversations(table(rows, TURNS), turns_per_part=50)
+    assert max(row.text.count("</s>") for row in formatted.collect()) == 50
+    assert read_back(formatted) == {
+        1: digest([*turns, ("user", "between"), *turns]),
+        None: digest(turns),
+        2: digest([("user", "short")]),
+    }
+
+
 def test_odd_rows(table):
     long_text = "<[a" * 300_000 + "</s>"
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), *[(1, 1, "assistant", "a")] * 2]

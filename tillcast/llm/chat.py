@@ -21,9 +21,11 @@ from string import punctuation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.ordering import add_position
 from tillcast.sources.scratch import materialize
 
 _BACKSLASH = "\\"
+_ROW_KEY = ("conv_id", "part", "section")
 
 
 class Escaping(IntEnum):
@@ -119,9 +121,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    The result has ``conv_id``, ``part``, ``text``, ``loss_spans`` and the heaviest ``escaping`` used. A conversation is
-    one row as long as its turns are numbered from 0 to below ``turns_per_part``. It goes on in further parts, so that
-    none grows without bound, and their texts in order are the whole conversation. The spans mark each text of
+    The result has ``conv_id``, ``part``, ``section``, ``text``, ``loss_spans`` and the heaviest ``escaping`` used. A
+    conversation is one row as long as its turns are numbered from 0 to below ``turns_per_part``. It goes on in further
+    parts, and a part that repeated or missing numbers overfill is cut into sections. So no row holds more turns than
+    that, and the texts in order of part and section are the whole conversation. The spans mark each text of
     ``loss_role`` in its row, from zero: ``start`` and ``length`` in code points, and likewise in UTF-8 bytes.
 
     A null role or text is empty, and texts of any length are kept whole. Turns without a number come last, in a part
@@ -130,18 +133,18 @@ def format_conversations(
     """
     fields = [F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", F.expr(f"turn div {turns_per_part} AS part"), "turn", *fields)
-    order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    order = Window.partitionBy(*_ROW_KEY).orderBy("turn", "role", "text")
     # Numbering first puts the one shuffle ahead of the rendering, so that each text crosses the network once.
-    numbered = rows.withColumn("place", F.row_number().over(order))
+    numbered = _with_sections(rows, turns_per_part).withColumn("place", F.row_number().over(order))
     rendered = numbered.withColumn("turn", template.render(F.col("role"), F.col("text")))
     whole = F.concat("turn.opening", "turn.body", F.lit(template.turn_end))
-    before = Window.partitionBy("conv_id", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*_ROW_KEY).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     bounds = []
     for unit, size in (("", F.length), ("byte_", F.octet_length)):
         start = F.coalesce(F.sum(size(whole)).over(before), F.lit(0)) + size("turn.opening")
         bounds += [start.cast("int").alias(f"{unit}start"), size("turn.body").alias(f"{unit}length")]
     placed = rendered.withColumns({"text": whole, "span": F.when(F.col("role") == loss_role, F.struct(*bounds))})
-    return placed.groupBy("conv_id", "part").agg(
+    return placed.groupBy(*_ROW_KEY).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("text"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
         F.max("turn.escaping").alias("escaping"),
@@ -158,6 +161,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     part = F.struct(
         F.isnull("part").alias("unnumbered"),
         "part",
+        "section",
         template.parse(F.col("text")).alias("turns"),
         template.masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
@@ -180,6 +184,19 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     )
 
 
+def _with_sections(rows: DataFrame, most_turns: int) -> DataFrame:
+    """Add ``section``, which is 0 in a part of at most ``most_turns``, and rises every so many turns in the others."""
+    part = F.struct("conv_id", "part")
+    sizes = rows.groupBy(part.alias("crowded")).count()
+    crowded, is_crowded = materialize(sizes.where(F.col("count") > most_turns), "crowded"), part == F.col("crowded")
+    uncut = rows.withColumn("section", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return uncut
+    cut = add_position(rows.join(crowded, is_crowded, "left_semi"), rows.columns, "section")
+    cut = cut.withColumn("section", F.expr(f"section div {most_turns}"))
+    return uncut.join(crowded, is_crowded, "left_anti").unionByName(cut)
+
+
 def _escaped(character: str) -> str:
     return f"{_BACKSLASH}u{ord(character):04x}"
 
