@@ -1,7 +1,7 @@
 """Allowing and blocking URLs by listed rules, and by association rules mined from labelled URLs.
 
 FP-growth finds the combinations of URL tokens that go with being blocked. The rules that are frequent and confident
-enough form an inverted index from token to rule, and a URL matches a rule if it hits all of its tokens. Everything is a
+enough form an inverted index from token to rule, and a URL matches a rule if it has all of its tokens. Everything is a
 DataFrame operation. Both kinds of rules are matched once per distinct URL and by equi-joins, so neither a hot URL nor a
 long list of rules is a problem.
 """
@@ -128,6 +128,16 @@ def judge_urls(
     )
 
 
+def rule_index(mined_rules: DataFrame, token_counts: DataFrame) -> DataFrame:
+    """List each rule under the one ``token`` of its own that has the lowest ``count`` of URLs.
+
+    A match needs all of a rule's tokens, so none is lost, and a token that most URLs share leads to few rules.
+    """
+    postings = mined_rules.select("tokens", "confidence", F.explode("tokens").alias("token"))
+    counted = postings.join(token_counts, "token", "left").fillna({"count": 0})
+    return counted.groupBy("tokens", "confidence").agg(F.min(F.struct("count", "token"))["token"].alias("token"))
+
+
 def _longest_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.where("host != '' AND verdict IS NOT NULL").select(
         _lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
@@ -146,15 +156,15 @@ def _longest_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _most_confident_mined(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    index = rules.select(
-        F.explode("tokens").alias("token"),
-        F.array_join("tokens", " ").alias("rule"),
-        F.size("tokens").alias("needed"),
-        "confidence",
-    )
-    hits = urls.select("key", F.explode(url_tokens(F.col("url"))).alias("token")).join(index, "token")
-    matched = hits.groupBy("key", "rule", "needed", "confidence").count().where("count = needed")
-    return matched.groupBy("key").agg(F.max(F.struct("confidence", "rule")).alias("mined"))
+    """Each URL is cut down to the tokens that occur in any rule, and tested against the rules listed under them."""
+    tokens = urls.select("key", F.explode(url_tokens(F.col("url"))).alias("token"))
+    telling = tokens.join(rules.select(F.explode("tokens").alias("token")), "token", "left_semi")
+    held = materialize(telling.groupBy("key").agg(F.collect_list("token").alias("held")), "url-tokens")
+    probes = held.withColumn("token", F.explode("held"))
+    index = materialize(rule_index(rules, probes.groupBy("token").count()), "url-index")
+    matched = probes.join(index, "token").where(F.size(F.array_except("tokens", "held")) == 0)
+    match = F.struct("confidence", F.array_join("tokens", " ").alias("rule"))
+    return matched.groupBy("key").agg(F.max(match).alias("mined"))
 
 
 def _url_part(url: Column, group: int) -> Column:
