@@ -37,7 +37,10 @@ _SENSITIVE = (
     r"|(?:\b|_)(?i:key|auth|pwd|salt|session|cookie)(?:\b|_)|[a-z](?:Key|Auth|Pwd)"
     r"|://[\w.-]+:|\b(?:gh[pousr]_|github_pat_|glpat-|xox[abps]-|[sr]k_live_|sk-|AIza|eyJ)"
 )
-_CANDIDATE = r"[A-Za-z0-9+/_-]+(?:[.!#$%*^~]+[A-Za-z0-9+/_-]+)*={0,2}(?![A-Za-z0-9+/_-])"
+# A candidate does not begin with the letter of an escaped line break or tab.
+_CANDIDATE = r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]+(?:[.!#$%*^~]+[A-Za-z0-9+/_-]+)*={0,2}(?![A-Za-z0-9+/_-])"
+# What may part the stretches of one key: a short separator, or a line break amid quotes, joiners and indentation.
+_KEY_BREAK = re.compile(r"""(?s:.{,2})|["' \t+,\\]*(?:\r?\n|(?:\\r)?\\n)["' \t\r\n+,#*>]*+""")
 _POSSIBLE_KEY = r"[A-Za-z0-9+/]{16,}"
 
 # Words that programs and placeholders are commonly made of.
@@ -70,9 +73,10 @@ class Span(NamedTuple):
 class NoveltySettings:
     """When a string is a secret.
 
-    It has at least ``min_chars`` and starts within ``reach`` characters after something sensitive. Appending it to the
-    ``context_chars`` on either side of it must take at least ``min_novelty`` compressed bytes per character. Only the
-    highest values of ``compression_level`` search well enough to measure a few bytes steadily.
+    It has at least ``min_chars``, and starts within ``reach`` characters after something sensitive or continues such a
+    string on the next line. Appending it to the ``context_chars`` on either side of it must take at least
+    ``min_novelty`` compressed bytes per character. Only the highest values of ``compression_level`` search well enough
+    to measure a few bytes steadily.
     """
 
     min_chars: int = 16
@@ -161,21 +165,21 @@ class SecretScanner:
         settings = self.settings
         cues = [match.span() for match in re.finditer(_SENSITIVE, text, re.ASCII)]
         covered_up_to = [0, *accumulate((span.end for span in base), max)]
-        secret_end = None
+        sensitive_end = None
         for match in re.finditer(_CANDIDATE, text) if cues else ():
             start, end = match.span()
             if end - start < settings.min_chars:
                 continue
             cue = bisect_right(cues, start, key=lambda span: span[0])
             is_cued = cue and start - cues[cue - 1][1] <= settings.reach
-            # A key may go on over many lines, each of which makes the next one sensitive.
-            continues = secret_end is not None and start - secret_end <= len("\r\n")
+            is_sensitive = is_cued or (sensitive_end and _KEY_BREAK.fullmatch(text, sensitive_end, start))
+            # Each line of a key makes the next one sensitive, even if it is a header that compresses well.
+            sensitive_end = end if is_sensitive else None
             is_covered = covered_up_to[bisect_right(base, start, key=lambda span: span.start)] >= end
-            if is_covered or not (is_cued or continues):
+            if is_covered or not is_sensitive:
                 continue
             around = text[max(start - settings.context_chars, 0) : start] + text[end : end + settings.context_chars]
             if novelty(match[0], around, compressor) >= settings.min_novelty:
-                secret_end = end
                 yield Span(NOVEL, start, end, start)
 
 
