@@ -36,7 +36,23 @@ def transducer(model_path):
 
 def encode(transducer, texts, memo=None):
     memo = memo or WordMemo(transducer.encode_segments)
-    return memo.encode_texts(*transducer.segments(pa.array(texts, pa.string()))).to_pylist()
+    return transducer.encode(pa.array(texts, pa.string()), memo).to_pylist()
+
+
+def as_type(library, model_type):
+    """The library's pieces as a model of this type. A unigram model gets made-up scores."""
+    model, rng = ModelProto.FromString(library.serialized_model_proto()), random.Random(1)
+    model.trainer_spec.model_type = model_type
+    if model_type == TrainerSpec.UNIGRAM:
+        for entry in model.pieces:
+            # Sums of such scores are exact even in the single precision of the library.
+            entry.score = -rng.randrange(16, 256) / 16 * (entry.type == entry.NORMAL)
+    return model
+
+
+def compatibility_rules():
+    spec = NormalizerSpec.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
+    return spec.precompiled_charsmap
 
 
 def compile_both(model, folder):
@@ -58,31 +74,50 @@ def test_any_text_gets_the_ids_of_the_library(transducer, library, texts):
 
 
 def test_a_unigram_model_takes_the_cheapest_path(library, documents, tmp_path):
-    model, rng = ModelProto.FromString(library.serialized_model_proto()), random.Random(1)
-    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
-    for entry in model.pieces:
-        # Sums of such scores are exact even in the single precision of the library.
-        entry.score = -rng.randrange(16, 256) / 16 * (entry.type == entry.NORMAL)
-    ours, theirs = compile_both(model, tmp_path)
+    ours, theirs = compile_both(as_type(library, TrainerSpec.UNIGRAM), tmp_path)
     texts = [*AWKWARD, *(documents[key]["text"] for key in range(30))]
     assert encode(ours, texts) == theirs.encode(texts) != library.encode(texts)
 
 
 def test_normalisation_rules_and_spare_spaces(library, tmp_path):
     model = ModelProto.FromString(library.serialized_model_proto())
-    rules = NormalizerSpec.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
-    model.normalizer_spec.precompiled_charsmap = rules.precompiled_charsmap
+    model.normalizer_spec.precompiled_charsmap = compatibility_rules()
     model.normalizer_spec.remove_extra_whitespaces = True
     ours, theirs = compile_both(model, tmp_path)
     texts = [*AWKWARD, "ＡＢＣ ﬁne\u00a0 ½\u3000", "\x01", "ｶﾞ A\u030a"]
     assert encode(ours, texts) == theirs.encode(texts)
 
 
-def test_a_model_without_byte_fallback_is_refused(library, tmp_path):
-    model = ModelProto.FromString(library.serialized_model_proto())
+@pytest.mark.parametrize("model_type", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece(library, tmp_path, model_type):
+    model = as_type(library, model_type)
     model.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="byte fallback"):
-        compile_both(model, tmp_path)
+    del model.pieces[library.piece_to_id("<0x00>") : library.piece_to_id("<0xFF>") + 1]
+    ours, theirs = compile_both(model, tmp_path)
+    texts = [*AWKWARD, "𓀀𓀁", "𓀂", "", "a𓀀𓀁𓀂b 𓀀 𓀁", ""]
+    assert encode(ours, texts) == theirs.encode(texts)
+    assert encode(ours, ["𓀀𓀁"])[0].count(theirs.unk_id()) == 1
+    assert encode(ours, [""]) == [[]]
+
+
+@pytest.mark.parametrize("model_type", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+def test_user_defined_pieces_are_neither_normalised_nor_split(library, tmp_path, model_type):
+    model, rng = as_type(library, model_type), random.Random(2)
+    model.normalizer_spec.precompiled_charsmap = compatibility_rules()
+    added = ["<turn>", "<turn>user", "ＡＢ", "\n\n", "▁<sep>"]
+    for piece in added:
+        model.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+    ours, theirs = compile_both(model, tmp_path)
+    parts = [*added, "<sep>", " ", "\n", "<", "turn", "user", "s", "Ａ", "Ｃ", "𓀀"]
+    texts = [*AWKWARD, *("".join(rng.choices(parts, k=8)) for _ in range(500))]
+    assert encode(ours, texts) == theirs.encode(texts)
+    marked = "a<turn>userＡＢ <sep>\n\nb"
+    assert ours.decode(pa.array(encode(ours, [marked]))).to_pylist() == [marked]
+
+
+def test_a_model_of_whole_words_is_refused(library, tmp_path):
+    with pytest.raises(ValueError, match="unigram and BPE"):
+        compile_both(as_type(library, TrainerSpec.WORD), tmp_path)
 
 
 def test_a_full_memory_changes_no_id(transducer, library, documents):

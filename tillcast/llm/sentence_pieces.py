@@ -4,12 +4,13 @@ A model compiles to a cascade of three machines:
 
 * the normaliser, which is deterministic;
 * the pieces: a prefix tree whose final states emit an id and return to the root, with a fallback arc that spells any
-  other character as byte pieces;
+  other character as byte pieces or, if the model has none, emits the unknown piece;
 * the weights, in the tropical semiring. In a unigram model a piece costs its negative score. In a BPE model a piece
   costs nothing after a piece beside which the merges would leave it, and infinity after any other. Exactly one
   segmentation passes that test at every boundary, and it is the one that merging finds.
 
 The ids of a text are the output of the shortest path through the composition of the text with this cascade.
+User-defined pieces pass the normaliser unchanged; a unigram model rewards them, and BPE takes them before any merge.
 """
 
 from __future__ import annotations
@@ -31,10 +32,14 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 from tillcast.llm.batches import cut_bytes, flat_bytes, map_slices, offsets_of, per_worker, sizes_of, with_fields
 from tillcast.llm.word_memo import IDS, WordMemo
 
-# The character that stands for a space in pieces, and what a unigram model charges for an unknown character on top of
-# its dearest piece.
+# The character that stands for a space in pieces, what a unigram model charges for an unknown character on top of its
+# dearest piece, and what it awards to a user-defined piece for each byte after the first.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
+_USER_DEFINED_REWARD = 0.1
+
+# All paths spell the same bytes, so a toll on each changes no ranking. It keeps the rewarded arcs from being negative.
+_TOLL_PER_BYTE = 0.125
 
 _REMEMBERED_PAIRS = 300_000
 _SLICE_BYTES = 4 << 20
@@ -53,7 +58,7 @@ def encode_texts(documents: DataFrame, model_path: str, text_column: str = "text
 
     def encode(texts: pa.Array) -> pa.Array:
         machine, memo = state()
-        ids = memo.encode_texts(*machine.segments(texts))
+        ids = machine.encode(texts, memo)
         same = pc.equal(machine.decode(ids), texts)
         return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"], mask=texts.is_null())
 
@@ -86,7 +91,7 @@ class Normaliser:
         longer = [source for source in self._rules if len(source) > 1]
         alone = _any_of({source for source in self._rules if len(source) == 1})
         first, second = (_any_of({source[index] for source in longer}) for index in (0, 1))
-        self._rule_start = re.compile(f"{alone}|{first}{second}")
+        self._rule_start = re.compile(f"(?P<kept>{_longest_of(_user_defined(model))})|{alone}|{first}{second}")
 
     def __call__(self, text: str) -> str:
         if not text:
@@ -103,28 +108,29 @@ class Normaliser:
         while match := self._rule_start.search(text, done):
             start = match.start()
             heads = (text[start : start + size] for size in range(self._longest, 1, -1))
-            source = next((head for head in heads if head in self._rules), text[start])
-            parts += text[done:start], self._rules.get(source, source)
+            source = match["kept"] or next((head for head in heads if head in self._rules), text[start])
+            parts += text[done:start], match["kept"] or self._rules.get(source, source)
             done = start + len(source)
         return "".join(parts) + text[done:]
 
 
 class PieceTransducer:
-    """A compiled unigram or BPE model. It must have byte fallback, and no user-defined or unused pieces."""
+    """A compiled unigram or BPE model. It must have no unused pieces."""
 
     def __init__(self, model_path: str) -> None:
         model = proto.ModelProto.FromString(Path(model_path).read_bytes())
         _require_supported(model)
         self._normalise = Normaliser(model)
         self._unknown_id = model.trainer_spec.unk_id
-        self._byte_ids = [0] * 256
+        self._byte_ids: dict[int, int] = {}
         self._ids: dict[str, int] = {}
         self._costs: dict[str, float] = {}
         surfaces = []
         for number, entry in enumerate(model.pieces):
-            if entry.type == entry.NORMAL:
+            if entry.type in (entry.NORMAL, entry.USER_DEFINED):
                 piece = entry.piece.replace(_SPACE_MARK, " ")
-                self._ids[piece], self._costs[piece] = number, -entry.score
+                score = entry.score if entry.type == entry.NORMAL else _USER_DEFINED_REWARD * (_marked_bytes(piece) - 1)
+                self._ids[piece], self._costs[piece] = number, -score
                 surfaces.append(piece.encode())
             elif entry.type == entry.BYTE:
                 surfaces.append(bytes.fromhex(entry.piece.removeprefix("<0x").removesuffix(">")))
@@ -133,6 +139,8 @@ class PieceTransducer:
                 surfaces.append(model.trainer_spec.unk_surface.encode() if entry.type == entry.UNKNOWN else b"")
         self._surfaces = pa.array(surfaces, pa.binary())
         self._merges = model.trainer_spec.model_type == proto.TrainerSpec.BPE
+        unmerged = [piece.replace(_SPACE_MARK, " ") for piece in _user_defined(model)] if self._merges else []
+        self._unmerged = re.compile(f"({_longest_of(unmerged)})") if unmerged else None
         self._fallback_cost = max(self._costs.values()) + _UNKNOWN_PENALTY
         self._states = {piece[:size] for piece in self._ids for size in range(1, len(piece))}
         self._weights: dict[tuple[str, str], float] = {}
@@ -141,6 +149,11 @@ class PieceTransducer:
         for before, after in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             self._inside_a_piece[before, after] = True
 
+    def encode(self, texts: pa.Array, memo: WordMemo) -> pa.Array:
+        """The ids of ``texts``, given a ``memo`` of :meth:`encode_segments`. A run of unknown pieces counts as one."""
+        ids = memo.encode_texts(*self.segments(texts))
+        return ids if self._byte_ids else _without_repeats(ids, self._unknown_id)
+
     def segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Normalise ``texts`` and cut them wherever no piece can cross: the segments, and each text's offset in them.
 
@@ -154,7 +167,8 @@ class PieceTransducer:
         return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
     def encode_segments(self, segments: list[str]) -> pa.Array:
-        return pa.array([self.shortest_path(segment) for segment in segments], IDS)
+        path = self._path_through_unmerged if self._unmerged else self.shortest_path
+        return pa.array([path(segment) for segment in segments], IDS)
 
     def shortest_path(self, text: str) -> list[int]:
         """Dijkstra's search, which composes the normalised ``text`` with the machine only as far as it explores.
@@ -194,12 +208,18 @@ class PieceTransducer:
         decoded = pa.array([text.decode(errors="replace").removeprefix(added) for text in texts], pa.string())
         return pc.if_else(ids.is_valid(), decoded, None)
 
+    def _path_through_unmerged(self, text: str) -> list[int]:
+        ids = []
+        for place, part in enumerate(self._unmerged.split(text)):
+            ids += [self._ids[part]] if place % 2 else self.shortest_path(part)
+        return ids
+
     def _output(self, text: str, came_from: dict[int, int]) -> list[int]:
         backwards, end = [], len(text)
         while end:
             piece, end = text[came_from[end] : end], came_from[end]
-            if piece in self._ids:
-                backwards.append(self._ids[piece])
+            if piece in self._ids or not self._byte_ids:
+                backwards.append(self._ids.get(piece, self._unknown_id))
             else:
                 backwards += [self._byte_ids[byte] for byte in reversed(piece.encode())]
         return backwards[::-1]
@@ -208,7 +228,7 @@ class PieceTransducer:
         if self._merges:
             weight = 0.0 if self._last_merged(previous + piece) == piece else math.inf
         else:
-            weight = self._costs.get(piece, self._fallback_cost)
+            weight = self._costs.get(piece, self._fallback_cost) + _TOLL_PER_BYTE * _marked_bytes(piece)
         if len(self._weights) >= _REMEMBERED_PAIRS:
             self._weights.clear()
         self._weights[previous, piece] = weight
@@ -228,12 +248,34 @@ class PieceTransducer:
 
 def _require_supported(model: proto.ModelProto) -> None:
     spec = model.trainer_spec
-    if spec.model_type not in (proto.TrainerSpec.UNIGRAM, proto.TrainerSpec.BPE) or not spec.byte_fallback:
-        raise ValueError("Only unigram and BPE models with byte fallback can be compiled")
+    if spec.model_type not in (proto.TrainerSpec.UNIGRAM, proto.TrainerSpec.BPE):
+        raise ValueError("Only unigram and BPE models can be compiled")
     if spec.treat_whitespace_as_suffix or not model.normalizer_spec.escape_whitespaces:
         raise ValueError("The model must mark spaces at the start of its pieces")
-    if any(entry.type in (entry.USER_DEFINED, entry.UNUSED) for entry in model.pieces):
-        raise ValueError("User-defined and unused pieces are not supported")
+    if any(entry.type == entry.UNUSED for entry in model.pieces):
+        raise ValueError("Unused pieces are not supported")
+
+
+def _user_defined(model: proto.ModelProto) -> list[str]:
+    return [entry.piece for entry in model.pieces if entry.type == entry.USER_DEFINED]
+
+
+def _marked_bytes(piece: str) -> int:
+    """The size of a piece as the model spells it."""
+    return len(piece.replace(" ", _SPACE_MARK).encode())
+
+
+def _without_repeats(ids: pa.Array, repeated: int) -> pa.Array:
+    """Shorten every run of the id ``repeated`` within a list to one."""
+    flat, offsets = ids.flatten().to_numpy(), offsets_of(sizes_of(ids))
+    kept = np.ones(len(flat) + 1, bool)
+    kept[1:-1] = (flat[1:] != repeated) | (flat[:-1] != repeated)
+    kept[offsets] = True
+    return pa.ListArray.from_arrays(offsets_of(kept)[offsets], flat[kept[:-1]])
+
+
+def _longest_of(pieces: list[str]) -> str:
+    return "|".join(map(re.escape, sorted(pieces, key=len, reverse=True))) or "(?!)"
 
 
 def _any_of(characters: set[str]) -> str:
