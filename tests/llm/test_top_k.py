@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import run_corpus_sql
 from tests.support import assert_same_rows, executed_plan
 from tillcast.llm.queries import nearest_by_inner_product
 from tillcast.llm.queries_sql import NEAREST_BY_INNER_PRODUCT
-from tillcast.llm.top_k import _survivors, top_k
+from tillcast.llm.top_k import _first_copies, _survivors, top_k
 from tillcast.llm.vectors import directions, row_lengths
 
 WHOLE = "vec_id long, embedding array<long>"
@@ -47,6 +48,14 @@ def test_each_kind_of_pruning_rules_vectors_out():
     assert list(zip(rows, columns)) == [(1, 0), (1, 3), (2, 0), (2, 2)]
 
 
+def test_copies_that_can_only_lose_ties_are_not_searched(table):
+    vectors = [(key, [4, 3] if key % 5 else [3, 4]) for key in range(40)]
+    shard = pa.table(list(map(list, zip(*vectors))), ["id", "vector"])
+    assert _first_copies(shard, 3)["id"].to_pylist() == [0, 1, 2, 3, 5, 10]
+    rows = table(vectors, WHOLE)
+    assert sorted(map(tuple, top_k(rows, rows, 2).collect())) == brute_force(vectors, vectors, 2)
+
+
 def test_scores_beyond_double_precision_are_exact(table):
     vectors = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3])]
     rows = table([*vectors, (4, [2**62, 0])], WHOLE)

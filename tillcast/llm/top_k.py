@@ -111,7 +111,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     shard = shard.sort_by([("length", "descending"), ("id", "ascending")])
     width = max(sizes_of(side["vector"]).max(initial=1) for side in (block, shard))
     queries, query_ids, query_lengths = _columns(block, width)
-    vectors, ids, lengths = _columns(shard, width)
+    vectors, ids, lengths = _columns(_first_copies(shard, k + skip_own_id), width)
     query_directions, floors = directions(queries), block["floor"].to_numpy().copy()
     best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, vectors.dtype))
     for bucket in _buckets(lengths):
@@ -127,6 +127,19 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     return pa.table({"query_id": query_ids[best[0]], "id": best[1], "score": best[2]})
 
 
+def _first_copies(shard: pa.Table, wanted: int) -> pa.Table:
+    """Keep ``wanted`` copies of each vector. Later ones tie with these for every query, and lose by their ids."""
+    vectors = matrix(shard["vector"])
+    _, originals = np.unique(vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel(), return_inverse=True)
+    order = np.argsort(originals, kind="stable")
+    return shard.take(np.sort(order[_places(originals[order]) < wanted]))
+
+
+def _places(rising: np.ndarray) -> np.ndarray:
+    """How many equal values precede each one."""
+    return np.arange(len(rising)) - np.searchsorted(rising, rising)
+
+
 def _columns(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return matrix(table["vector"], width), table["id"].to_numpy(), table["length"].to_numpy()
 
@@ -184,7 +197,7 @@ def _keep_best(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best entries of each query row. Raises ``floors`` to the k-th scores."""
     order = np.lexsort((ids, -scores, rows))
-    places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    places = _places(rows[order])
     last, kept = order[places == k - 1], order[places < k]
     floors[rows[last]] = np.maximum(floors[rows[last]], scores[last])
     return rows[kept], ids[kept], scores[kept]
