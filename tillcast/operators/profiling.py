@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillcast.functions.values import total
-from tillcast.operators.frames import numeric_columns, per_column, union_by_name, union_labeled
+from tillcast.operators.frames import (
+    numeric_columns,
+    per_column,
+    small_table,
+    union_by_name,
+    union_labeled,
+    with_every_name,
+)
 from tillcast.operators.ordering import add_running_totals
 from tillcast.operators.outliers import quartile_outliers
 from tillcast.sources.scratch import materialize
 
 Ranges = Mapping[str, Mapping[str, float]]
 
+# The statistics that only numbers have. A table without any still gets them, as nulls.
+_NUMERIC_PROFILE = "column_name string, mean double, std double, min double, max double, outliers long"
+
 
 def null_statistics(column: str) -> dict[str, Column]:
     rows, nulls = F.count("*"), F.count("*") - F.count(column)
@@ -27,28 +37,29 @@ def moments(column: Column | str) -> dict[str, Column]:
     return {name: aggregate(column).cast("double") for name, aggregate in aggregates.items()}
 
 
-def count_distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact ``unique_values`` of each of ``columns`` that has a value.
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Null counts and exact distinct counts of every column, both taken from how often each value occurs.
 
     One scan turns the table into cells with a slot per type; several ``count_distinct`` would shuffle rows as wide as
     the table.
     """
-    types = {name: df.schema[name].dataType for name in columns}
+    types = {field.name: field.dataType for field in df.schema}
     slots = {f"slot_{number}": kind for number, kind in enumerate(dict.fromkeys(types.values()))}
 
     def cell(name: str) -> Column:
         values = {slot: F.col(name) if types[name] == kind else F.lit(None).cast(kind) for slot, kind in slots.items()}
         return F.struct(F.lit(name).alias("column_name"), *(value.alias(slot) for slot, value in values.items()))
 
-    cells = df.select(F.inline(F.array(*map(cell, columns)))).distinct()
-    filled = cells.where(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-    return filled.groupBy("column_name").agg(F.count("*").alias("unique_values"))
-
-
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Null counts and exact distinct counts of every column."""
-    nulls = per_column(df, df.columns, null_statistics)
-    return nulls.join(count_distinct_values(df, df.columns), "column_name", "left").fillna({"unique_values": 0})
+    frequencies = df.select(F.inline(F.array(*map(cell, types)))).groupBy("column_name", *slots).count()
+    filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
+    counted = frequencies.groupBy("column_name").agg(
+        F.sum("count").alias("total_rows"),
+        F.sum(F.when(~filled, F.col("count"))).alias("null_count"),
+        F.count_if(filled).alias("unique_values"),
+    )
+    percentage = (F.try_divide("null_count", "total_rows") * 100).alias("null_percentage")
+    listed = with_every_name(counted, "column_name", df.columns).fillna(0)
+    return listed.select("column_name", "total_rows", "null_count", percentage, "unique_values")
 
 
 def profile_numbers(df: DataFrame) -> DataFrame:
@@ -97,17 +108,15 @@ def profile_quality(df: DataFrame, ranges: Ranges) -> DataFrame:
     # Ranking doubles for their quartiles counts their distinct values along the way.
     doubles = [name for name in numeric if isinstance(df.schema[name].dataType, DoubleType)]
     others = [name for name in df.columns if name not in doubles]
-    counts = [count_distinct_values(df, others).withColumn("outliers", F.lit(0))] if others else []
+    parts = [small_table(df.sparkSession, [], _NUMERIC_PROFILE)]
+    if others:
+        parts.append(profile_columns(df.select(others)))
     if numeric:
         unique_doubles = F.when(F.col("column_name").isin(doubles), F.col("unique_values")).alias("unique_values")
-        counts.append(quartile_outliers(df, numeric).select("column_name", unique_doubles, "outliers"))
-    summed = union_by_name(counts).groupBy("column_name")
-    summed = summed.agg(F.sum("unique_values").alias("unique_values"), F.sum("outliers").alias("outliers"))
-
-    def describe(name: str) -> dict[str, Column]:
-        return null_statistics(name) | moments(name if name in numeric else F.lit(None).cast("double"))
-
-    profile = per_column(df, df.columns, describe).join(summed, "column_name", "left")
+        parts.append(quartile_outliers(df, numeric).select("column_name", unique_doubles, "outliers"))
+        parts.append(per_column(df, numeric, lambda name: null_statistics(name) | moments(name)))
+    stacked = union_by_name(parts)
+    profile = stacked.groupBy("column_name").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
     return add_range_flags(profile, ranges).select(
         "column_name",
         "total_rows",
