@@ -22,7 +22,7 @@ from tillcast.operators import frames
 from tillcast.sources import files, versioned
 from tillcast.sources.feeds import feed_schema, read_batches, read_feed, read_first_days
 from tillcast.sources.file_gate import ValidationFailed, run_gate
-from tillcast.sources.layout import read_daily, stored_files, write_daily, write_weekly
+from tillcast.sources.layout import publish_table, read_daily, stored_files, write_daily, write_weekly
 from tillcast.sources.scratch import materialized, shared_root
 from tillcast.sources.versioned import KeyedTable, VersionedTable, by_month
 
@@ -38,6 +38,16 @@ def test_daily_folders_read_back_and_keep_other_days(spark, tmp_path):
     assert stored_files(spark, path).where("row_count = 2").first()["folder"] == "year=2023/month=01/day=05"
 
 
+def test_replacing_a_table_never_loses_the_old_one(spark, tmp_path):
+    path = f"{tmp_path}/report"
+    stored = publish_table(spark.range(2, numPartitions=1), path)
+    with pytest.raises(Exception, match="stopped"):
+        publish_table(stored.withColumn("id", F.raise_error("stopped").cast("long")), path)
+    assert column(publish_table(stored.withColumn("id", F.col("id") + 5), path), "id", "id") == [5, 6]
+    (kept,) = tmp_path.glob("report.*.superseded")
+    assert column(spark.read.parquet(str(kept)), "id", "id") == [0, 1]
+
+
 def test_a_date_range_opens_no_file_outside_it(spark, tmp_path):
     old_style = in_nanoseconds(feed_table("product_sales", [sale(DAYS[1], math.nan)]))
     pq.write_table(old_style, daily_file(tmp_path, DAYS[1]))

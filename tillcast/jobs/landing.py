@@ -13,7 +13,7 @@ from tillcast.functions.dates import SUNDAY
 from tillcast.operators.frames import union_labeled
 from tillcast.session import run_together
 from tillcast.sources.feeds import empty_feed, has_feed, read_raw_feed
-from tillcast.sources.layout import stored_files, write_daily, write_table, write_weekly
+from tillcast.sources.layout import publish_table, stored_files, write_daily, write_weekly
 
 # Each dataset, and the feed it is landed from.
 DATASETS = {
@@ -45,7 +45,7 @@ def land_feeds(spark: SparkSession, data_dir: str, dataset_dir: str, datasets: S
             _DATED_WRITERS[dataset](rows, f"{dataset_dir}/{dataset}")
             _set_aside_undated(rows, dataset_dir, dataset)
         else:
-            write_table(rows, f"{dataset_dir}/{dataset}")
+            publish_table(rows, f"{dataset_dir}/{dataset}")
 
     run_together(spark, (partial(land, dataset) for dataset in datasets))
 
@@ -54,7 +54,7 @@ def record_files(spark: SparkSession, dataset_dir: str, datasets: Sequence[str]
     """List the stored files of each dataset with their row counts, and keep the list in ``metadata/files``."""
     listings = run_together(spark, (partial(stored_files, spark, f"{dataset_dir}/{name}") for name in datasets))
     listing = union_labeled("dataset", dict(zip(datasets, listings, strict=True)))
-    return write_table(listing, f"{dataset_dir}/metadata/files")
+    return publish_table(listing, f"{dataset_dir}/metadata/files")
 
 
 def backfill_days(rows: DataFrame, dataset_dir: str, dataset: str, arrived_since: datetime.datetime | None) -> None:
@@ -94,8 +94,8 @@ def write_manifest(spark: SparkSession, data_dir: str, dataset_dir: str) -> Data
         "total_files": sum(file_counts.values()),
     }
     manifest = days.agg(*(value.alias(name) for name, value in columns.items()))
-    return write_table(manifest, f"{dataset_dir}/metadata/manifest")
+    return publish_table(manifest, f"{dataset_dir}/metadata/manifest")
 
 
 def _set_aside_undated(rows: DataFrame, dataset_dir: str, dataset: str) -> None:
-    write_table(rows.where(F.col("date").isNull()), undated_path(dataset_dir, dataset))
+    publish_table(rows.where(F.col("date").isNull()), undated_path(dataset_dir, dataset))

@@ -11,12 +11,12 @@ from tillcast.operators.drift import check_mean_shift, training_statistics
 from tillcast.operators.schema_checks import check_schema
 from tillcast.settings import TableRules
 from tillcast.sources import files
-from tillcast.sources.layout import write_table
+from tillcast.sources.layout import publish_table
 
 
 def save_training_statistics(training: DataFrame, measures: Sequence[str], path: str) -> None:
     """Store the mean and deviation of the ``measures``, and the types that they and the date must have."""
-    write_table(training_statistics(training, measures), f"{path}/statistics")
+    publish_table(training_statistics(training, measures), f"{path}/statistics")
     files.write_json(training.sparkSession, f"{path}/types.json", dict(training.select("date", *measures).dtypes))
 
 

@@ -18,7 +18,7 @@ from tillcast.sources import files
 from tillcast.sources.delivery import Delivery
 from tillcast.sources.feeds import feed_path, feed_schema, has_feed, read_optional_feed
 from tillcast.sources.file_gate import ValidationFailed, judge_delivery
-from tillcast.sources.layout import publish_table, read_daily, write_table
+from tillcast.sources.layout import publish_table, read_daily
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ class WeeklyRun:
         if self.settings.strict:
             verdict.raise_if_failed()
         verdict.raise_if_unreadable()
-        write_table(_issues_by_day(delivery, verdict.report), f"{self.output_dir}/validation/days")
+        publish_table(_issues_by_day(delivery, verdict.report), f"{self.output_dir}/validation/days")
         for feed in ("promotions", "customer_traffic"):
             rows = read_optional_feed(self.spark, self.data_dir, feed)
             logger.info("%s has %d rows of %d columns", feed, rows.count(), len(rows.columns))
@@ -77,7 +77,7 @@ class WeeklyRun:
         bad_days = self._read_daily("sales").where(F.col("date").isin(list(failed))).join(reasons, "date")
         undated = self._read_whole("sales", undated_path(self._dataset_dir, "sales"))
         rejected = bad_days.unionByName(undated.withColumn("reason", F.lit("missing_date")))
-        write_table(rejected, f"{self.output_dir}/quarantine")
+        publish_table(rejected, f"{self.output_dir}/quarantine")
 
     def publish(self) -> None:
         passed = [day for day, issues in self._delivered_days().items() if not issues]

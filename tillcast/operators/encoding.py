@@ -72,7 +72,7 @@ class TargetEncoder:
     def fit(
         cls, df: DataFrame, target: str, columns: Sequence[str], path: str, smoothing: float = 1.0
     ) -> TargetEncoder:
-        """Learn the encodings and keep them at ``path``. The overall mean weighs as much as ``smoothing`` rows."""
+        """Learn the encodings and keep them in a new folder. The overall mean weighs as much as ``smoothing`` rows."""
         overall_mean = df.agg(F.avg(F.col(target).cast("double"))).first()[0]
         labels = df.select(F.col(target).alias("_target"), *(F.col(name).cast("string") for name in columns))
         rows = F.count("*")
@@ -83,7 +83,7 @@ class TargetEncoder:
             .groupBy("column_name", "label")
             .agg(encoded.alias("encoded"))
         )
-        encodings.write.mode("overwrite").partitionBy("column_name").parquet(f"{path}/encodings")
+        encodings.write.partitionBy("column_name").parquet(f"{path}/encodings")
         files.write_json(df.sparkSession, f"{path}/encoder.json", {"columns": columns, "overall_mean": overall_mean})
         return cls.load(df.sparkSession, path)
 

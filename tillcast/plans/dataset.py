@@ -13,7 +13,7 @@ from tillcast.operators.catalog import latest_entries
 from tillcast.operators.frames import union_labeled
 from tillcast.operators.ordering import first_rows
 from tillcast.sources.feeds import read_feed, read_first_days, read_raw_feed
-from tillcast.sources.layout import stored_files, write_table, write_weekly
+from tillcast.sources.layout import publish_table, stored_files, write_weekly
 from tillcast.sources.scratch import scratch_folder
 
 
@@ -47,7 +47,7 @@ def scan_first_partitions(
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the promotions as an unpartitioned table, and return it as read back."""
-    return write_table(read_feed(spark, data_dir, "promotions"), f"{scratch_folder(spark, 'dataset')}/promotions")
+    return publish_table(read_feed(spark, data_dir, "promotions"), f"{scratch_folder(spark, 'dataset')}/promotions")
 
 
 def weekly_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillcast.sources import files
 from tillcast.sources.delivery import Delivery
 from tillcast.sources.feeds import REQUIRED_SALES_COLUMNS
-from tillcast.sources.layout import write_table
+from tillcast.sources.layout import publish_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def run_gate(spark: SparkSession, folder: str, report_dir: str) -> GateVerdict:
 
 def judge_delivery(delivery: Delivery, report_dir: str) -> GateVerdict:
     """:func:`run_gate` for files that have already been inspected."""
-    report = write_table(check_sales_files(delivery), f"{report_dir}/files")
+    report = publish_table(check_sales_files(delivery), f"{report_dir}/files")
     issues = F.when(F.col("passed"), 0).otherwise(F.size(F.split("issues", ",")))
     totals = report.agg(
         F.count("*").alias("file_count"), F.sum("row_count").alias("row_count"), F.sum(issues).alias("issue_count")

@@ -17,16 +17,10 @@ from tillcast.sources import files
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the unpartitioned table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the unpartitioned table at ``path`` by renaming a finished draft, and return it as stored.
 
-
-def publish_table(rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` by renaming a finished draft, so that the old one stays readable meanwhile.
-
-    The old table is kept beside it, under a name that ends in ``.superseded``.
+    The old table stays readable meanwhile, and is then kept under a name that ends in ``.superseded``.
     """
     spark, stem = rows.sparkSession, f"{path}.{uuid.uuid4().hex}"
     rows.write.parquet(f"{stem}.draft")
@@ -37,6 +31,7 @@ def publish_table(rows: DataFrame, path: str) -> None:
     finally:
         if not files.exists(spark, path) and files.exists(spark, f"{stem}.superseded"):
             files.rename(spark, f"{stem}.superseded", path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_daily(rows: DataFrame, path: str) -> None:
