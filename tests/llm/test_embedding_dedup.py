@@ -6,11 +6,12 @@ import math
 import re
 
 import numpy as np
+import pytest
 
 from tests.llm.support import smallest_reachable
 from tests.support import executed_plan
-from tillcast.llm.embedding_dedup import GraphSettings, _search, embedding_classes
-from tillcast.llm.proximity_graph import medoid, range_search, robust_prune
+from tillcast.llm.embedding_dedup import GraphSettings, _fit_shards, _search, embedding_classes
+from tillcast.llm.proximity_graph import Clusters, medoid, range_search, robust_prune
 from tillcast.llm.queries import embedding_near_duplicates
 from tillcast.llm.vectors import directions
 
@@ -43,13 +44,48 @@ def test_pairs_at_the_threshold_reach_the_recall_and_none_below_links(table):
     rng = np.random.default_rng(1)
     base = directions(rng.normal(size=(2000, 48)))
     points = np.vstack([base, 3 * at_cosine(base[:400], 0.9005, rng), at_cosine(base[400:600], 0.89999, rng)])
-    # A single shard for each vector misses many of these pairs, so the audit has to widen the search.
+    # A single shard for each vector misses many of these pairs, so the search has to be widened.
     result, linked = search_and_truth(table, points, GraphSettings(shard_rows=300, overlap=1))
     found = result["n_links"].to_numpy()
     assert (found <= linked.sum(axis=1)).all()
     assert found.sum() / linked.sum() == result["recall"][0].as_py() >= 0.95
 
 
+@pytest.mark.parametrize(("clump_rows", "audit_rows"), [(0, 150), (1_500, 4_000)])
+def test_missed_pairs_hide_neither_outside_the_first_audit_nor_behind_a_clump(
+    spark, table, monkeypatch, clump_rows, audit_rows
+):
+    # Too little overlap is kept, so that only the audit can notice the missed pairs.
+    monkeypatch.setattr(
+        "tillcast.llm.embedding_dedup._fit_shards",
+        lambda sample, count, min_cosine, settings: (Clusters.fit(base, 16), settings),
+    )
+    rng = np.random.default_rng(4)
+    base = directions(rng.normal(size=(500, 48)))
+    clump = at_cosine(base[[0] * clump_rows], 0.99, rng)
+    points = np.vstack([clump, base, at_cosine(base[-30:], 0.905, rng)])
+    # The pairs get ids that the audit comes to last.
+    ids = spark.range(len(points)).selectExpr("id", "pmod(xxhash64(id), 4) AS fold", "xxhash64(id) AS draw")
+    ids = [row.id for row in ids.orderBy("fold", "draw").collect()]
+    settings = GraphSettings(shard_rows=40, overlap=1, audit_rows=audit_rows)
+    result, linked = search_and_truth(table, points[np.argsort(ids)], settings)
+    found = result["n_links"].to_numpy()
+    assert (found <= linked.sum(axis=1)).all()
+    assert found[ids[-60:]].mean() >= 0.95
+    assert result["recall"][0].as_py() == pytest.approx(found[ids[-60:]].mean(), abs=0.005)
+
+
+def test_the_overlap_grows_with_the_shards_so_that_pairs_at_the_threshold_still_meet():
+    rng, overlaps = np.random.default_rng(5), []
+    sample, points = (directions(rng.normal(size=(3_000, 64))) for _ in range(2))
+    for count in (2_000, 1_000_000):
+        clusters, settings = _fit_shards(sample, count, 0.9, GraphSettings())
+        left, right = (clusters.nearest(end, settings.overlap) for end in (points, at_cosine(points, 0.91, rng)))
+        assert (left[:, :, None] == right[:, None, :]).any(axis=(1, 2)).mean() >= 0.95
+        overlaps.append(settings.overlap)
+    assert overlaps[0] == GraphSettings().overlap < overlaps[1]
+
+
 def test_a_hot_clump_copies_and_a_chain(table):
     rng = np.random.default_rng(2)
     base = directions(rng.normal(size=(600, 32)))

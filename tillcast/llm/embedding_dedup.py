@@ -1,10 +1,11 @@
 """Near-duplicate embeddings, found by walking a robust-pruned graph.
 
-Every distinct vector joins the shards of its few nearest clusters. Each shard builds a graph, and a vector's adjacency
-lists from all its shards are united. Every vector then searches its shards from their medoids and its own neighbors,
-and what it finds is verified in double precision. A pair belongs to the first shard that both vectors share, so a task
-can count its links and reduce them to a spanning forest: pairs never leave a task. Finally a sample is compared with
-brute force, and the search is widened and repeated if it missed too much.
+Every distinct vector joins the shards of its nearest clusters, as many as it takes for pairs at the threshold to meet.
+Each shard builds a graph, and a vector's adjacency lists from all its shards are united. Every vector then searches its
+shards from their medoids and its own neighbors, and what it finds is verified in double precision. A pair belongs to
+the first shard that both vectors share, so a task can count its links and reduce them to a spanning forest: pairs never
+leave a task. Finally a sample, grown until it holds enough true links, is compared with brute force, and the search is
+widened and repeated if it missed too much.
 """
 
 from __future__ import annotations
@@ -42,9 +43,10 @@ _LISTS = pa.schema({"shard": pa.int64(), "id": pa.int64(), "neighbors": pa.list_
 class GraphSettings:
     """How the index is built and checked.
 
-    A vector joins ``overlap`` shards of ``shard_rows`` on average; a shard beyond ``part_rows`` is split. It has at
-    most ``degree`` neighbors in each, pruned with the factor ``alpha``, and follows ``beam`` points outside its range.
-    The clusters are fitted on at most ``sample_rows`` vectors, and ``audit_rows`` of those must reach ``min_recall``.
+    A vector joins at least ``overlap`` shards of ``shard_rows`` on average; a shard beyond ``part_rows`` is split. It
+    has at most ``degree`` neighbors in each, pruned with the factor ``alpha``, and follows ``beam`` points outside its
+    range. The clusters are fitted on at most ``sample_rows`` vectors. The audit starts with about ``audit_rows``, grows
+    until it has true links in ``audit_components`` components or covers all vectors, and must reach ``min_recall``.
     """
 
     shard_rows: int = 768
@@ -55,6 +57,7 @@ class GraphSettings:
     beam: int = 10
     sample_rows: int = 20_000
     audit_rows: int = 4_000
+    audit_components: int = 400
     min_recall: float = 0.95
 
     def widened(self) -> GraphSettings:
@@ -80,10 +83,9 @@ def embedding_classes(
     # Two hashes tell copies from other vectors, so that the rows can be matched again without moving their vectors.
     digest = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
     rows = rows.withColumn("digest", F.when(vector_length("vector") > 0, digest))
-    distinct, found, recall = _audited_search(rows.dropna(subset="digest"), min_cosine, settings)
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    counted = join_lookup(distinct.select("digest", "id", "copies"), links, ["id"])
-    classes = with_components(counted, found.select("id", "root")).drop("id")
+    distinct, linked, recall = _audited_search(rows.dropna(subset="digest"), min_cosine, settings)
+    counted = join_lookup(distinct.select("digest", "id", "copies"), linked, ["id"])
+    classes = counted.withColumn("component_id", F.coalesce("component_id", "id")).drop("id")
     component = F.coalesce("component_id", "id")
     return join_lookup(rows.drop("vector"), classes, ["digest"]).select(
         F.col("id").alias(id_column),
@@ -100,26 +102,51 @@ def _distinct(rows: DataFrame) -> DataFrame:
 
 
 def _audited_search(rows: DataFrame, min_cosine: float, settings: GraphSettings) -> tuple[DataFrame, DataFrame, float]:
-    """The distinct vectors, what :func:`_search` found among them, and its recall."""
+    """The distinct vectors, the ``links`` and ``component_id`` of each ``id`` that has any, and the recall."""
     vectors, count = _distinct(rows), rows.agg(F.approx_count_distinct("digest")).first()[0]
     if not count:
-        return vectors, vectors.selectExpr("id", "0L AS links", "id AS root"), 1.0
+        return vectors, vectors.selectExpr("id", "0L AS links", "id AS component_id"), 1.0
     # Without the filter, every partition would send a whole sample of its own to choose from.
     drawn = _distinct(rows.where(F.pmod(F.xxhash64("vector"), F.lit(count)) < settings.sample_rows))
     sample = drawn.orderBy(F.xxhash64("id")).limit(settings.sample_rows).toArrow()
-    shards = math.ceil(count * settings.overlap / settings.shard_rows)
-    clusters = Clusters.fit(directions(matrix(sample["vector"])), shards)
+    clusters, settings = _fit_shards(directions(matrix(sample["vector"])), count, min_cosine, settings)
+    audit = None
     while True:
         vectors = materialize(vectors.withColumn("shards", _nearest_shards(clusters, settings.overlap)), "vectors")
         found = materialize(_search(vectors.drop("digest"), min_cosine, settings), "found")
-        recall = _recall(vectors.select("id", "copies", "vector"), found, sample[: settings.audit_rows], min_cosine)
-        if recall >= settings.min_recall:
-            return vectors, found, recall
+        links = found.groupBy("id").agg(F.sum("links").alias("links"))
+        linked = materialize(with_components(links, found.select("id", "root")), "linked")
+        audit = audit or _Audit(vectors.select("id", "copies", "vector"), count, min_cosine, settings)
+        if (recall := audit.recall(linked)) >= settings.min_recall:
+            return vectors, linked, recall
         if settings.overlap >= clusters.count and min(settings.degree, settings.beam) >= 2 * settings.part_rows:
             raise RuntimeError(f"The widest search reaches a recall of only {recall:.3f}")
         settings = settings.widened()
 
 
+def _fit_shards(
+    sample: np.ndarray, count: int, min_cosine: float, settings: GraphSettings
+) -> tuple[Clusters, GraphSettings]:
+    """Clusters for ``count`` vectors, and an overlap at which ``min_recall`` of the hardest pairs share a shard.
+
+    The more shards there are, the more often a border parts a pair. So a fifth of the sample is held out of the fit and
+    given partners at exactly ``min_cosine`` in random directions, which measures that loss however few links there are.
+    """
+    probes, fitted = sample[: math.ceil(len(sample) / 5)], sample[len(sample) // 5 :]
+    sideways = np.random.default_rng(0).normal(size=probes.shape)
+    sideways = directions(sideways - (sideways * probes).sum(axis=1, keepdims=True) * probes)
+    partners = directions(min_cosine * probes + math.sqrt(max(1 - min_cosine**2, 0)) * sideways)
+    groups = np.array_split(np.arange(len(probes)), math.ceil(len(probes) / _AUDITED_AT_ONCE))
+    while True:
+        clusters, met = Clusters.fit(fitted, math.ceil(count * settings.overlap / settings.shard_rows)), 0
+        for some in groups:
+            shards = np.hstack([clusters.nearest(end[some], settings.overlap) for end in (probes, partners)])
+            met += (np.diff(np.sort(shards)) == 0).any(axis=1).sum()
+        if met >= settings.min_recall * len(probes) or settings.overlap >= clusters.count:
+            return clusters, settings
+        settings = replace(settings, overlap=settings.overlap + max(settings.overlap // 4, 1))
+
+
 def _nearest_shards(clusters: Clusters, overlap: int) -> Column:
     def nearest(vectors: pa.Array) -> pa.Array:
         shards = clusters.nearest(directions(matrix(vectors, clusters.width)), overlap)
@@ -204,16 +231,68 @@ def _propose(tile: pa.Table, points: np.ndarray, adjacent: np.ndarray, min_cosin
     return proposed
 
 
-def _recall(vectors: DataFrame, found: DataFrame, audited: pa.Table, min_cosine: float) -> float:
-    """The share of the ``audited`` vectors' true links that was found.
-
-    It is taken over all links and as a mean over the vectors, and the lower counts, so that one large clump can neither
-    hide missed pairs nor be hidden by them.
+@dataclass
+class _Audit:
+    """The true links of a growing sample of about ``count`` distinct ``vectors``, kept from one search to the next."""
+
+    vectors: DataFrame
+    count: int
+    min_cosine: float
+    settings: GraphSettings
+    folds_done: int = 0
+    truth: DataFrame | None = None
+
+    @property
+    def folds(self) -> int:
+        return math.ceil(self.count / self.settings.audit_rows)
+
+    def recall(self, linked: DataFrame) -> float:
+        """The recall of ``linked``. Without true links it is 1, but only once every vector was seen to have none."""
+        if self.truth is None:
+            self._grow()
+        while True:
+            components, recall = _recall(self.truth, linked)
+            if components >= max(self.settings.audit_components, 1) or self.folds_done >= self.folds:
+                return recall if components else 1.0
+            self._grow()
+
+    def _grow(self) -> None:
+        """Double the sample, but collect no more than about ``sample_rows`` vectors at a time."""
+        first = self.folds_done
+        self.folds_done += max(min(first, self.settings.sample_rows // self.settings.audit_rows), 1)
+        drawn = self.vectors.where(F.pmod(F.xxhash64("id"), F.lit(self.folds)).between(first, self.folds_done - 1))
+        truth = _true_links(self.vectors, drawn.toArrow(), self.min_cosine)
+        self.truth = materialize(truth if self.truth is None else truth.union(self.truth), "audit")
+
+
+def _recall(truth: DataFrame, linked: DataFrame) -> tuple[int, float | None]:
+    """The number of components that ``truth`` has links in, and the share of those links that was found.
+
+    The share is taken over all links, as a mean over the vectors and as a mean over the components, and the lowest
+    counts, so that one large clump can neither hide missed pairs nor be hidden by them. A vector counts towards the
+    component of the ``lowest`` id that it truly links with, which keeps the two ends of a missed pair together.
     """
+    both = join_lookup(truth, linked.select("id", "links"), ["id"])
+    both = join_lookup(both, linked.selectExpr("id AS lowest", "component_id"), ["lowest"])
+    both = both.withColumn("links", F.expr("least(coalesce(links, 0), true_links)"))
+    components = both.groupBy(F.coalesce("component_id", "lowest")).agg(
+        F.sum("links").alias("links"),
+        F.sum("true_links").alias("true_links"),
+        F.expr("sum(links / true_links) AS shares"),
+        F.count("*").alias("vectors"),
+    )
+    share = "least(sum(links) / sum(true_links), sum(shares) / sum(vectors), avg(links / true_links))"
+    return tuple(components.selectExpr("count(*)", share).first())
+
+
+def _true_links(vectors: DataFrame, audited: pa.Table, min_cosine: float) -> DataFrame:
+    """Each ``audited`` id that has links, their number, and the ``lowest`` of its own id and those it links with."""
+    if not len(audited):
+        return vectors.selectExpr("id", "0L AS true_links", "id AS lowest").limit(0)
     audited_ids, audited_vectors = audited["id"].to_numpy(), matrix(audited["vector"])
 
     def count_by_brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, probes = np.zeros(len(audited_ids), np.int64), directions(audited_vectors)
+        links, lowest, probes = np.zeros(len(audited_ids), np.int64), audited_ids.copy(), directions(audited_vectors)
         for batch in batches:
             for start in range(0, len(batch), _AUDITED_AT_ONCE):
                 some = batch[start : start + _AUDITED_AT_ONCE]
@@ -222,9 +301,8 @@ def _recall(vectors: DataFrame, found: DataFrame, audited: pa.Table, min_cosine:
                 rows, columns = np.divmod(np.flatnonzero(linked), len(others))
                 foreign = audited_ids[rows] != some["id"].to_numpy()[columns]
                 np.add.at(links, rows[foreign], some["copies"].to_numpy()[columns[foreign]])
-        yield pa.record_batch({"id": audited_ids, "true_links": links}).filter(links > 0)
+                np.minimum.at(lowest, rows, some["id"].to_numpy()[columns])
+        yield pa.record_batch({"id": audited_ids, "true_links": links, "lowest": lowest}).filter(links > 0)
 
-    truth = vectors.mapInArrow(count_by_brute_force, "id long, true_links long")
-    both = truth.unionByName(found.select("id", "links"), allowMissingColumns=True).groupBy("id")
-    both = both.agg(F.sum("true_links").alias("true_links"), F.expr("coalesce(sum(links), 0) AS links"))
-    return both.dropna().agg(F.expr("least(sum(links) / sum(true_links), avg(links / true_links), 1D)")).first()[0]
+    counted = vectors.mapInArrow(count_by_brute_force, "id long, true_links long, lowest long")
+    return counted.groupBy("id").agg(F.sum("true_links").alias("true_links"), F.min("lowest").alias("lowest"))
