@@ -4,19 +4,22 @@ FP-growth finds the combinations of URL tokens that go with being blocked. The r
 enough form an inverted index from token to rule, and a URL matches a rule if it has all of its tokens. Everything is a
 DataFrame operation. Both kinds of rules are matched once per distinct URL and by equi-joins, so neither a hot URL nor a
 long list of rules is a problem.
+
+The patterns grow from their conditional bases (Han et al., "Mining Frequent Patterns without Candidate Generation",
+2000), which are kept as tables. MLlib would list every subset of the tokens that long URLs share, whereas here a
+pattern stops growing as soon as it can lead to no further rule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.frames import join_lookup, shuffle_partitions
+from tillcast.operators.frames import join_lookup, union_by_name
 from tillcast.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,14 +31,12 @@ _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 class MiningSettings:
     """A rule needs ``min_confidence``, and the support of ``min_support`` of the baskets and ``min_count`` at least.
 
-    A basket is a distinct labelled URL. FP-growth lists every subset of a frequent basket, so a URL with more than
-    ``basket_tokens`` is mined as several baskets of consecutive tokens. Matching always sees all its tokens together.
+    A basket is a distinct labelled URL with all its tokens, just as matching sees it.
     """
 
     min_confidence: float = 0.8
     min_support: float = 0.001
     min_count: int = 10
-    basket_tokens: int = 12
 
 
 def url_host(url: Column) -> Column:
@@ -68,26 +69,22 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
     """Learn from rows of ``url`` and ``blocked`` which ``tokens`` to block, with their ``confidence`` and ``support``.
 
-    Rows with a null are ignored and repeated rows count once. A rule that only adds a token to another rule is pruned.
-    Without enough labels there are no rules.
+    Rows with a null are ignored and repeated rows count once. URLs of any length are counted whole. A rule that only
+    adds tokens to another rule is pruned. Without enough labels there are no rules.
     """
-    size = settings.basket_tokens
-    urls = labelled.select("url", "blocked").dropna().distinct().withColumn("tokens", url_tokens(F.col("url")))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(size))
-    label = F.array_repeat(F.lit(BLOCK), F.col("blocked").cast("int"))
-    items = F.concat(F.slice("tokens", F.col("start"), size), label)
-    baskets = materialize(urls.withColumn("start", F.explode(starts)).select(items.alias("items")), "baskets")
-    # Half a basket less keeps the share from being rounded up to one basket more.
-    support = max(settings.min_support, (settings.min_count - 0.5) / max(baskets.count(), 1))
-    growth = FPGrowth(
-        minSupport=min(support, 1.0), minConfidence=settings.min_confidence, numPartitions=shuffle_partitions(baskets)
+    urls = labelled.select("url", "blocked").dropna().distinct()
+    baskets = urls.select(
+        F.array().cast("array<string>").alias("pattern"),
+        url_tokens(F.col("url")).alias("rest"),
+        F.col("blocked").cast("long").alias("blocks"),
+        (1 - F.col("blocked").cast("long")).alias("allows"),
     )
-    blocking = (F.col("consequent")[0] == BLOCK) & (F.col("support") >= support)
-    rules = growth.fit(baskets).associationRules.where(blocking)
-    rules = materialize(rules.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support"), "url-rules")
-    shorter = rules.withColumn("token", F.explode("tokens")).withColumn("rest", F.expr("array_remove(tokens, token)"))
-    redundant = shorter.join(rules.select(F.col("tokens").alias("rest")), "rest", "left_semi")
-    return materialize(rules.join(redundant.select("tokens"), "tokens", "left_anti"), "url-rules")
+    baskets = _numbered(baskets)
+    total = max(baskets.count(), 1)
+    support, confidence = F.col("blocks") / total, F.expr("blocks / (blocks + allows)")
+    frequent = (F.col("blocks") >= max(settings.min_count, 1)) & (support >= settings.min_support)
+    rules = union_by_name(_grow_rules(baskets, frequent, confidence >= settings.min_confidence))
+    return materialize(rules.select("tokens", confidence.alias("confidence"), support.alias("support")), "url-rules")
 
 
 def judge_urls(
@@ -138,6 +135,58 @@ def rule_index(mined_rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     return counted.groupBy("tokens", "confidence").agg(F.min(F.struct("count", "token"))["token"].alias("token"))
 
 
+def _grow_rules(bases: DataFrame, frequent: Column, confident: Column) -> Iterator[DataFrame]:
+    """The rules of one token, then of two, and so on until no pattern is left to grow.
+
+    A row of ``bases`` counts the ``blocks`` and ``allows`` among the URLs that hold a ``pattern`` and the ``rest`` that
+    may be added to it. A pattern grows unless it is rare, is a rule already, or has a token that it does not need.
+    """
+    growing = None
+    while True:
+        items = bases.select("base", "pattern", "blocks", "allows", F.explode("rest").alias("token"))
+        grown = _summed(items, "pattern", "token").where(frequent).withColumn("tokens", _extended_pattern())
+        grown = materialize(grown if growing is None else _needing_every_token(grown, growing), "url-patterns")
+        yield grown.where(confident)
+        growing = grown.where(~confident)
+        if growing.isEmpty():
+            return
+        bases = _conditional_bases(items, growing)
+
+
+def _needing_every_token(grown: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The patterns that, less any one token, are among the ``shorter`` ones and fit more allowed URLs.
+
+    A token that rules out no allowed URL does not in any longer pattern either, which is thus at least as frequent and
+    confident without it. So tokens that always occur together are never combined, and no rule is lost.
+    """
+    parts = grown.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+    needed = parts.join(shorter.selectExpr("tokens AS part", "allows AS without"), "part").where("allows < without")
+    return needed.groupBy(*grown.columns).count().where("count = size(tokens)").drop("count")
+
+
+def _conditional_bases(items: DataFrame, growing: DataFrame) -> DataFrame:
+    """The bases of the ``growing`` patterns. Rare tokens come first, so that many rests are equal and merge."""
+    ranks = growing.select("pattern", "token", F.struct("blocks", "token").alias("rank"))
+    ranked = join_lookup(items, ranks, ["pattern", "token"], "inner").groupBy("base", "pattern", "blocks", "allows")
+    paths = _summed(ranked.agg(F.sort_array(F.collect_list("rank"))["token"].alias("rest")), "pattern", "rest")
+    steps = paths.select("*", F.posexplode("rest").alias("place", "token")).where("place + 1 < size(rest)")
+    steps = steps.withColumns({"pattern": _extended_pattern(), "rest": F.expr("slice(rest, place + 2, size(rest))")})
+    return _numbered(_summed(steps, "pattern", "rest"))
+
+
+def _extended_pattern() -> Column:
+    return F.sort_array(F.array_append("pattern", F.col("token")))
+
+
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("blocks").alias("blocks"), F.sum("allows").alias("allows"))
+
+
+def _numbered(bases: DataFrame) -> DataFrame:
+    """Number the rows as ``base``. Storing them keeps the numbers the same in every later reading."""
+    return materialize(bases.withColumn("base", F.monotonically_increasing_id()), "baskets")
+
+
 def _longest_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.where("host != '' AND verdict IS NOT NULL").select(
         _lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
