@@ -41,6 +41,11 @@ _SENSITIVE = (
 _CANDIDATE = r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]+(?:[.!#$%*^~]+[A-Za-z0-9+/_-]+)*={0,2}(?![A-Za-z0-9+/_-])"
 # What may part the stretches of one key: a short separator, or a line break amid quotes, joiners and indentation.
 _KEY_BREAK = re.compile(r"""(?s:.{,2})|["' \t+,\\]*(?:\r?\n|(?:\\r)?\\n)["' \t\r\n+,#*>]*+""")
+# Blank lines belong to the break before them.
+_LINE_BREAK = r"[\r\n]\s*"
+_KEY_BLOCK_START = r"---- ?BEGIN [A-Za-z0-9 ]*(?i:key)"
+# A block that was cut off runs to the end of the text.
+_KEY_BLOCK = rf"(?s){_KEY_BLOCK_START}.*?(?:---- ?END |\Z)"
 _POSSIBLE_KEY = r"[A-Za-z0-9+/]{16,}"
 
 # Words that programs and placeholders are commonly made of.
@@ -73,10 +78,11 @@ class Span(NamedTuple):
 class NoveltySettings:
     """When a string is a secret.
 
-    It has at least ``min_chars``, and starts within ``reach`` characters after something sensitive or continues such a
-    string on the next line. Appending it to the ``context_chars`` on either side of it must take at least
-    ``min_novelty`` compressed bytes per character. Only the highest values of ``compression_level`` search well enough
-    to measure a few bytes steadily.
+    It has at least ``min_chars`` and stands in a sensitive place: in a BEGIN/END key block, on the rest of a cue's
+    line, on the next line that is not blank unless a secret has already followed the cue, within ``reach`` characters
+    of the cue in any case, or where it continues such a string. Appending it to the ``context_chars`` on either side of
+    it must take at least ``min_novelty`` compressed bytes per character. Only the highest values of
+    ``compression_level`` search well enough to measure a few bytes steadily.
     """
 
     min_chars: int = 16
@@ -152,7 +158,8 @@ class SecretScanner:
 
     def _findings(self, texts: pa.Array) -> list[list[Span]]:
         # Every finding needs one of these matches, and Arrow's automaton rules out the other texts in one cheap pass.
-        suspects = pc.match_substring_regex(texts, "|".join([_ASSIGNMENT, _ACCESS_KEY, _HEX_RUN, _SENSITIVE]))
+        signs = [_ASSIGNMENT, _ACCESS_KEY, _HEX_RUN, _SENSITIVE, _KEY_BLOCK_START]
+        suspects = pc.match_substring_regex(texts, "|".join(signs))
         compressor = self.primed_compressor()
         findings: list[list[Span]] = [[] for _ in range(len(texts))]
         for row in pc.indices_nonzero(suspects).to_pylist():
@@ -164,23 +171,36 @@ class SecretScanner:
     def _novel_spans(self, text: str, base: Sequence[Span], compressor: zstandard.ZstdCompressor) -> Iterator[Span]:
         settings = self.settings
         cues = [match.span() for match in re.finditer(_SENSITIVE, text, re.ASCII)]
+        blocks = [match.span() for match in re.finditer(_KEY_BLOCK, text)]
+        if not cues and not blocks:
+            return
+        line_starts = [match.end() for match in re.finditer(_LINE_BREAK, text)]
         covered_up_to = [0, *accumulate((span.end for span in base), max)]
-        sensitive_end = None
-        for match in re.finditer(_CANDIDATE, text) if cues else ():
+        sensitive_end = answered_cue = None
+        for match in re.finditer(_CANDIDATE, text):
             start, end = match.span()
             if end - start < settings.min_chars:
                 continue
-            cue = bisect_right(cues, start, key=lambda span: span[0])
-            is_cued = cue and start - cues[cue - 1][1] <= settings.reach
-            is_sensitive = is_cued or (sensitive_end and _KEY_BREAK.fullmatch(text, sensitive_end, start))
+            cue, block = (bisect_right(spans, start, key=lambda span: span[0]) for spans in (cues, blocks))
+            lines_on = bisect_right(line_starts, start) - bisect_right(line_starts, cues[cue - 1][0]) if cue else None
+            is_sensitive = (
+                (block and start < blocks[block - 1][1])
+                or lines_on == 0
+                or (lines_on == 1 and cue != answered_cue)
+                or (cue and start - cues[cue - 1][1] <= settings.reach)
+                or (sensitive_end and _KEY_BREAK.fullmatch(text, sensitive_end, start))
+            )
             # Each line of a key makes the next one sensitive, even if it is a header that compresses well.
             sensitive_end = end if is_sensitive else None
-            is_covered = covered_up_to[bisect_right(base, start, key=lambda span: span.start)] >= end
-            if is_covered or not is_sensitive:
+            if not is_sensitive:
                 continue
-            around = text[max(start - settings.context_chars, 0) : start] + text[end : end + settings.context_chars]
-            if novelty(match[0], around, compressor) >= settings.min_novelty:
+            if covered_up_to[bisect_right(base, start, key=lambda span: span.start)] < end:
+                around = text[max(start - settings.context_chars, 0) : start] + text[end : end + settings.context_chars]
+                if novelty(match[0], around, compressor) < settings.min_novelty:
+                    continue
                 yield Span(NOVEL, start, end, start)
+            if lines_on == 0:
+                answered_cue = cue
 
 
 def novelty(candidate: str, context: str, compressor: zstandard.ZstdCompressor) -> float:
