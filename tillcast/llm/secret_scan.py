@@ -2,16 +2,20 @@
 
 Three patterns give the base findings. Beyond them, a string in a sensitive context is reported if it is novel: if
 zstandard needs nearly a byte for each of its characters, even after it has seen the surrounding text and a dictionary
-of common identifiers. Names, paths and placeholders compress; generated keys do not.
+of common identifiers. Names, paths and placeholders compress; generated keys do not. A key from a small alphabet needs
+fewer bytes however random it is, and so is also held against random strings of its own alphabet and length.
 """
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,6 +51,14 @@ _KEY_BLOCK_START = r"---- ?BEGIN [A-Za-z0-9 ]*(?i:key)"
 # A block that was cut off runs to the end of the text.
 _KEY_BLOCK = rf"(?s){_KEY_BLOCK_START}.*?(?:---- ?END |\Z)"
 _POSSIBLE_KEY = r"[A-Za-z0-9+/]{16,}"
+# How keys are written, unlike names and paths: as a UUID, in groups of one size, or as one long run.
+_KEY_FORM = "|".join(
+    [
+        r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
+        *(rf"^[A-Za-z0-9]{{{size}}}(?:-[A-Za-z0-9]{{{size}}}){{2,}}$" for size in range(4, 9)),
+        r"[A-Za-z0-9]{16,}",
+    ]
+)
 
 # Words that programs and placeholders are commonly made of.
 COMMON_IDENTIFIERS = tuple(
@@ -57,10 +69,13 @@ COMMON_IDENTIFIERS = tuple(
     refresh replace request required response secret service session settings signature storage string timeout token
     undefined username value variable version your""".split()
 )
+# Written backwards they match nothing, so the coder learns the letter frequencies of words from them.
+_WORD_LETTERS = " ".join(COMMON_IDENTIFIERS)[::-1]
 
 _IDENTIFIER_LETTERS = (4, 15)
 _COUNTED_BYTES = 8 << 20
 _MEASURED_CHARS = 48
+_COMPARED_CHARS = 160
 _SPANS = "array<struct<kind string, start int, end int, value_start int>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value_start": pa.int32()})
 
@@ -83,6 +98,9 @@ class NoveltySettings:
     of the cue in any case, or where it continues such a string. Appending it to the ``context_chars`` on either side of
     it must take at least ``min_novelty`` compressed bytes per character. Only the highest values of
     ``compression_level`` search well enough to measure a few bytes steadily.
+
+    What is written like a key may instead take ``min_random_share`` of the bytes that a random string of its alphabet
+    and length does. Long words come closer to that, so letters alone need ``min_letters_share``.
     """
 
     min_chars: int = 16
@@ -90,6 +108,8 @@ class NoveltySettings:
     context_chars: int = 1_000
     min_novelty: float = 0.8
     compression_level: int = 19
+    min_random_share: float = 0.8
+    min_letters_share: float = 0.87
 
 
 def frequent_identifiers(documents: DataFrame, count: int = 4_000, text_column: str = "text") -> list[str]:
@@ -196,12 +216,20 @@ class SecretScanner:
                 continue
             if covered_up_to[bisect_right(base, start, key=lambda span: span.start)] < end:
                 around = text[max(start - settings.context_chars, 0) : start] + text[end : end + settings.context_chars]
-                if novelty(match[0], around, compressor) < settings.min_novelty:
+                if not self._is_novel(match[0], around, compressor):
                     continue
                 yield Span(NOVEL, start, end, start)
             if lines_on == 0:
                 answered_cue = cue
 
+    def _is_novel(self, candidate: str, context: str, compressor: zstandard.ZstdCompressor) -> bool:
+        settings = self.settings
+        return novelty(candidate, context, compressor) >= settings.min_novelty or any(
+            random_share(key, context, compressor)
+            >= (settings.min_random_share if re.search("[0-9]", key) else settings.min_letters_share)
+            for key in re.findall(_KEY_FORM, candidate)
+        )
+
 
 def novelty(candidate: str, context: str, compressor: zstandard.ZstdCompressor) -> float:
     """The compressed bytes per character that ``candidate`` adds to ``context``.
@@ -216,11 +244,35 @@ def novelty(candidate: str, context: str, compressor: zstandard.ZstdCompressor)
     return sum(len(compressor.compress(known + stretch.encode())) - without for stretch in stretches) / len(candidate)
 
 
+def random_share(key: str, context: str, compressor: zstandard.ZstdCompressor) -> float:
+    """The :func:`novelty` of ``key`` as a share of that of random strings with its alphabet, length and dashes.
+
+    Sizes are whole bytes, so a short key is measured several times, each a few bits further on in the output.
+    """
+    rng, alphabet, context = random.Random("control"), _alphabet(key), context.replace(key, "")
+    if alphabet.isalpha():
+        context = f"{_WORD_LETTERS} {context}"
+    own = expected = 0.0
+    for trial in range(math.ceil(_COMPARED_CHARS / len(key))):
+        shifted = f"{context} {'etaoinsrlc'[:trial]}"
+        control = "".join(char if char == "-" else rng.choice(alphabet) for char in key)
+        own += novelty(key, shifted, compressor)
+        expected += novelty(control, shifted, compressor)
+    return own / expected if expected > 0 else 0.0
+
+
 def span_listing(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
+def _alphabet(key: str) -> str:
+    """The digits and the letters of either case, as far as ``key`` uses them, and only up to f if it is hex."""
+    letters = 26 if re.search("[G-Zg-z]", key) else 6
+    kinds = digits, ascii_lowercase[:letters], ascii_uppercase[:letters]
+    return "".join(kind for kind in kinds if not set(kind).isdisjoint(key))
+
+
 def _base_spans(text: str) -> Iterator[Span]:
     for match in re.finditer(_ASSIGNMENT, text, re.ASCII):
         if len(match[2]) >= _MIN_ASSIGNED_CHARS:
