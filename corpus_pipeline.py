@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import queries
 from tillcast.llm.cli import add_options
-from tillcast.llm.language import has_letter
+from tillcast.llm.language import KnownSpelling, has_letter
 from tillcast.llm.secret_scan import SecretScanner, frequent_identifiers
 from tillcast.llm.simhash import drop_near_copies
 from tillcast.session import build_session
@@ -34,7 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     identifier = queries.fit_languages(docs)
     if not identifier.languages:
         return docs.where(has_letter("text"))
-    return identifier.identify(_beside_text(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    # The score only compares the learned languages with each other, so a text in any other can score high.
+    return docs.where(identifier.recognizes(KnownSpelling.fit(docs), MIN_LANGUAGE_SCORE))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

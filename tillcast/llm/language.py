@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import flat_bytes, map_slices, offsets_of, strides, utf8, with_fields
+from tillcast.llm.batches import flat_bytes, map_slices, offsets_of, slices, strides, utf8, with_fields
 from tillcast.llm.byte_network import ByteNetwork
 from tillcast.llm.model_files import load_model, save_model
 
@@ -28,6 +28,12 @@ _WINDOWS_AT_ONCE = 128
 _FOLDED = np.maximum(np.frombuffer(bytes(range(256)).lower(), np.uint8), _PADDING)
 _MAY_BE_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
 
+_SPELLED = np.where(_MAY_BE_LETTER, _FOLDED, _PADDING)
+_SPELLED_AT_ONCE = 1 << 18
+_TRIGRAMS = 1 << 24
+# The share of a language's windows that may be junk, and how familiar a text must be compared with the rest.
+_ODD_WINDOWS, _FAMILIAR_MARGIN = 0.01, 0.8
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
@@ -92,6 +98,15 @@ class LanguageIdentifier:
         with_letters = F.when(has_letter(text_column), utf8(text_column))
         return with_fields(documents, map_slices(with_letters, self._predict, "lang_pred string, score double"))
 
+    def recognizes(self, spelling: KnownSpelling, min_score: float, text_column: str = "text") -> Column:
+        """Whether each text reaches ``min_score`` and is not foreign. Asking both at once spares a Python worker."""
+
+        def recognized(texts: pa.Array) -> pa.Array:
+            scores = self._predict(texts).field("score").to_numpy()
+            return pa.array((scores >= min_score) & ~spelling.are_foreign(texts))
+
+        return map_slices(F.when(has_letter(text_column), utf8(text_column)), recognized, "boolean")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write to a new folder."""
         save_model(spark, path, {"languages": self.languages, **asdict(self.settings)}, self.network.parameters)
@@ -120,6 +135,59 @@ class LanguageIdentifier:
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
 
+@dataclass(frozen=True)
+class KnownSpelling:
+    """Tells texts in none of the learned languages, which a choice among those languages cannot.
+
+    A text is foreign if under ``min_familiar`` of its byte trigrams are among the learned ``trigrams``, and at least
+    ``min_unfamiliar`` distinct ones are not. Fewer could be a single name, however often it is repeated.
+    """
+
+    trigrams: np.ndarray
+    min_familiar: float
+    min_unfamiliar: int = 12
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        settings: LanguageSettings = LanguageSettings(),
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        language_column: str = "lang",
+    ) -> KnownSpelling:
+        """Learn from the rows that have a language and a letter; without any, no text will be foreign.
+
+        Each sampled window is scored by the trigrams of the others. The threshold lies a margin below the scores of
+        nearly all windows of the most varied language.
+        """
+        sample = _sample_windows(documents, settings, id_column, text_column, language_column)
+        sample = sample.group_by(["language", "window"]).aggregate([])
+        trigrams, offsets = _trigrams(sample["window"].combine_chunks())
+        sizes = np.diff(offsets)
+        owners = np.arange(len(sample)).repeat(sizes)
+        known, windows = np.unique(np.unique(owners * _TRIGRAMS + trigrams) % _TRIGRAMS, return_counts=True)
+        familiar = np.bincount(owners, np.isin(trigrams, known[windows > 1]), len(sample))
+        scores, languages = familiar[sizes > 0] / sizes[sizes > 0], sample["language"].to_numpy()[sizes > 0]
+        lowest = min((np.quantile(scores[languages == own], _ODD_WINDOWS) for own in set(languages)), default=0)
+        return cls(known, _FAMILIAR_MARGIN * float(lowest))
+
+    def are_foreign(self, texts: pa.Array) -> np.ndarray:
+        """Whether each whole text is foreign. One that is null or empty is not."""
+        is_known = np.zeros(_TRIGRAMS, bool)
+        is_known[self.trigrams] = True
+        return np.concatenate([self._foreign(some, is_known) for some in slices(texts, _SPELLED_AT_ONCE)])
+
+    def _foreign(self, texts: pa.Array, is_known: np.ndarray) -> np.ndarray:
+        trigrams, offsets = _trigrams(texts)
+        unfamiliar = np.flatnonzero(~is_known[trigrams])
+        bounds = np.searchsorted(unfamiliar, offsets)
+        foreign = np.diff(bounds) > (1 - self.min_familiar) * np.diff(offsets)
+        for row in np.flatnonzero(foreign):
+            foreign[row] = len(np.unique(trigrams[unfamiliar[bounds[row] : bounds[row + 1]]])) >= self.min_unfamiliar
+        return foreign
+
+
 def has_letter(text_column: str) -> Column:
     return F.col(text_column).rlike(r"\p{L}")
 
@@ -145,6 +213,15 @@ def _sample_windows(
     return sample.sort_by([("language", "ascending"), ("window", "ascending")])
 
 
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of a letter with its two neighbors as one number, and the offsets of the texts in these numbers."""
+    data, offsets = flat_bytes(texts)
+    spelled = np.insert(_SPELLED[data], offsets, _PADDING)
+    numbers = spelled[:-2].astype(np.int32) << 16 | spelled[1:-1].astype(np.int32) << 8 | spelled[2:]
+    is_letter, starts = spelled[1:-1] != _PADDING, np.minimum(offsets + np.arange(len(offsets)), len(numbers))
+    return numbers[is_letter], starts - np.searchsorted(np.flatnonzero(~is_letter), starts)
+
+
 def _all_windows(data: np.ndarray, size: int) -> np.ndarray:
     """A view of the window that starts at each byte."""
     return sliding_window_view(np.pad(_FOLDED[data], (0, size)), size)
