@@ -22,7 +22,7 @@ from tillcast.sources.scratch import materialize
 
 MEMBERS = ("a", "b", "c")
 
-# The second member learns slowly with small trees. MLlib limits trees by depth, and 4 is the most within 31 leaves.
+# The second member learns slowly with small trees. Trees are limited by depth, and 4 is the most within 31 leaves.
 _SMALL_TREES = {"max_depth": 4, "learning_rate": 0.05}
 _DESCRIPTION = "ensemble.json"
 
