@@ -2,32 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.models.histograms import BinnedRows, TreeRules, fit_binned
 from tillcast.models.preprocessing import Preprocessor
 from tillcast.operators.frames import small_table
 from tillcast.operators.splitting import drop_unlabeled, feature_columns
 from tillcast.settings import SelectionSettings
 from tillcast.sources.scratch import materialize
 
-_FEWEST_ROWS_PER_TASK = 15_000
-_MOST_ROWS_PER_TASK = 1_000_000
-
-
-def arranged(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:
-    """MLlib samples by position within a partition; a fixed arrangement makes a seed mean the same on every cluster.
-
-    Each level of each tree is a Spark job, so a small table is quickest in few tasks and a large one needs many.
-    """
-    tasks = math.ceil(max((row_count / _FEWEST_ROWS_PER_TASK) ** (2 / 3), row_count / _MOST_ROWS_PER_TASK, 1))
-    return rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
-
 
 def rank_features(df: DataFrame, target: str, settings: SelectionSettings = SelectionSettings()) -> DataFrame:
     """One row per column other than the target and dates: its ``importance``, rank and whether it is ``selected``.
@@ -40,18 +27,15 @@ def rank_features(df: DataFrame, target: str, settings: SelectionSettings = Sele
     candidates = feature_columns(rows, target, exclude=temporal)
     preprocessor = Preprocessor.fit(rows, candidates)
     standardized = preprocessor.transform(rows).fillna(0.0, preprocessor.outputs)
-    vectors = VectorAssembler(inputCols=preprocessor.outputs, outputCol="features").transform(standardized)
-    # The last digits of a sum depend on the partitioning, so the exact columns say which row is which.
-    identity = [name for name, kind in rows.dtypes if kind not in ("double", "float")] or rows.columns
-    examples = arranged(vectors, rows.count(), identity).select("features", F.col(target).alias("label"))
-    forest = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.bins,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
+    # The last digits of a sum depend on the partitioning, so they have no say in which row is which.
+    identity = [(F.col(name) + 1).cast("float") if kind == "double" else F.col(name) for name, kind in rows.dtypes]
+    examples = standardized.select(
+        F.array(*preprocessor.outputs).alias("features"),
+        F.col(target).alias("label"),
+        F.lit(1.0).alias("weight"),
+        F.xxhash64(*identity).alias("row_key"),
     )
-    importances = forest.fit(examples).featureImportances.toArray()
+    importances = fit_binned(examples, settings.bins, settings.seed, partial(_importances, settings))
 
     ranking = sorted(zip(candidates, map(float, importances), strict=True), key=lambda item: (-item[1], item[0]))
     return small_table(
@@ -59,3 +43,14 @@ def rank_features(df: DataFrame, target: str, settings: SelectionSettings = Sele
         [(name, share, rank, share >= settings.threshold) for rank, (name, share) in enumerate(ranking, start=1)],
         "feature string, importance double, importance_rank int, selected boolean",
     )
+
+
+def _importances(settings: SelectionSettings, rows: BinnedRows) -> np.ndarray:
+    """Each feature's share of the squared error that a tree removes, averaged over the forest."""
+    forest = (TreeRules(settings.max_depth, settings.seed + number, bootstrap=True) for number in range(settings.trees))
+    grown = rows.blocks.side_by_side(partial(rows.grow, rules) for rules in forest)
+    return _shares(sum(_shares(removed) for _, removed in grown))
+
+
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / (amounts.sum() or 1)
