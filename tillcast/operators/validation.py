@@ -38,8 +38,8 @@ def validate_table(df: DataFrame, rules: TableRules, date: str = "date") -> Data
 def compare_traffic_totals(sales: DataFrame, traffic: DataFrame) -> DataFrame:
     """Visitors per date as counted, and as summed after the join to product-days has repeated them per product."""
     before = traffic.where(F.col("date").isNotNull()).select("date", F.col("customer_traffic").alias("before"))
-    products_sold = roll_up_product_days(sales).groupBy(*STORE_DAY).count()
-    joined = add_traffic(products_sold, traffic, one_row_per_store_day=True)
+    products_sold = roll_up_product_days(sales, STORE_DAY).groupBy(*STORE_DAY).count()
+    joined = add_traffic(products_sold, traffic)
     after = joined.select("date", (F.col("count") * F.col("customer_count")).alias("after"))
     totals = [total(side).alias(f"customers_{side}") for side in ("before", "after")]
     return union_by_name([before, after]).groupBy("date").agg(*totals)
