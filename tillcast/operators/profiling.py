@@ -13,6 +13,7 @@ from tillcast.operators.frames import (
     numeric_columns,
     per_column,
     small_table,
+    spread_by_size,
     union_by_name,
     union_labeled,
     with_every_name,
@@ -89,10 +90,14 @@ def count_repeated_rows(df: DataFrame) -> DataFrame:
     return copies.agg(total(F.col("_copies") - 1).alias("duplicate_rows"))
 
 
-def find_resent_rows(df: DataFrame, arrival: str = "received_at") -> DataFrame:
-    """One row per set of rows that are equal but for their ``arrival``, with its ``extra_copies`` and arrivals."""
+def find_resent_rows(df: DataFrame, arrival: str = "received_at", placed_by: Sequence[str] = ()) -> DataFrame:
+    """One row per set of rows that are equal but for their ``arrival``, with its ``extra_copies`` and arrivals.
+
+    ``placed_by`` names key columns that few rows share. With them, the memory of a task does not grow with the table.
+    """
     return (
-        df.groupBy(*(name for name in df.columns if name != arrival))
+        (spread_by_size(df, placed_by) if placed_by else df)
+        .groupBy(*(name for name in df.columns if name != arrival))
         .agg(
             (F.count("*") - 1).alias("extra_copies"),
             F.min(arrival).alias(f"first_{arrival}"),
