@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.values import total
-from tillcast.operators.frames import union_by_name
+from tillcast.operators.frames import spread_by_size, union_by_name
 from tillcast.operators.rollups import SALES_KEY, STORE_DAY, add_promotion_flag, has_all, with_model_names
 from tillcast.operators.series import PRODUCT_SALES
 from tillcast.operators.stock import latest_counts
@@ -35,12 +35,13 @@ class StoreSalesStream:
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """A product counts toward its store-day only in the first batch that has it, so the counts add up."""
-        with marking_new(_add_up([rows], SALES_KEY, self._MEASURES), SALES_KEY, self.seen, batch) as products:
+        product_days = _add_up([spread_by_size(rows, STORE_DAY)], SALES_KEY, self._MEASURES)
+        with marking_new(product_days, SALES_KEY, self.seen, batch) as products:
             is_new = F.col("is_new").cast("bigint")
             counted = add_promotion_flag(products, self.promotions).withColumns(
                 {"product_count": is_new, "promoted_count": is_new * F.col("has_promotion")}
             )
-            self.table.merge(batch, self._store_days(counted), self._store_days)
+            self.table.merge(batch, self._store_days(spread_by_size(counted, STORE_DAY)), self._store_days)
 
     def _store_days(self, *parts: DataFrame) -> DataFrame:
         totals = _add_up(parts, STORE_DAY, (*self._MEASURES, "product_count", "promoted_count"))
