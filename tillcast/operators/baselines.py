@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.demand import planned_demand, planned_visitors, season_factor, weekday_factor
 from tillcast.functions.values import array_total, total
 from tillcast.operators.events import add_first_event
-from tillcast.operators.frames import join_lookup, spread
+from tillcast.operators.frames import join_lookup, spread, spread_by_size
 from tillcast.operators.promotions import add_first_promotion
 from tillcast.operators.rollups import PRODUCT_DAY, STORE_DAY, has_all, summarize_traffic
 from tillcast.operators.series import PRODUCT_SALES, Series
@@ -25,7 +25,7 @@ def dense_calendar(sales: DataFrame, start: datetime.date, end: datetime.date) -
     inside = date.between(start, end)
     # Sales outside the period only prove that their series exists, as an empty row on the first day.
     days = (
-        sales.where(has_all(PRODUCT_DAY))
+        spread_by_size(sales.where(has_all(PRODUCT_DAY)), PRODUCT_SALES.keys)
         .groupBy(F.when(inside, date).otherwise(first_day).alias("date"), *PRODUCT_SALES.keys)
         .agg(
             total(F.when(inside, F.col("quantity_sold"))).alias("quantity_sold"),
@@ -37,7 +37,7 @@ def dense_calendar(sales: DataFrame, start: datetime.date, end: datetime.date) -
         "first": F.when(F.lag(date).over(PRODUCT_SALES.window).isNull(), first_day).otherwise(date),
         "last": F.coalesce(F.date_sub(F.lead(date).over(PRODUCT_SALES.window), 1), F.lit(end)),
     }
-    stretches = spread(days, PRODUCT_SALES.keys).withColumns(stretch)
+    stretches = days.withColumns(stretch)
     dense = stretches.withColumn("day", F.explode(F.sequence("first", "last")))
     own_day = F.col("day") == date
     return dense.select(
