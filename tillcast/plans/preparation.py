@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models.preprocessing import Preprocessor
 from tillcast.operators.encoding import TargetEncoder, fill_with_means, fit_label_codes
-from tillcast.operators.frames import numeric_columns
+from tillcast.operators.frames import numeric_columns, spread_by_size
 from tillcast.operators.rollups import PRODUCT_DAY, SALES_KEY, STORE_DAY, has_all
 from tillcast.operators.series import STORE_SALES
 from tillcast.operators.splitting import TRAIN, add_split, drop_unlabeled, feature_columns, featured_splits, in_split
@@ -88,4 +88,4 @@ def label_encode(spark: SparkSession, data_dir: str, cutoff: datetime.date = TRA
 def _product_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product-day, null rather than 0 where no row gave a revenue."""
     sales = read_feed(spark, data_dir, "product_sales").where(has_all(SALES_KEY))
-    return sales.groupBy(*PRODUCT_DAY).agg(F.sum("revenue").alias("sales"))
+    return spread_by_size(sales, PRODUCT_DAY).groupBy(*PRODUCT_DAY).agg(F.sum("revenue").alias("sales"))
