@@ -162,12 +162,19 @@ class KnownSpelling:
         nearly all windows of the most varied language.
         """
         sample = _sample_windows(documents, settings, id_column, text_column, language_column)
-        sample = sample.group_by(["language", "window"]).aggregate([])
-        trigrams, offsets = _trigrams(sample["window"].combine_chunks())
-        sizes = np.diff(offsets)
-        owners = np.arange(len(sample)).repeat(sizes)
-        known, windows = np.unique(np.unique(owners * _TRIGRAMS + trigrams) % _TRIGRAMS, return_counts=True)
-        familiar = np.bincount(owners, np.isin(trigrams, known[windows > 1]), len(sample))
+        sample = sample.group_by(["language", "window"], use_threads=False).aggregate([])
+        # Slice by slice, since the trigrams of all windows take many times the memory of the windows themselves.
+        parts = list(slices(sample["window"].combine_chunks(), _SPELLED_AT_ONCE))
+        known = repeated = np.empty(0, np.int64)
+        for trigrams, owners in map(_owned_trigrams, parts):
+            found, windows = np.unique(np.unique(owners * _TRIGRAMS + trigrams) % _TRIGRAMS, return_counts=True)
+            repeated = np.union1d(repeated, found[(windows > 1) | np.isin(found, known)])
+            known = np.union1d(known, found)
+        counts = [np.empty((2, 0))]
+        for part in parts:
+            trigrams, owners = _owned_trigrams(part)
+            counts.append([np.bincount(owners, which, len(part)) for which in (None, np.isin(trigrams, repeated))])
+        sizes, familiar = np.concatenate(counts, axis=1)
         scores, languages = familiar[sizes > 0] / sizes[sizes > 0], sample["language"].to_numpy()[sizes > 0]
         lowest = min((np.quantile(scores[languages == own], _ODD_WINDOWS) for own in set(languages)), default=0)
         return cls(known, _FAMILIAR_MARGIN * float(lowest))
@@ -222,6 +229,12 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers[is_letter], starts - np.searchsorted(np.flatnonzero(~is_letter), starts)
 
 
+def _owned_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`_trigrams`, and the number of the text that each is from."""
+    trigrams, offsets = _trigrams(texts)
+    return trigrams, np.arange(len(texts)).repeat(np.diff(offsets))
+
+
 def _all_windows(data: np.ndarray, size: int) -> np.ndarray:
     """A view of the window that starts at each byte."""
     return sliding_window_view(np.pad(_FOLDED[data], (0, size)), size)

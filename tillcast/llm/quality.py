@@ -15,6 +15,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +86,11 @@ class QualityClassifier:
         labelled = texts.join(F.broadcast(drawn.limit(settings.sample_rows)), "id")
         ngrams = map_slices(F.col("data"), partial(_indicator_lists, settings=settings), "array<int>")
         examples = labelled.withColumn("ngrams", ngrams).groupBy("id", "label").agg(F.min("ngrams").alias("ngrams"))
-        sample = examples.toArrow().sort_by("id")
+        sample = examples.toArrow()
+        # Only views of the n-grams are put in order, since sorting the table would copy them twice.
+        order = pc.sort_indices(sample["id"]).to_numpy()
         rows = [ngrams.values.to_numpy() for ngrams in sample["ngrams"]]
-        return cls.from_ngrams(rows, sample["label"].to_numpy() == 1, settings)
+        return cls.from_ngrams([rows[place] for place in order], sample["label"].to_numpy()[order] == 1, settings)
 
     @classmethod
     def from_ngrams(cls, rows: Sequence[np.ndarray], good: np.ndarray, settings: QualitySettings) -> QualityClassifier:
