@@ -49,7 +49,7 @@ def _importances(settings: SelectionSettings, rows: BinnedRows) -> np.ndarray:
     """Each feature's share of the squared error that a tree removes, averaged over the forest."""
     forest = (TreeRules(settings.max_depth, settings.seed + number, bootstrap=True) for number in range(settings.trees))
     grown = rows.blocks.side_by_side(partial(rows.grow, rules) for rules in forest)
-    return _shares(sum(_shares(removed) for _, removed in grown))
+    return _shares(sum(_shares(tree.removed) for tree in grown))
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:
