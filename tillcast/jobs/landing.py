@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tillcast.functions.dates import SUNDAY
 from tillcast.operators.frames import union_labeled
 from tillcast.session import run_together
 from tillcast.sources.feeds import empty_feed, has_feed, read_raw_feed
-from tillcast.sources.layout import publish_table, stored_files, write_daily, write_weekly
+from tillcast.sources.layout import DayRows, publish_table, stored_files, write_daily, write_weekly
 
 # Each dataset, and the feed it is landed from.
 DATASETS = {
@@ -31,10 +31,16 @@ def undated_path(dataset_dir: str, dataset: str) -> str:
     return f"{dataset_dir}/undated/{dataset}"
 
 
-def land_feeds(spark: SparkSession, data_dir: str, dataset_dir: str, datasets: Sequence[str] = tuple(DATASETS)) -> None:
+def land_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    dataset_dir: str,
+    datasets: Sequence[str] = tuple(DATASETS),
+    day_rows: Mapping[str, DayRows] | None = None,
+) -> None:
     """Store the feeds' rows unchanged, replacing the days and weeks they cover and the two unpartitioned tables.
 
-    A feed other than sales may be absent, and then counts as empty.
+    A feed other than sales may be absent, and then counts as empty. Datasets in ``day_rows`` are not counted again.
     """
 
     def land(dataset: str) -> None:
@@ -42,7 +48,7 @@ def land_feeds(spark: SparkSession, data_dir: str, dataset_dir: str, datasets: S
         delivered = dataset == "sales" or has_feed(spark, data_dir, feed)
         rows = read_raw_feed(spark, data_dir, feed) if delivered else empty_feed(spark, feed)
         if dataset in _DATED_WRITERS:
-            _DATED_WRITERS[dataset](rows, f"{dataset_dir}/{dataset}")
+            _DATED_WRITERS[dataset](rows, f"{dataset_dir}/{dataset}", (day_rows or {}).get(dataset))
             _set_aside_undated(rows, dataset_dir, dataset)
         else:
             publish_table(rows, f"{dataset_dir}/{dataset}")
