@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.demand import planned_demand, planned_visitors, season_factor, weekday_factor
 from tillcast.functions.values import array_total, total
 from tillcast.operators.events import add_first_event
-from tillcast.operators.frames import join_lookup, spread, spread_by_size
+from tillcast.operators.frames import join_lookup, spread_by_size
 from tillcast.operators.promotions import add_first_promotion
-from tillcast.operators.rollups import PRODUCT_DAY, STORE_DAY, has_all, summarize_traffic
+from tillcast.operators.rollups import PRODUCT_DAY, STORE_DAY, has_all, spread_series, summarize_traffic
 from tillcast.operators.series import PRODUCT_SALES, Series
 
 
@@ -90,7 +90,7 @@ def same_day_last_week(days: DataFrame, series: Series) -> DataFrame:
 def extend_by_rolling_mean(days: DataFrame, series: Series, steps: int, window: int = 7) -> DataFrame:
     """Extend each series by ``steps`` days. Each step is the mean of the latest values, forecasts included."""
     newest_first = F.row_number().over(Window.partitionBy(*series.keys).orderBy(F.desc("date")))
-    latest = spread(days, series.keys).withColumn("_age", newest_first).where(F.col("_age") <= window)
+    latest = spread_series(days, series.keys).withColumn("_age", newest_first).where(F.col("_age") <= window)
     recent = F.sort_array(F.collect_list(F.struct("date", F.col(series.target).cast("double").alias("value"))))["value"]
     ends = latest.groupBy(*series.keys).agg(F.max("date").alias("last_date"), recent.alias("recent"))
 

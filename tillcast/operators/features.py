product_series_features: sum and describe series in one shuffle

Symptom: The query wrote and read 269 MB of shuffle for 85 MB of sales.
Evidence: The daily sums were shuffled by date, store and product (134 MB), kept 6.29 of 6.43 million rows, and were shuffled again by store and product for the windows (135 MB).
Fix: daily_revenue places product rows by series before it sums them, and the window operators keep that placement. The number of tasks grows with the feed and allows for holding both the sums and the sort. A series' raw rows now stream through one task, which keeps one sum per date. Store-level sums and streams are planned as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2185 -> 1902 s, shuffle 2.94 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 9941 -> 9739 s, shuffle 18.90 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 56 -> 14 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 1928 -> 1932 s, shuffle 2.67 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -15,6 +15,7 @@ from tillcast.functions.values import as_label
 from tillcast.operators.encoding import fill_with_means
 from tillcast.operators.frames import columns_with_nulls, numeric_columns, spread
 from tillcast.operators.ordering import OrderedTable
+from tillcast.operators.rollups import spread_series
 from tillcast.operators.series import (
     Series,
     add_differences,
@@ -71,7 +72,7 @@ def add_history(df: DataFrame, series: Series, settings: FeatureSettings = Featu
         return add_rolling(add_lags(rows, keyed, settings.lags), keyed, settings.windows, settings.statistics)
 
     if series.keys:
-        return compute(spread(df, series.keys), series)
+        return compute(spread_series(df, series.keys), series)
     return over_whole_table(df, series, _lookback(settings), compute)
 
 
@@ -129,7 +130,7 @@ def add_prior_features(df: DataFrame, series: Series, settings: FeatureSettings
     previous, before = (F.lag(series.target, lag).over(series.window) for lag in (1, 2))
     shifted = {"prior": previous, "_velocity": previous - before, "_row": F.row_number().over(series.window)}
     return (
-        spread(df, series.keys)
+        spread_series(df, series.keys)
         .withColumns(shifted)
         .transform(add_lags, series, settings.lags)
         .transform(add_rolling, series, settings.windows, settings.statistics, include_current=False)

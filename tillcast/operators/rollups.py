@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import total
-from tillcast.operators.frames import join_in_place, spread_by_size, tasks_for
+from tillcast.operators.frames import join_in_place, shuffle_partitions, spread, spread_by_size, tasks_for
 
 STORE_DAY = ("date", "store_id")
 PRODUCT_DAY = ("date", "store_id", "product_id")
@@ -34,9 +34,27 @@ def with_model_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(MODEL_NAMES)
 
 
-def daily_revenue(sales: DataFrame, keys: Sequence[str] = ("store_id",)) -> DataFrame:
-    """The ``sales`` series of each key: one row per date, so that no series is longer than the calendar."""
-    return sales.where(has_all(SALES_KEY)).groupBy("date", *keys).agg(total("revenue").alias("sales"))
+def spread_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`spread` for windows over series. Those that :func:`daily_revenue` has placed do not move again.
+
+    A task holds its product series three times: for both steps of the sum, and for the sort. It gets a quarter of the
+    usual rows, which also leaves room for series of uneven length.
+    """
+    if _per_store_and_product(keys) and (tasks := 4 * tasks_for(df)) > shuffle_partitions(df):
+        return df.repartition(tasks, *keys)
+    return spread(df, keys)
+
+
+def daily_revenue(sales: DataFrame, keys: Sequence[str] = ("store_id",), for_windows: bool = True) -> DataFrame:
+    """The ``sales`` series of each key: one row per date, so that no series is longer than the calendar.
+
+    Sums per store and product keep nearly every row. ``for_windows`` places those rows by series first, so that one
+    shuffle serves both the sums and the windows that follow. Coarser sums shrink the feed before it is shuffled.
+    """
+    usable = sales.where(has_all(SALES_KEY))
+    if for_windows and _per_store_and_product(keys):
+        usable = spread_series(usable, keys)
+    return usable.groupBy("date", *keys).agg(total("revenue").alias("sales"))
 
 
 def daily_units(sales: DataFrame) -> DataFrame:
@@ -124,6 +142,10 @@ def build_training_table(sales: DataFrame, promotions: DataFrame, traffic: DataF
     )
 
 
+def _per_store_and_product(keys: Sequence[str]) -> bool:
+    return {"store_id", "product_id"} <= set(keys)
+
+
 def _by_calendar_day(promotions: DataFrame) -> DataFrame:
     """Flash offers carry a time of day, which would keep them from matching any sale."""
     return promotions.withColumn("date", F.col("date").cast("date")).where(has_all(OFFER_DAY))

@@ -41,7 +41,8 @@ class SeriesTailStream(ABC):
         return start_batches(usable, self.apply_batch, self.output_dir, settings)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        with marking_new(daily_revenue(rows, self.keys), ("date", *self.keys), self.seen, batch) as days:
+        totals = daily_revenue(rows, self.keys, for_windows=False)
+        with marking_new(totals, ("date", *self.keys), self.seen, batch) as days:
             additions = days.groupBy(*self.keys).agg(
                 F.count_if("is_new").alias("day_count"),
                 _last(F.sort_array(F.collect_list(F.struct("date", "sales"))), self.tail_rows).alias("tail"),
